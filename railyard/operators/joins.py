@@ -1,0 +1,24 @@
+"""Joins of a large table with a dimension whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is copied to every task instead of shuffled. Dimension
+# rows here are a handful of short strings, so this stays well under a hundred megabytes.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
+                   row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``facts`` to ``dimension``, broadcasting the dimension only if it is small.
+
+    The dimension's rows are counted first (one small job). At or under ``row_limit`` the
+    dimension is broadcast, so the large side is never shuffled and a hot key (a route
+    carrying a large share of the trips) costs nothing extra. Above it, both sides are
+    shuffled on the key and adaptive execution splits skewed partitions.
+    """
+    if dimension.count() <= row_limit:
+        return facts.join(F.broadcast(dimension), on, how)
+    return facts.join(dimension, on, how)
