@@ -74,7 +74,7 @@ def local_date(instant: Column | str, zone: str = NETWORK_TIME_ZONE) -> Column:
     The cast to TIMESTAMP_NTZ and the two-argument ``convert_timezone`` both use the session
     zone, so the two uses cancel and the day does not depend on it.
     """
-    return F.to_date(F.convert_timezone(F.lit(zone), _col(instant).cast("timestamp_ntz")))
+    return F.to_date(F.convert_timezone(None, F.lit(zone), _col(instant).cast("timestamp_ntz")))
 
 
 def utc_to_local(wall_clock_utc: Column | str, zone: str = NETWORK_TIME_ZONE) -> Column:
