@@ -302,6 +302,9 @@ def all_facts(spark: SparkSession, root: str, first=None, last=None) -> DataFram
     return warehouse.facts_for_days(t.stop_updates, t.trips, first, last)
 
 
+ALL_FACTS_SQL = _FACTS_OF_ALL_DAYS + "\nSELECT trip_id, route_id, arrival_time, trip_delay, recuperation_date, date FROM facts"
+
+
 def daily_route_delay(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
     """``train_delay`` of every day at once, one row per day and route."""
     return analytics.daily_route_delay(all_facts(spark, root, first, last))

@@ -47,3 +47,7 @@ def test_matches_sql(spark, medium_root, name, job, sql):
 
 def test_ranking_order(spark, medium_root):
     assert_same_rows(gold.route_delay_ranking(spark, medium_root), medium_root, gold.ROUTE_DELAY_RANKING_SQL, ordered=True)
+
+
+def test_all_facts_match_sql(spark, medium_root):
+    assert_same_rows(gold.all_facts(spark, medium_root), medium_root, gold.ALL_FACTS_SQL)
