@@ -51,3 +51,45 @@ def test_ranking_order(spark, medium_root):
 
 def test_all_facts_match_sql(spark, medium_root):
     assert_same_rows(gold.all_facts(spark, medium_root), medium_root, gold.ALL_FACTS_SQL)
+
+
+def _exact_last_stop_values(root):
+    from tests.oracle import duckdb_rows
+
+    _, rows = duckdb_rows(root, gold._FACTS_OF_ALL_DAYS + "\nSELECT route_id, trip_delay FROM last_stops")
+    values = {}
+    for route, delay in rows:
+        values.setdefault(route, []).append(delay)
+    return values
+
+
+def test_percentiles_within_rank_error(spark, medium_root):
+    values = _exact_last_stop_values(medium_root)
+    got = {r.route_id: r for r in gold.route_delay_percentiles(spark, medium_root).collect()}
+    assert set(got) == set(values)
+    for route, vs in values.items():
+        vs = sorted(vs)
+        n = len(vs)
+        assert got[route].rows == n
+        for q, v in ((0.5, got[route].p50), (0.9, got[route].p90)):
+            assert v in vs
+            exact_rank = next(i for i in range(1, n + 1) if i >= q * n)
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1
+
+
+def test_approx_distinct_within_error(spark, medium_root):
+    from tests.oracle import duckdb_rows
+
+    _, rows = duckdb_rows(
+        medium_root,
+        gold._FACTS_OF_ALL_DAYS + "\nSELECT date, route_id, count(DISTINCT trip_id) FROM facts GROUP BY ALL",
+    )
+    exact = {(d, r): n for d, r, n in rows}
+    got = {(r.date, r.route_id): r.distinct_trips for r in gold.approx_distinct_trips(spark, medium_root).collect()}
+    assert set(got) == set(exact)
+    for k, n in exact.items():
+        if n < 100:
+            assert got[k] == n
+        else:
+            assert abs(got[k] - n) <= 0.1 * n
