@@ -62,6 +62,11 @@ def typed_stop_updates(spark: SparkSession, root: str) -> DataFrame:
     return rt.typed_stop_updates(_decoded(spark, root))
 
 
+def stop_updates_with_path_of(spark: SparkSession, root: str) -> DataFrame:
+    """The silver update rows of every stored snapshot, with the snapshot's path."""
+    return rt.stop_updates_with_path(_decoded(spark, root))
+
+
 def snapshot_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Stored snapshots that do not parse: path and length."""
     return rt.rejects(_decoded(spark, root))
