@@ -165,8 +165,8 @@ def daily_feed_run(spark: SparkSession, root: str, day=None, out_root: str | Non
     archives = t.timetable_archives.where(path_date("path", ar.ARCHIVE_DAY_PATTERN) == as_date(day))
     run_timetable_ingest(archives, out_root)
     run_trip_update_ingest(snapshots.where(snap_day == as_date(day)), out_root, days=[day])
-    trips = _timetable_store(t.trips, silver_table(spark, out_root, "trips"))
-    routes = _timetable_store(t.routes, silver_table(spark, out_root, "routes"))
+    trips = _timetable_store(t.trips, silver_table(spark, out_root, "trips", pinned_only=True))
+    routes = _timetable_store(t.routes, silver_table(spark, out_root, "routes", pinned_only=True))
     updates = silver_updates(spark, out_root)
     gold_root = f"{out_root}/gold"
     run_build_gold(routes, trips, updates, day, gold_root, mode="report")

@@ -144,3 +144,11 @@ DIM_TRIPS = T.StructType(
         T.StructField("direction_id", T.LongType()),
     ]
 )
+
+# Spark types of the type names used in GTFS_COLUMN_TYPES and by type inference.
+SPARK_TYPES = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+}
