@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from railyard import schemas
 from railyard.functions.columns import as_date, local_date, path_date
 from railyard.operators import realtime as rt
-from railyard.session import fresh_root
+from railyard.session import blob_batches, fresh_root
 from railyard.sinks.writes import read_partitioned, replace_partitions, replace_table
 from railyard.sources.tables import TableSet
 
@@ -131,14 +131,16 @@ def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None) -> di
     ``days`` are replaced in silver even when none of their snapshots parses. Decoding runs
     once: its output is persisted for the silver and rejects writes.
     """
+    spark = snapshots.sparkSession
     replace_partitions(_bronze_snapshots(snapshots), f"{out_root}/bronze/continue", days=days)
-    decoded = rt.decode_snapshots(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = replace_partitions(rt.silver_stop_updates(decoded), f"{out_root}/silver/trip_updates", days=days)
-        rejected = rt.rejects(decoded).withColumn("date", path_date("path", rt.SNAPSHOT_DAY_PATTERN))
-        replace_partitions(rejected, f"{out_root}/silver/trip_update_rejects", days=days)
-    finally:
-        decoded.unpersist()
+    with blob_batches(spark):
+        decoded = rt.decode_snapshots(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            written = replace_partitions(rt.silver_stop_updates(decoded), f"{out_root}/silver/trip_updates", days=days)
+            rejected = rt.rejects(decoded).withColumn("date", path_date("path", rt.SNAPSHOT_DAY_PATTERN))
+            replace_partitions(rejected, f"{out_root}/silver/trip_update_rejects", days=days)
+        finally:
+            decoded.unpersist()
     return written
 
 

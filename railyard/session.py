@@ -28,3 +28,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_root(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of job ``name`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/railyard/{name}-{uuid.uuid4().hex}"
+
+
+# Rows and bytes per Arrow batch sent to the Python decoders. Feed objects are blobs of up
+# to hundreds of megabytes, so batches are bounded by bytes, not only by row count.
+BLOB_BATCH_ROWS = 64
+BLOB_BATCH_BYTES = 256 * 1024 * 1024
+
+
+class blob_batches:
+    """Within the block, bound the Arrow batches that carry feed objects to Python workers.
+
+    The previous session values are restored on exit, so a caller's settings survive.
+    """
+
+    KEYS = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOB_BATCH_ROWS),
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOB_BATCH_BYTES),
+    }
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for key, value in self.KEYS.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
