@@ -258,7 +258,7 @@ def header_layouts(records: DataFrame) -> DataFrame:
         headers(records)
         .select(
             "table_name",
-            F.array_join("header", ",").alias("header"),
+            F.array_join("header", ",", "").alias("header"),
             "path",
             path_date("path", ARCHIVE_DAY_PATTERN).alias("load_date"),
         )

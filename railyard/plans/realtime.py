@@ -93,7 +93,7 @@ def bronze_objects(objects: DataFrame, feed: str) -> DataFrame:
         F.lit(feed).alias("feed"),
         local_date("fetched_at").alias("date"),
         F.substring_index("path", "/", -1).alias("name"),
-        F.col("length").cast("bigint").alias("length"),
+        F.octet_length("content").cast("bigint").alias("length"),
         "content",
     )
 

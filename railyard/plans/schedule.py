@@ -6,10 +6,14 @@ realtime day (for reports that compare with the realtime feed).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railyard.operators import schedule
 from railyard.plans.defaults import resolve_day
+from railyard.session import fresh_root
 from railyard.sources.tables import TableSet, in_effect, latest_snapshot_of_day
 
 
@@ -217,9 +221,60 @@ changed AS (
 SELECT * FROM added UNION ALL SELECT * FROM removed UNION ALL SELECT * FROM changed"""
 
 
-def dim_routes_history(spark: SparkSession, root: str) -> DataFrame:
-    """Route attribute versions with their validity periods across loads."""
-    return schedule.dim_routes_history(TableSet(spark, root).routes)
+def update_route_history(routes: DataFrame, history_root: str) -> DataFrame:
+    """Bring the stored route history under ``history_root`` up to date with ``routes``.
+
+    The history is stored as versions ``<history_root>/as_of=<load day>``. The first run
+    builds it from all loads at once; later runs merge each newer load into the latest
+    version, closing or extending rows and leaving earlier rows unchanged. Returns the
+    latest version.
+    """
+    spark = routes.sparkSession
+    versions = _stored_versions(spark, history_root)
+    loads = [r.feed_date for r in routes.select("feed_date").distinct().orderBy("feed_date").collect()]
+    if not versions:
+        if not loads:
+            return spark.createDataFrame([], schedule.dim_routes_history(routes).schema)
+        _write_version(schedule.dim_routes_history(routes), history_root, loads[-1])
+        versions = [loads[-1]]
+    for load in [d for d in loads if d > versions[-1]]:
+        current = spark.read.parquet(f"{history_root}/as_of={versions[-1]}")
+        merged = schedule.merge_route_history(current, routes.where(F.col("feed_date") == load), load)
+        _write_version(merged, history_root, load)
+        versions.append(load)
+    return spark.read.parquet(f"{history_root}/as_of={versions[-1]}")
+
+
+def _write_version(history: DataFrame, history_root: str, load) -> None:
+    history.write.mode("overwrite").parquet(f"{history_root}/as_of={load}")
+
+
+def _stored_versions(spark: SparkSession, history_root: str) -> list:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(history_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    done = [n for n in names if n.startswith("as_of=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+        f"{history_root}/{n}/_SUCCESS"))]
+    return sorted(dt.date.fromisoformat(n.split("=", 1)[1]) for n in done)
+
+
+def dim_routes_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
+    """Route attribute versions with their validity periods across loads.
+
+    Loads are merged one by one into a stored history, as a daily job does: the first load
+    builds it, each later load closes or extends its rows.
+    """
+    routes = TableSet(spark, root).routes
+    history_root = history_root or f"{fresh_root(spark, 'dim_routes_history')}/gold/dim_routes_history"
+    loads = [r.feed_date for r in routes.select("feed_date").distinct().orderBy("feed_date").collect()]
+    for load in loads:
+        update_route_history(routes.where(F.col("feed_date") <= load), history_root)
+    if not loads:
+        return schedule.dim_routes_history(routes)
+    return spark.read.parquet(f"{history_root}/as_of={loads[-1]}")
 
 
 DIM_ROUTES_HISTORY_SQL = """

@@ -93,3 +93,36 @@ def test_approx_distinct_within_error(spark, medium_root):
             assert got[k] == n
         else:
             assert abs(got[k] - n) <= 0.1 * n
+
+
+def test_day_partition_is_pruned(spark, medium_root, scratch):
+    import io
+    from contextlib import redirect_stdout
+
+    spark.read.parquet(f"{medium_root}/stop_updates.parquet").write.partitionBy("date").parquet(
+        f"{scratch}/stop_updates.parquet")
+    df = gold.scan_day_partition(spark, scratch, day="2026-08-08")
+    text = io.StringIO()
+    with redirect_stdout(text):
+        df.explain()
+    assert "PartitionFilters: [isnotnull(date" in text.getvalue() and "= 2026-08-08)]" in text.getvalue()
+    assert df.count() == spark.read.parquet(f"{medium_root}/stop_updates.parquet").where("date = '2026-08-08'").count()
+    latest = gold.scan_day_partition(spark, scratch)
+    out = io.StringIO()
+    with redirect_stdout(out):
+        latest.explain()
+    assert "PartitionFilters: [isnotnull(date" in out.getvalue()
+
+
+def test_fact_plan_prunes_columns_and_pushes_day(spark, medium_root):
+    import io
+    from contextlib import redirect_stdout
+
+    out = io.StringIO()
+    with redirect_stdout(out):
+        gold.train_delay(spark, medium_root, day="2026-08-08").explain()
+    plan = out.getvalue()
+    assert "PushedFilters: [IsNotNull(date), EqualTo(date,2026-08-08)" in plan
+    assert "departure_delay" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert "PythonUDF" not in plan and "MapInArrow" not in plan

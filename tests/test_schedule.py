@@ -43,3 +43,16 @@ def test_history_merge_equals_full_build(spark, medium_root, scratch):
         history = spark.read.parquet(path)
     full = ops.dim_routes_history(routes)
     assert sorted(map(tuple, history.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+
+
+def test_stored_history_extends_with_new_loads(spark, medium_root, scratch):
+    routes = TableSet(spark, medium_root).routes
+    loads = sorted(r.feed_date for r in routes.select("feed_date").distinct().collect())
+    path = f"{scratch}/history"
+    first = schedule.update_route_history(routes.where(F.col("feed_date") <= loads[2]), path)
+    early = sorted(map(tuple, first.where(F.col("valid_to").isNotNull()).collect()), key=repr)
+    final = schedule.update_route_history(routes, path)
+    assert sorted(map(tuple, final.collect()), key=repr) == sorted(
+        map(tuple, ops.dim_routes_history(routes).collect()), key=repr)
+    kept = sorted(map(tuple, final.where(F.col("valid_to") <= loads[2]).collect()), key=repr)
+    assert kept == early
