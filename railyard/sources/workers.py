@@ -1,35 +1,25 @@
-"""Making this package importable by the Python workers of a session.
+"""Making the executor-side decoders available to Python workers.
 
-Decoders that run inside ``mapInArrow`` live in this package, so the workers must import
-it. On a cluster the package is normally installed on every node; when it is not, it is
-zipped once on the driver and shipped with ``addPyFile``.
+The functions that run inside ``mapInArrow`` (snapshot and archive decoding) live in two
+modules. They are registered to be pickled by value, so each task carries their code and
+the workers need no copy of this package, no extra files and no particular working folder.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import zipfile
-
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-_SHIPPED_FLAG = "spark.railyard.pyfiles.shipped"
+_registered = False
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add a zip of this package to the session's Python files, once per session."""
-    sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_FLAG) == "1" or getattr(sc, "_railyard_shipped", False):
+    """Send the decoder modules' code with each task that uses them."""
+    global _registered
+    if _registered:
         return
-    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    parent = os.path.dirname(package_dir)
-    folder = tempfile.mkdtemp(prefix="railyard-pyfiles-")
-    archive = os.path.join(folder, "railyard.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(base, name)
-                    zf.write(full, os.path.relpath(full, parent))
-    sc.addPyFile(archive)
-    sc._railyard_shipped = True
+    from railyard.operators import archives, realtime
+
+    for module in (archives, realtime):
+        cloudpickle.register_pickle_by_value(module)
+    _registered = True
