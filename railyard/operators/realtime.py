@@ -65,13 +65,11 @@ DECODED = T.StructType(
     ]
 )
 
-_message_classes: dict = {}
-
-
 def feed_message_class():
-    """The ``FeedMessage`` class, built once per process from ``GTFS_REALTIME_FIELDS``."""
-    if "FeedMessage" in _message_classes:
-        return _message_classes["FeedMessage"]
+    """A ``FeedMessage`` class built from ``GTFS_REALTIME_FIELDS`` in a private descriptor pool.
+
+    Decoding tasks build it once per task; nothing is shared between tasks or pickled.
+    """
     from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
     fdp = descriptor_pb2.FileDescriptorProto(
@@ -99,11 +97,7 @@ def feed_message_class():
                 f.type_name = f".{_PROTO_PACKAGE}.{kind}"
     pool = descriptor_pool.DescriptorPool()
     pool.Add(fdp)
-    for message in GTFS_REALTIME_FIELDS:
-        _message_classes[message] = message_factory.GetMessageClass(
-            pool.FindMessageTypeByName(f"{_PROTO_PACKAGE}.{message}")
-        )
-    return _message_classes["FeedMessage"]
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(f"{_PROTO_PACKAGE}.FeedMessage"))
 
 
 def _event(update, name: str):
@@ -116,9 +110,9 @@ def _event(update, name: str):
     }
 
 
-def decode_snapshot(path: str, length: int, content: bytes) -> Iterator[dict]:
+def decode_snapshot(path: str, length: int, content: bytes, message_class=None) -> Iterator[dict]:
     """Rows for one snapshot: a status row, then one row per entity if it parsed."""
-    message = feed_message_class()()
+    message = (message_class or feed_message_class())()
     try:
         message.ParseFromString(content)
     except Exception:
@@ -154,11 +148,12 @@ def _decode_batches(batches):
     import pyarrow as pa
 
     schema = _arrow_schema()
+    message_class = feed_message_class()
     rows: list[dict] = []
     for batch in batches:
         cols = batch.to_pydict()
         for path, length, content in zip(cols["path"], cols["length"], cols["content"]):
-            for row in decode_snapshot(path, length, content):
+            for row in decode_snapshot(path, length, content, message_class):
                 rows.append(row)
                 if len(rows) >= DECODE_BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, schema=schema)
