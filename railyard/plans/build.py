@@ -8,6 +8,7 @@ findings are stored in a check report and the run goes on.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,10 +60,17 @@ def run_build_gold(routes: DataFrame, trips: DataFrame, updates: DataFrame, day,
     failing = sorted(name for name, n in findings.items() if n)
     if mode == "fail" and failing:
         raise CheckFailed("route checks failed: " + ", ".join(f"{n} ({findings[n]} rows)" for n in failing))
-    replace_partitions(report, f"{gold_root}/checks", days=[day])
-    replace_table(dim_r, f"{gold_root}/dim_routes")
-    replace_table(dim_t, f"{gold_root}/dim_trips")
-    replace_partitions(warehouse.fact_train_trips(updates, trips, day), f"{gold_root}/fact_train_trips", days=[day])
+    fact = warehouse.fact_train_trips(updates, trips, day)
+    writes = [
+        lambda: replace_partitions(report, f"{gold_root}/checks", days=[day]),
+        lambda: replace_table(dim_r, f"{gold_root}/dim_routes"),
+        lambda: replace_table(dim_t, f"{gold_root}/dim_trips"),
+        lambda: replace_partitions(fact, f"{gold_root}/fact_train_trips", days=[day]),
+    ]
+    # Independent writes run as concurrent jobs; train_delay then reads the stored fact.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
     stored = read_fact(spark, gold_root).where(F.col("date") == as_date(day))
     replace_table(analytics.train_delay(stored), f"{gold_root}/train_delay")
     return findings

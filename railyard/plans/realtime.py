@@ -7,6 +7,8 @@ snapshots in bronze and write the silver update table, replacing only the days t
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,8 +134,8 @@ def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None) -> di
     once: its output is persisted for the silver and rejects writes.
     """
     spark = snapshots.sparkSession
-    replace_partitions(_bronze_snapshots(snapshots), f"{out_root}/bronze/continue", days=days)
-    with blob_batches(spark):
+    with blob_batches(spark), ThreadPoolExecutor(max_workers=2) as pool:
+        landing = pool.submit(replace_partitions, _bronze_snapshots(snapshots), f"{out_root}/bronze/continue", days=days)
         decoded = rt.decode_snapshots(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             written = replace_partitions(rt.silver_stop_updates(decoded), f"{out_root}/silver/trip_updates", days=days)
@@ -141,6 +143,7 @@ def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None) -> di
             replace_partitions(rejected, f"{out_root}/silver/trip_update_rejects", days=days)
         finally:
             decoded.unpersist()
+        landing.result()
     return written
 
 
