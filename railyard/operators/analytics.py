@@ -201,3 +201,37 @@ def worst_trips_per_route(last_stops: DataFrame, k: int = 3) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("route_id", "rank", "trip_id", "final_delay")
     )
+
+
+def route_delay_by_direction(updates_with_trips: DataFrame) -> DataFrame:
+    """Last-stop mean delay per route and direction, to see delays building up one way.
+
+    ``updates_with_trips`` are a day's updates joined to their trips (route and direction).
+    """
+    fact = updates_with_trips.select(
+        "trip_id", "route_id", "direction_id", "arrival_time", F.col("arrival_delay").alias("trip_delay")
+    )
+    return (
+        last_stop_per_trip(fact)
+        .groupBy("route_id", "direction_id")
+        .agg(F.count(F.lit(1)).alias("last_stop_rows"), F.avg("trip_delay").cast("double").alias("mean_delay"))
+    )
+
+
+def delay_change_by_segment(latest_updates: DataFrame) -> DataFrame:
+    """Mean change of arrival delay between consecutive reported stops, per stop pair.
+
+    A trip's reported stops are ordered by arrival time (then stop id); each stop and the next
+    form a segment. Positive means delay gained over the segment, negative recovered. The
+    window holds one trip's stops of one snapshot.
+    """
+    rows = latest_updates.where(F.col("arrival_time").isNotNull() & (F.col("stop_id") != ""))
+    w = Window.partitionBy("trip_id").orderBy("arrival_time", "stop_id")
+    pairs = rows.select(
+        F.col("stop_id").alias("from_stop_id"),
+        F.lead("stop_id").over(w).alias("to_stop_id"),
+        (F.lead("arrival_delay").over(w) - F.col("arrival_delay")).alias("_change"),
+    ).where(F.col("to_stop_id").isNotNull())
+    return pairs.groupBy("from_stop_id", "to_stop_id").agg(
+        F.count(F.lit(1)).alias("segments"), F.avg("_change").cast("double").alias("mean_delay_change")
+    )

@@ -252,3 +252,27 @@ def merge_route_history(history: DataFrame, load: DataFrame, load_day) -> DataFr
         *key, day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to")
     )
     return closed_rows.unionByName(still).unionByName(gone).unionByName(new)
+
+
+def stop_dwell_overrun(latest_of_day: DataFrame, stop_times_in_effect: DataFrame) -> DataFrame:
+    """Observed dwell (departure minus arrival) against the scheduled dwell, per stop.
+
+    Only updates with both times and schedule rows with both clock times count; a trip that
+    calls twice at a stop pairs each update with each call.
+    """
+    observed = latest_of_day.where(F.col("arrival_time").isNotNull() & F.col("departure_time").isNotNull()).select(
+        "trip_id", "stop_id", F.timestamp_diff("SECOND", F.col("arrival_time"), F.col("departure_time")).alias("_observed")
+    )
+    scheduled = stop_times_in_effect.select(
+        "trip_id", "stop_id", (clock_seconds("departure_time") - clock_seconds("arrival_time")).alias("_scheduled")
+    ).where(F.col("_scheduled").isNotNull())
+    return (
+        observed.join(scheduled, ["trip_id", "stop_id"])
+        .groupBy("stop_id")
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.avg("_observed").cast("double").alias("mean_observed_dwell"),
+            F.avg("_scheduled").cast("double").alias("mean_scheduled_dwell"),
+            F.avg(F.col("_observed") - F.col("_scheduled")).cast("double").alias("mean_overrun"),
+        )
+    )

@@ -504,3 +504,37 @@ c AS (
 grid AS (SELECT feed_date, unnest(['trip_route', 'trip_service', 'call_trip', 'call_stop', 'transfer_stop']) AS check_name FROM loads)
 SELECT g.feed_date, g.check_name, coalesce(c.n, 0) AS failing_rows
 FROM grid g LEFT JOIN c ON g.feed_date = c.feed_date AND g.check_name = c.check_name"""
+
+
+def route_delay_by_direction(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Last-stop mean delay per route and direction for one day."""
+    return analytics.route_delay_by_direction(join_updates_trips(spark, root, day))
+
+
+ROUTE_DELAY_BY_DIRECTION_SQL = _FACT_OF_LATEST_DAY + """,
+j AS (SELECT u.trip_id, t.route_id, t.direction_id, u.arrival_time, u.arrival_delay AS trip_delay
+      FROM latest u JOIN tr t ON u.trip_id = t.trip_id)
+SELECT route_id, direction_id, count(*) AS last_stop_rows, avg(trip_delay) AS mean_delay FROM j f
+WHERE trip_id IS NOT NULL AND arrival_time = (SELECT max(arrival_time) FROM j g WHERE g.trip_id = f.trip_id)
+GROUP BY route_id, direction_id"""
+
+
+def delay_change_by_segment(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Mean delay change between consecutive reported stops, per stop pair, for one day."""
+    updates = _tables(spark, root).stop_updates
+    return analytics.delay_change_by_segment(latest_snapshot_of_day(updates, resolve_day(day, updates)))
+
+
+DELAY_CHANGE_BY_SEGMENT_SQL = """
+WITH d AS (SELECT max(date) AS day FROM stop_updates),
+upd AS (SELECT s.* FROM stop_updates s, d WHERE s.date = d.day),
+rows AS (SELECT * FROM upd WHERE recuperation_date = (SELECT max(recuperation_date) FROM upd)
+         AND arrival_time IS NOT NULL AND stop_id <> ''),
+p AS (
+  SELECT stop_id AS from_stop_id,
+    lead(stop_id) OVER (PARTITION BY trip_id ORDER BY arrival_time, stop_id) AS to_stop_id,
+    lead(arrival_delay) OVER (PARTITION BY trip_id ORDER BY arrival_time, stop_id) - arrival_delay AS change
+  FROM rows
+)
+SELECT from_stop_id, to_stop_id, count(*) AS segments, avg(change) AS mean_delay_change
+FROM p WHERE to_stop_id IS NOT NULL GROUP BY ALL"""

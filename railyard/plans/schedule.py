@@ -293,3 +293,28 @@ runs AS (
 )
 SELECT r.route_id, r.agency_id, r.route_short_name, r.route_long_name, r.route_type, r.route_color, r.valid_from, l.nxt AS valid_to
 FROM runs r JOIN loads l ON l.n = r.last_n"""
+
+
+def stop_dwell_overrun(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """Observed against scheduled dwell per stop for one day's latest snapshot."""
+    t = TableSet(spark, root)
+    updates = t.stop_updates
+    d = resolve_day(day, updates)
+    return schedule.stop_dwell_overrun(latest_snapshot_of_day(updates, d), in_effect(t.stop_times, d))
+
+
+STOP_DWELL_OVERRUN_SQL = """
+WITH d AS (SELECT max(date) AS day FROM stop_updates),
+upd AS (SELECT s.* FROM stop_updates s, d WHERE s.date = d.day),
+latest AS (SELECT * FROM upd WHERE recuperation_date = (SELECT max(recuperation_date) FROM upd)
+           AND arrival_time IS NOT NULL AND departure_time IS NOT NULL),
+st AS (
+  SELECT trip_id, stop_id, (""" + _seconds_sql("departure_time") + ") - (" + _seconds_sql("arrival_time") + """) AS sched
+  FROM stop_times WHERE feed_date = (SELECT max(feed_date) FROM stop_times, d WHERE feed_date <= d.day)
+)
+SELECT u.stop_id, count(*) AS calls,
+  avg(epoch(u.departure_time) - epoch(u.arrival_time)) AS mean_observed_dwell,
+  avg(st.sched) AS mean_scheduled_dwell,
+  avg(epoch(u.departure_time) - epoch(u.arrival_time) - st.sched) AS mean_overrun
+FROM latest u JOIN st ON u.trip_id = st.trip_id AND u.stop_id = st.stop_id
+WHERE st.sched IS NOT NULL GROUP BY u.stop_id"""

@@ -37,6 +37,8 @@ CASES = [
     ("orphan_updates", gold.orphan_updates, gold.ORPHAN_UPDATES_SQL),
     ("unscheduled_stop_updates", gold.unscheduled_stop_updates, gold.UNSCHEDULED_STOP_UPDATES_SQL),
     ("timetable_integrity", gold.timetable_integrity, gold.TIMETABLE_INTEGRITY_SQL),
+    ("route_delay_by_direction", gold.route_delay_by_direction, gold.ROUTE_DELAY_BY_DIRECTION_SQL),
+    ("delay_change_by_segment", gold.delay_change_by_segment, gold.DELAY_CHANGE_BY_SEGMENT_SQL),
 ]
 
 

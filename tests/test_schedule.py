@@ -19,6 +19,7 @@ CASES = [
     ("schedule_deviation", schedule.schedule_deviation, schedule.SCHEDULE_DEVIATION_SQL),
     ("timetable_changes", schedule.timetable_changes, schedule.TIMETABLE_CHANGES_SQL),
     ("dim_routes_history", schedule.dim_routes_history, schedule.DIM_ROUTES_HISTORY_SQL),
+    ("stop_dwell_overrun", schedule.stop_dwell_overrun, schedule.STOP_DWELL_OVERRUN_SQL),
 ]
 
 
