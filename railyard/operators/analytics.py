@@ -1,10 +1,11 @@
 """Delay metrics over the fact.
 
 The central step is the last reported stop of a trip: the rows at its greatest non-NULL
-arrival time, all ties and repeated rows kept. It is computed as a per-trip maximum (a
-partial-then-final aggregate) joined back on ``(trip, arrival_time)``. Joining on both keys
-spreads even a trip holding a large share of the rows over many tasks, which a window
-partitioned by trip alone would not.
+arrival time, all ties and repeated rows kept. It is ``rank() == 1`` over the trip's rows
+ordered by arrival time, descending. Spark plans that filter as a window group limit: each
+map task first keeps only the rows at its own local maximum of each trip, so the fact is
+read once and only those rows are shuffled, and a trip holding a large share of the rows is
+cut down before it reaches a single task.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ def last_stop_per_trip(fact: DataFrame, keys: Sequence[str] = ("trip_id",)) -> D
     """
     keys = list(keys)
     rows = fact.where(F.col("trip_id").isNotNull() & F.col("arrival_time").isNotNull())
-    latest = rows.groupBy(*keys).agg(F.max("arrival_time").alias("arrival_time"))
-    return rows.join(latest, [*keys, "arrival_time"], "left_semi").select(*rows.columns)
+    w = Window.partitionBy(*keys).orderBy(F.desc("arrival_time"))
+    return rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def max_arrival_per_trip(fact: DataFrame) -> DataFrame:

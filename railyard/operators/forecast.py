@@ -9,7 +9,7 @@ minimise, and the fitted model is a small table that is stored and reused.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.columns import local_hour
@@ -30,8 +30,8 @@ def labels(facts: DataFrame) -> DataFrame:
 def first_stop_features(facts: DataFrame) -> DataFrame:
     """Per (date, trip): route, delay and local hour at its first reported arrival, weekday."""
     rows = facts.where(F.col("trip_id").isNotNull() & F.col("arrival_time").isNotNull())
-    first = rows.groupBy(*TRIP_KEY).agg(F.min("arrival_time").alias("arrival_time"))
-    at_first = rows.join(first, [*TRIP_KEY, "arrival_time"], "left_semi")
+    w = Window.partitionBy(*TRIP_KEY).orderBy("arrival_time")
+    at_first = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
     return at_first.groupBy(*TRIP_KEY).agg(
         F.min("route_id").alias("route_id"),
         F.avg("trip_delay").alias("first_delay"),
