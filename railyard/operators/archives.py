@@ -152,16 +152,17 @@ def _record_batches_for(tables):
     return run
 
 
-def _ship(df: DataFrame) -> None:
-    from railyard.sources.workers import ship_package
+def _ship(df: DataFrame) -> DataFrame:
+    """Register the decoders for shipping and spread a small input over the cluster."""
+    from railyard.sources.workers import ship_package, spread_objects
 
     ship_package(df.sparkSession)
+    return spread_objects(df.select("path", "content"))
 
 
 def unzip_archives(archives: DataFrame) -> DataFrame:
     """Status rows (one per archive) and member rows (one per file, directories skipped)."""
-    _ship(archives)
-    return archives.select("path", "content").mapInArrow(_member_batches, MEMBERS)
+    return _ship(archives).mapInArrow(_member_batches, MEMBERS)
 
 
 def members(unzipped: DataFrame) -> DataFrame:
@@ -187,8 +188,7 @@ def parse_records(archives: DataFrame, tables=GTFS_TABLES) -> DataFrame:
 
     Also one status row per archive (``record_no`` NULL) telling whether it opened.
     """
-    _ship(archives)
-    return archives.select("path", "content").mapInArrow(_record_batches_for(tables), RECORDS)
+    return _ship(archives).mapInArrow(_record_batches_for(tables), RECORDS)
 
 
 def data_records(records: DataFrame) -> DataFrame:

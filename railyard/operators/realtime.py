@@ -187,13 +187,11 @@ def decode_snapshots(snapshots: DataFrame) -> DataFrame:
     Only the three columns enter the Python workers. Snapshots are independent, so the
     work spreads over as many tasks as the input has partitions.
     """
-    ship = snapshots.sparkSession
-    from railyard.sources.workers import ship_package
+    from railyard.sources.workers import ship_package, spread_objects
 
-    ship_package(ship)
-    return snapshots.select("path", F.col("length").cast("bigint").alias("length"), "content").mapInArrow(
-        _decode_batches, DECODED
-    )
+    ship_package(snapshots.sparkSession)
+    selected = snapshots.select("path", F.col("length").cast("bigint").alias("length"), "content")
+    return spread_objects(selected).mapInArrow(_decode_batches, DECODED)
 
 
 def entities(decoded: DataFrame) -> DataFrame:

@@ -23,3 +23,16 @@ def ship_package(spark: SparkSession) -> None:
     for module in (archives, realtime):
         cloudpickle.register_pickle_by_value(module)
     _registered = True
+
+
+def spread_objects(objects, key: str = "path"):
+    """Spread feed objects over at least the cluster's default parallelism.
+
+    Decoding is CPU work per object. A large input already has many partitions and is left
+    as it is; a small one (a few files, one Parquet split) would decode in one task, so it
+    is hash-partitioned by ``key`` first.
+    """
+    parallelism = objects.sparkSession.sparkContext.defaultParallelism
+    if objects.rdd.getNumPartitions() >= parallelism:
+        return objects
+    return objects.repartition(parallelism, key)
