@@ -14,11 +14,12 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner
                    row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``facts`` to ``dimension``, broadcasting the dimension only if it is small.
 
-    The dimension's rows are counted first (one small job). At or under ``row_limit`` the
+    The dimension's rows are counted first, up to ``row_limit + 1`` so that the check never
+    reads more of a large dimension than that (one small job). At or under ``row_limit`` the
     dimension is broadcast, so the large side is never shuffled and a hot key (a route
     carrying a large share of the trips) costs nothing extra. Above it, both sides are
     shuffled on the key and adaptive execution splits skewed partitions.
     """
-    if dimension.count() <= row_limit:
+    if dimension.limit(row_limit + 1).count() <= row_limit:
         return facts.join(F.broadcast(dimension), on, how)
     return facts.join(dimension, on, how)

@@ -538,3 +538,52 @@ p AS (
 )
 SELECT from_stop_id, to_stop_id, count(*) AS segments, avg(change) AS mean_delay_change
 FROM p WHERE to_stop_id IS NOT NULL GROUP BY ALL"""
+
+
+def _gold_root(spark: SparkSession, out_root: str | None, name: str) -> str:
+    from railyard.session import fresh_root
+
+    return f"{out_root or fresh_root(spark, name)}/gold"
+
+
+def publish_train_delay(spark: SparkSession, root: str, day=None, out_root: str | None = None) -> DataFrame:
+    """Compute ``train_delay`` of a day, replace the gold table with it and read it back."""
+    from railyard import schemas
+    from railyard.sinks.writes import replace_table
+
+    path = f"{_gold_root(spark, out_root, 'train_delay')}/train_delay"
+    replace_table(train_delay(spark, root, day), path)
+    return spark.read.schema(schemas.TRAIN_DELAY).parquet(path)
+
+
+def publish_fact(spark: SparkSession, root: str, day=None, out_root: str | None = None) -> DataFrame:
+    """Build the fact of a day, replace that day's partition of the gold fact, read it back."""
+    from railyard import schemas
+    from railyard.sinks.writes import read_partitioned, replace_partitions
+
+    updates = _tables(spark, root).stop_updates
+    if day is None:
+        day = updates.select(F.max("date")).first()[0]
+    path = f"{_gold_root(spark, out_root, 'fact_train_trips')}/fact_train_trips"
+    replace_partitions(fact_of_day(spark, root, day), path, days=[day])
+    return read_partitioned(spark, path, schemas.FACT_TRAIN_TRIPS).where(F.col("date") == F.lit(str(day)).cast("date"))
+
+
+def publish_dim_routes(spark: SparkSession, root: str, day=None, out_root: str | None = None) -> DataFrame:
+    """Build the route dimension of a day, replace the gold table with it and read it back."""
+    from railyard import schemas
+    from railyard.sinks.writes import replace_table
+
+    path = f"{_gold_root(spark, out_root, 'dim_routes')}/dim_routes"
+    replace_table(dim_routes(spark, root, day), path)
+    return spark.read.schema(schemas.DIM_ROUTES).parquet(path)
+
+
+def publish_dim_trips(spark: SparkSession, root: str, day=None, out_root: str | None = None) -> DataFrame:
+    """Build the trip dimension of a day, replace the gold table with it and read it back."""
+    from railyard import schemas
+    from railyard.sinks.writes import replace_table
+
+    path = f"{_gold_root(spark, out_root, 'dim_trips')}/dim_trips"
+    replace_table(dim_trips(spark, root, day), path)
+    return spark.read.schema(schemas.DIM_TRIPS).parquet(path)

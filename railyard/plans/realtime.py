@@ -30,6 +30,23 @@ def decode_trip_updates(spark: SparkSession, root: str) -> DataFrame:
     return rt.trip_entities(_decoded(spark, root))
 
 
+def decode_with_rejects(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Nested trip entities of every snapshot; unparsable snapshots go to a rejects table.
+
+    Decoding runs once: the nested rows and the rejects are written side by side under
+    ``<out_root>/silver`` and the nested rows are returned read back.
+    """
+    out_root = out_root or fresh_root(spark, "decode_trip_updates")
+    with blob_batches(spark):
+        decoded = _decoded(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            rt.rejects(decoded).write.mode("overwrite").parquet(f"{out_root}/silver/trip_update_rejects")
+            rt.trip_entities(decoded).write.mode("overwrite").parquet(f"{out_root}/silver/trip_entities")
+        finally:
+            decoded.unpersist()
+    return spark.read.parquet(f"{out_root}/silver/trip_entities")
+
+
 def filter_trip_entities(spark: SparkSession, root: str) -> DataFrame:
     """Every entity of the snapshots that parse, with whether it carries a trip update."""
     return rt.entity_kinds(_decoded(spark, root))

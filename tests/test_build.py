@@ -81,3 +81,13 @@ def test_daily_feed_run(spark, medium_root, scratch):
 def test_query_gold_by_name(spark, small_root, scratch):
     df = build.query_gold_by_name(spark, small_root, out_root=scratch)
     assert df.count() == gold.train_delay(spark, small_root).count()
+
+
+def test_published_tables_read_back(spark, medium_root, scratch):
+    assert_same_rows(gold.publish_train_delay(spark, medium_root, out_root=scratch), medium_root, gold.TRAIN_DELAY_SQL)
+    assert_same_rows(gold.publish_fact(spark, medium_root, out_root=scratch), medium_root, gold.FACT_TRAIN_TRIPS_SQL)
+    assert_same_rows(gold.publish_dim_routes(spark, medium_root, out_root=scratch), medium_root, gold.DIM_ROUTES_SQL)
+    assert_same_rows(gold.publish_dim_trips(spark, medium_root, out_root=scratch), medium_root, gold.DIM_TRIPS_SQL)
+    import os
+
+    assert sorted(os.listdir(f"{scratch}/gold")) == ["dim_routes", "dim_trips", "fact_train_trips", "train_delay"]

@@ -218,3 +218,10 @@ def test_land_raw_feeds(spark, small_root, scratch):
         snaps.select(F.substring_index("path", "/", -1).alias("name"), "content")
     )
     assert same.count() == 0
+
+
+def test_decode_writes_rejects(spark, medium_root, scratch):
+    nested = jobs.decode_with_rejects(spark, medium_root, out_root=scratch)
+    assert nested.count() == jobs.decode_trip_updates(spark, medium_root).count()
+    rejects = spark.read.parquet(f"{scratch}/silver/trip_update_rejects")
+    assert rejects.count() == jobs.snapshot_rejects(spark, medium_root).count() > 0

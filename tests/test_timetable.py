@@ -154,3 +154,10 @@ def test_load_report_counts(spark, medium_root):
     rows = {(r.load_date, r.table_name): r.rows for r in report.collect()}
     direct = tt.read_csv_lenient(spark, medium_root).groupBy("path").count().collect()
     assert sum(v for (d, t), v in rows.items() if t == "stop_times") == sum(r["count"] for r in direct)
+
+
+def test_unzip_writes_report(spark, medium_root, scratch):
+    members = tt.unzip_with_report(spark, medium_root, out_root=scratch)
+    assert members.count() == tt.unzip_members(spark, medium_root).count()
+    report = spark.read.parquet(f"{scratch}/reports/unreadable_archives").collect()
+    assert [r.path for r in report] == [r.path for r in tt.unreadable_archives(spark, medium_root).collect()]
