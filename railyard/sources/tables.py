@@ -13,8 +13,6 @@ day filters to the scan and prunes ``date`` partitions.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -147,7 +145,3 @@ def days_between(spark: SparkSession, first: Day, last: Day) -> DataFrame:
         F.explode(F.sequence(as_date(first), as_date(last), F.expr("INTERVAL 1 DAY"))).alias("date")
     )
 
-
-def distinct_values(df: DataFrame, column: str) -> Iterable:
-    """Collect the distinct values of a low-cardinality column (days, tables) to the driver."""
-    return [r[0] for r in df.select(column).distinct().orderBy(column).collect()]
