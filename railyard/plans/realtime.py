@@ -144,17 +144,27 @@ def _bronze_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None) -> dict:
+class CorruptSnapshots(RuntimeError):
+    """Snapshots that do not parse, in strict mode; their paths are in the message."""
+
+
+def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None, strict: bool = False) -> dict:
     """Land snapshots in bronze, decode them and write silver updates and rejects.
 
     ``days`` are replaced in silver even when none of their snapshots parses. Decoding runs
-    once: its output is persisted for the silver and rejects writes.
+    once: its output is persisted for the silver and rejects writes. With ``strict``, any
+    snapshot that does not parse stops the run before silver is written, naming its path.
     """
     spark = snapshots.sparkSession
     with blob_batches(spark), ThreadPoolExecutor(max_workers=2) as pool:
         landing = pool.submit(replace_partitions, _bronze_snapshots(snapshots), f"{out_root}/bronze/continue", days=days)
         decoded = rt.decode_snapshots(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            if strict:
+                bad = [r.path for r in rt.rejects(decoded).limit(20).collect()]
+                if bad:
+                    landing.result()
+                    raise CorruptSnapshots("snapshots that do not parse: " + ", ".join(bad))
             written = replace_partitions(rt.silver_stop_updates(decoded), f"{out_root}/silver/trip_updates", days=days)
             rejected = rt.rejects(decoded).withColumn("date", path_date("path", rt.SNAPSHOT_DAY_PATTERN))
             replace_partitions(rejected, f"{out_root}/silver/trip_update_rejects", days=days)

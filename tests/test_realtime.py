@@ -225,3 +225,14 @@ def test_decode_writes_rejects(spark, medium_root, scratch):
     assert nested.count() == jobs.decode_trip_updates(spark, medium_root).count()
     rejects = spark.read.parquet(f"{scratch}/silver/trip_update_rejects")
     assert rejects.count() == jobs.snapshot_rejects(spark, medium_root).count() > 0
+
+
+def test_strict_mode_names_corrupt_snapshot(spark, scratch):
+    import pytest
+
+    bad = _snapshots(spark, [("bronze/continue/date=2026-08-04/cut.pb", FIXED_SNAPSHOT[:40])])
+    with pytest.raises(jobs.CorruptSnapshots, match="cut.pb"):
+        jobs.run_trip_update_ingest(bad, scratch, days=["2026-08-04"], strict=True)
+    import os
+
+    assert not os.path.exists(f"{scratch}/silver/trip_updates")
