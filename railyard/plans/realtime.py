@@ -195,15 +195,14 @@ def snapshot_day(spark: SparkSession, root: str):
 def write_silver_updates(spark: SparkSession, root: str, day=None, out_root: str | None = None) -> DataFrame:
     """Replace day ``day``'s silver partition with the updates of its snapshots.
 
-    The job runs twice, as a rerun would, and returns partition ``day`` read back: it holds
-    each row once. A day none of whose snapshots parses is left empty.
+    Returns partition ``day`` read back. A rerun replaces the partition, so it holds each
+    row once; a day none of whose snapshots parses is left empty.
     """
     snaps = TableSet(spark, root).rt_snapshots
     if day is None:
         day = snaps.select(F.max(path_date("path", rt.SNAPSHOT_DAY_PATTERN))).first()[0]
     out_root = out_root or fresh_root(spark, "write_silver_updates")
     of_day = snaps.where(path_date("path", rt.SNAPSHOT_DAY_PATTERN) == as_date(day))
-    for _ in range(2):
-        run_trip_update_ingest(of_day, out_root, days=[day])
+    run_trip_update_ingest(of_day, out_root, days=[day])
     return silver_updates(spark, out_root).where(F.col("date") == as_date(day))
 

@@ -236,3 +236,9 @@ def test_strict_mode_names_corrupt_snapshot(spark, scratch):
     import os
 
     assert not os.path.exists(f"{scratch}/silver/trip_updates")
+
+
+def test_write_silver_updates_twice_keeps_one_copy(spark, small_root, scratch):
+    first = jobs.write_silver_updates(spark, small_root, out_root=scratch).count()
+    second = jobs.write_silver_updates(spark, small_root, out_root=scratch).count()
+    assert first == second > 0

@@ -161,3 +161,9 @@ def test_unzip_writes_report(spark, medium_root, scratch):
     assert members.count() == tt.unzip_members(spark, medium_root).count()
     report = spark.read.parquet(f"{scratch}/reports/unreadable_archives").collect()
     assert [r.path for r in report] == [r.path for r in tt.unreadable_archives(spark, medium_root).collect()]
+
+
+def test_write_silver_timetable_twice_keeps_one_copy(spark, small_root, scratch):
+    first = tt.write_silver_timetable(spark, small_root, out_root=scratch).count()
+    second = tt.write_silver_timetable(spark, small_root, out_root=scratch).count()
+    assert first == second > 0
