@@ -276,3 +276,43 @@ def stop_dwell_overrun(latest_of_day: DataFrame, stop_times_in_effect: DataFrame
             F.avg(F.col("_observed") - F.col("_scheduled")).cast("double").alias("mean_overrun"),
         )
     )
+
+
+def block_trip_sequence(stop_times_of_load: DataFrame, running_trips: DataFrame) -> DataFrame:
+    """Running trips of each vehicle block with their scheduled first departure and last arrival."""
+    bounds = stop_times_of_load.join(running_trips.select("trip_id").distinct(), "trip_id", "left_semi").groupBy(
+        "trip_id"
+    ).agg(
+        F.min(clock_seconds("departure_time")).alias("first_departure"),
+        F.max(clock_seconds("arrival_time")).alias("last_arrival"),
+    )
+    blocks = running_trips.where(F.col("block_id").isNotNull()).select("block_id", "trip_id").distinct()
+    return blocks.join(bounds, "trip_id")
+
+
+def delay_propagation_by_block(sequence: DataFrame, final_delays: DataFrame, first_delays: DataFrame) -> DataFrame:
+    """Each trip's final delay against the first reported delay of the block's next trip.
+
+    ``sequence``: ``(block_id, trip_id, first_departure, last_arrival)``; ``final_delays``:
+    ``(trip_id, final_delay)``; ``first_delays``: ``(trip_id, first_delay)``. The scheduled
+    turnaround is the next trip's first departure minus this trip's last arrival; the delay
+    the turnaround cannot absorb is ``max(final_delay - turnaround, 0)``. A block window holds
+    one vehicle's trips of one day.
+    """
+    w = Window.partitionBy("block_id").orderBy(F.asc_nulls_last("first_departure"), "trip_id")
+    pairs = sequence.select(
+        "block_id",
+        "trip_id",
+        F.lead("trip_id").over(w).alias("next_trip_id"),
+        (F.lead("first_departure").over(w) - F.col("last_arrival")).alias("turnaround_seconds"),
+    ).where(F.col("next_trip_id").isNotNull())
+    nxt = first_delays.select(F.col("trip_id").alias("next_trip_id"), F.col("first_delay").alias("next_first_delay"))
+    return pairs.join(final_delays, "trip_id").join(nxt, "next_trip_id").select(
+        "block_id",
+        "trip_id",
+        "next_trip_id",
+        "turnaround_seconds",
+        "final_delay",
+        "next_first_delay",
+        F.greatest(F.col("final_delay") - F.col("turnaround_seconds"), F.lit(0.0)).cast("double").alias("unabsorbed_delay"),
+    )

@@ -318,3 +318,63 @@ SELECT u.stop_id, count(*) AS calls,
   avg(epoch(u.departure_time) - epoch(u.arrival_time) - st.sched) AS mean_overrun
 FROM latest u JOIN st ON u.trip_id = st.trip_id AND u.stop_id = st.stop_id
 WHERE st.sched IS NOT NULL GROUP BY u.stop_id"""
+
+
+def delay_propagation_by_block(spark: SparkSession, root: str, day=None) -> DataFrame:
+    """For one day: each trip's final delay and the next trip of its vehicle block's first delay."""
+    from railyard.operators import analytics, forecast, warehouse
+
+    t = TableSet(spark, root)
+    updates = t.stop_updates
+    if day is None:
+        day = updates.select(F.max("date")).first()[0]
+    stop_times = t.stop_times
+    load = stop_times.where(F.col("feed_date") <= F.lit(str(day)).cast("date")).select(F.max("feed_date")).first()[0]
+    day_loads = spark.createDataFrame([(dt.date.fromisoformat(str(day)), load)], "service_date date, feed_date date")
+    running = schedule.scheduled_trips_by_day(day_loads, t.trips, t.calendar_dates).select("trip_id")
+    trips_of_load = t.trips.where(F.col("feed_date") == F.lit(str(load)).cast("date"))
+    running_trips = trips_of_load.join(running.distinct(), "trip_id", "left_semi")
+    sequence = schedule.block_trip_sequence(stop_times.where(F.col("feed_date") == F.lit(str(load)).cast("date")),
+                                            running_trips)
+    fact = warehouse.fact_train_trips(updates, t.trips, day)
+    finals = analytics.last_stop_per_trip(fact).groupBy("trip_id").agg(F.avg("trip_delay").alias("final_delay"))
+    firsts = forecast.first_stop_features(fact).select("trip_id", "first_delay")
+    return schedule.delay_propagation_by_block(sequence, finals, firsts)
+
+
+DELAY_PROPAGATION_BY_BLOCK_SQL = """
+WITH""" + _RUNNING + """,
+d AS (SELECT max(date) AS day FROM stop_updates),
+l AS (SELECT max(feed_date) AS feed_date FROM stop_times, d WHERE feed_date <= d.day),
+lt AS (SELECT max(feed_date) AS feed_date FROM trips, d WHERE feed_date <= d.day),
+run AS (
+  SELECT DISTINCT t.trip_id FROM trips t, l, d
+  JOIN running r ON r.feed_date = l.feed_date AND r.service_date = d.day
+  WHERE t.feed_date = l.feed_date AND t.service_id = r.service_id
+),
+blocks AS (SELECT DISTINCT t.block_id, t.trip_id FROM trips t, l WHERE t.feed_date = l.feed_date
+           AND t.block_id IS NOT NULL AND t.trip_id IN (SELECT trip_id FROM run)),
+bounds AS (
+  SELECT trip_id, min(""" + _seconds_sql("departure_time") + """) AS first_departure,
+         max(""" + _seconds_sql("arrival_time") + """) AS last_arrival
+  FROM stop_times, l WHERE stop_times.feed_date = l.feed_date AND trip_id IN (SELECT trip_id FROM run) GROUP BY trip_id
+),
+seq AS (SELECT b.block_id, b.trip_id, x.first_departure, x.last_arrival FROM blocks b JOIN bounds x USING (trip_id)),
+pairs AS (
+  SELECT block_id, trip_id,
+    lead(trip_id) OVER (PARTITION BY block_id ORDER BY first_departure NULLS LAST, trip_id) AS next_trip_id,
+    lead(first_departure) OVER (PARTITION BY block_id ORDER BY first_departure NULLS LAST, trip_id) - last_arrival AS turnaround_seconds
+  FROM seq
+),
+upd AS (SELECT s.* FROM stop_updates s, d WHERE s.date = d.day),
+latest AS (SELECT * FROM upd WHERE recuperation_date = (SELECT max(recuperation_date) FROM upd)),
+fact AS (SELECT u.trip_id, t.route_id, u.arrival_time, u.arrival_delay AS trip_delay
+         FROM latest u JOIN trips t ON u.trip_id = t.trip_id, lt WHERE t.feed_date = lt.feed_date),
+finals AS (SELECT trip_id, avg(trip_delay) AS final_delay FROM fact f WHERE arrival_time IS NOT NULL
+           AND arrival_time = (SELECT max(arrival_time) FROM fact g WHERE g.trip_id = f.trip_id) GROUP BY trip_id),
+firsts AS (SELECT trip_id, avg(trip_delay) AS first_delay FROM fact f WHERE arrival_time IS NOT NULL
+           AND arrival_time = (SELECT min(arrival_time) FROM fact g WHERE g.trip_id = f.trip_id) GROUP BY trip_id)
+SELECT p.block_id, p.trip_id, p.next_trip_id, p.turnaround_seconds, f.final_delay, n.first_delay AS next_first_delay,
+       greatest(f.final_delay - p.turnaround_seconds, 0.0) AS unabsorbed_delay
+FROM pairs p JOIN finals f ON f.trip_id = p.trip_id JOIN firsts n ON n.trip_id = p.next_trip_id
+WHERE p.next_trip_id IS NOT NULL"""

@@ -20,6 +20,7 @@ CASES = [
     ("timetable_changes", schedule.timetable_changes, schedule.TIMETABLE_CHANGES_SQL),
     ("dim_routes_history", schedule.dim_routes_history, schedule.DIM_ROUTES_HISTORY_SQL),
     ("stop_dwell_overrun", schedule.stop_dwell_overrun, schedule.STOP_DWELL_OVERRUN_SQL),
+    ("delay_propagation_by_block", schedule.delay_propagation_by_block, schedule.DELAY_PROPAGATION_BY_BLOCK_SQL),
 ]
 
 
