@@ -144,6 +144,12 @@ def _bronze_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_days_of(snapshots: DataFrame) -> list:
+    """Distinct folder days of the snapshots (a few values per run), for partition replacement."""
+    rows = snapshots.select(path_date("path", rt.SNAPSHOT_DAY_PATTERN).alias("d")).distinct().collect()
+    return sorted(r.d for r in rows if r.d is not None)
+
+
 class CorruptSnapshots(RuntimeError):
     """Snapshots that do not parse, in strict mode; their paths are in the message."""
 
@@ -151,11 +157,14 @@ class CorruptSnapshots(RuntimeError):
 def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None, strict: bool = False) -> dict:
     """Land snapshots in bronze, decode them and write silver updates and rejects.
 
-    ``days`` are replaced in silver even when none of their snapshots parses. Decoding runs
+    ``days`` (by default every folder day of ``snapshots``) are replaced in silver even when
+    none of their snapshots yields a row, leaving an empty, typed day. Decoding runs
     once: its output is persisted for the silver and rejects writes. With ``strict``, any
     snapshot that does not parse stops the run before silver is written, naming its path.
     """
     spark = snapshots.sparkSession
+    if days is None:
+        days = snapshot_days_of(snapshots)
     with blob_batches(spark), ThreadPoolExecutor(max_workers=2) as pool:
         landing = pool.submit(replace_partitions, _bronze_snapshots(snapshots), f"{out_root}/bronze/continue", days=days)
         decoded = rt.decode_snapshots(snapshots).persist(StorageLevel.MEMORY_AND_DISK)

@@ -242,3 +242,16 @@ def test_write_silver_updates_twice_keeps_one_copy(spark, small_root, scratch):
     first = jobs.write_silver_updates(spark, small_root, out_root=scratch).count()
     second = jobs.write_silver_updates(spark, small_root, out_root=scratch).count()
     assert first == second > 0
+
+
+def test_day_with_only_an_empty_feed_is_an_empty_typed_partition(spark, scratch):
+    import os
+
+    snaps = _snapshots(spark, [("bronze/continue/date=2026-08-04/e.pb", HEADER_ONLY),
+                               ("bronze/continue/date=2026-08-05/a.pb", FIXED_SNAPSHOT)])
+    jobs.run_trip_update_ingest(snaps, scratch)
+    assert os.path.isdir(f"{scratch}/silver/trip_updates/date=2026-08-04")
+    table = jobs.silver_updates(spark, scratch)
+    assert table.where("date = '2026-08-04'").count() == 0
+    assert table.where("date = '2026-08-05'").count() == 3
+    assert table.schema == jobs.schemas.TRIP_UPDATES_DATED
