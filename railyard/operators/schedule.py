@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.columns import as_date, clock_seconds, local_to_utc, yyyymmdd_to_date
+from railyard.operators.joins import join_dimension
 from railyard.sources.tables import latest_snapshots, load_for_days, used_loads
 
 
@@ -37,9 +38,12 @@ def scheduled_trips_by_day(day_loads: DataFrame, trips: DataFrame, calendar_date
     running = running_services(used_loads(calendar_dates, day_loads)).join(
         F.broadcast(day_loads), ["feed_date", "service_date"]
     )
-    return used_loads(trips, day_loads).select("feed_date", "service_id", "trip_id", "route_id").join(
-        running, ["feed_date", "service_id"]
-    ).select("service_date", "feed_date", "trip_id", "route_id")
+    # A service may carry a large share of the trips; the running services (a few rows per
+    # service and day) are broadcast when small, so the trips are never grouped by service.
+    trips_used = used_loads(trips, day_loads).select("feed_date", "service_id", "trip_id", "route_id")
+    return join_dimension(trips_used, running, ["feed_date", "service_id"]).select(
+        "service_date", "feed_date", "trip_id", "route_id"
+    )
 
 
 def trips_per_route_day(trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
