@@ -25,6 +25,8 @@ FIXED_SNAPSHOT = bytes.fromhex(
 )
 # Header only, without a timestamp.
 HEADER_ONLY = bytes.fromhex("0a050a03322e30")
+# The first 40 bytes of the snapshot above: cut short on purpose, so it does not parse.
+TRUNCATED = FIXED_SNAPSHOT[:40]
 
 
 def _snapshots(spark, items):
@@ -38,7 +40,7 @@ def test_fixed_bytes(spark):
         [
             ("bronze/continue/date=2026-08-04/a.pb", FIXED_SNAPSHOT),
             ("bronze/continue/date=2026-08-04/b.pb", HEADER_ONLY),
-            ("bronze/continue/date=2026-08-04/c.pb", FIXED_SNAPSHOT[:40]),
+            ("bronze/continue/date=2026-08-04/c.pb", TRUNCATED),
         ],
     )
     decoded = rt.decode_snapshots(snaps)
@@ -200,7 +202,7 @@ def test_write_silver_updates_replaces_day(spark, small_root, scratch):
 def test_rerun_with_no_parsable_snapshot_empties_day(spark, scratch):
     day_path = "bronze/continue/date=2026-08-04/"
     good = _snapshots(spark, [(day_path + "a.pb", FIXED_SNAPSHOT)])
-    bad = _snapshots(spark, [(day_path + "a.pb", FIXED_SNAPSHOT[:40])])
+    bad = _snapshots(spark, [(day_path + "a.pb", TRUNCATED)])
     jobs.run_trip_update_ingest(good, scratch, days=["2026-08-04"])
     assert jobs.silver_updates(spark, scratch).count() == 3
     jobs.run_trip_update_ingest(bad, scratch, days=["2026-08-04"])
@@ -230,7 +232,7 @@ def test_decode_writes_rejects(spark, medium_root, scratch):
 def test_strict_mode_names_corrupt_snapshot(spark, scratch):
     import pytest
 
-    bad = _snapshots(spark, [("bronze/continue/date=2026-08-04/cut.pb", FIXED_SNAPSHOT[:40])])
+    bad = _snapshots(spark, [("bronze/continue/date=2026-08-04/cut.pb", TRUNCATED)])
     with pytest.raises(jobs.CorruptSnapshots, match="cut.pb"):
         jobs.run_trip_update_ingest(bad, scratch, days=["2026-08-04"], strict=True)
     import os
