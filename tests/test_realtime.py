@@ -72,8 +72,6 @@ def test_fixed_bytes(spark):
 
 
 def test_header_without_time_reads_as_epoch(spark):
-    snaps = _snapshots(spark, [("bronze/continue/date=2026-08-04/h.pb", FIXED_SNAPSHOT.replace(bytes.fromhex("1880b8c6d306"), b""))])
-    # The header's length prefix no longer matches, so rebuild a header-less-time snapshot.
     cls = rt.feed_message_class()
     msg = cls()
     msg.ParseFromString(FIXED_SNAPSHOT)
