@@ -171,8 +171,12 @@ def daily_feed_run(spark: SparkSession, root: str, day=None, out_root: str | Non
     day = dt.date.fromisoformat(str(day))
     out_root = out_root or fresh_root(spark, "daily_feed_run")
     archives = t.timetable_archives.where(path_date("path", ar.ARCHIVE_DAY_PATTERN) == as_date(day))
-    run_timetable_ingest(archives, out_root)
-    run_trip_update_ingest(snapshots.where(snap_day == as_date(day)), out_root, days=[day])
+    # The two feeds are independent until the gold build, so they load concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        timetable = pool.submit(run_timetable_ingest, archives, out_root)
+        realtime = pool.submit(run_trip_update_ingest, snapshots.where(snap_day == as_date(day)), out_root, [day])
+        timetable.result()
+        realtime.result()
     trips = _timetable_store(t.trips, silver_table(spark, out_root, "trips", pinned_only=True))
     routes = _timetable_store(t.routes, silver_table(spark, out_root, "routes", pinned_only=True))
     updates = silver_updates(spark, out_root)

@@ -7,6 +7,7 @@ executor can reach; a machine-local folder would not survive the loss of that ma
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,28 +40,39 @@ BLOB_BATCH_BYTES = 256 * 1024 * 1024
 class blob_batches:
     """Within the block, bound the Arrow batches that carry feed objects to Python workers.
 
-    The previous session values are restored on exit, so a caller's settings survive.
+    Blocks may nest and may run in several threads of one session at once: the first to
+    enter sets the limits, the last to leave restores the session's previous values.
     """
 
     KEYS = {
         "spark.sql.execution.arrow.maxRecordsPerBatch": str(BLOB_BATCH_ROWS),
         "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOB_BATCH_BYTES),
     }
+    _lock = threading.Lock()
+    _depth: dict[int, int] = {}
+    _saved: dict[int, dict[str, str | None]] = {}
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.saved: dict[str, str | None] = {}
+        self.key = id(spark)
 
     def __enter__(self):
-        for key, value in self.KEYS.items():
-            self.saved[key] = self.spark.conf.get(key, None)
-            self.spark.conf.set(key, value)
+        with self._lock:
+            depth = self._depth.get(self.key, 0)
+            if depth == 0:
+                self._saved[self.key] = {k: self.spark.conf.get(k, None) for k in self.KEYS}
+                for k, v in self.KEYS.items():
+                    self.spark.conf.set(k, v)
+            self._depth[self.key] = depth + 1
         return self
 
     def __exit__(self, *exc):
-        for key, value in self.saved.items():
-            if value is None:
-                self.spark.conf.unset(key)
-            else:
-                self.spark.conf.set(key, value)
+        with self._lock:
+            self._depth[self.key] -= 1
+            if self._depth[self.key] == 0:
+                for k, v in self._saved.pop(self.key).items():
+                    if v is None:
+                        self.spark.conf.unset(k)
+                    else:
+                        self.spark.conf.set(k, v)
         return False
