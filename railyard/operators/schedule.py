@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.columns import as_date, clock_seconds, local_to_utc, yyyymmdd_to_date
-from railyard.operators.joins import join_dimension
 from railyard.sources.tables import latest_snapshots, load_for_days, used_loads
 
 
@@ -38,10 +37,11 @@ def scheduled_trips_by_day(day_loads: DataFrame, trips: DataFrame, calendar_date
     running = running_services(used_loads(calendar_dates, day_loads)).join(
         F.broadcast(day_loads), ["feed_date", "service_date"]
     )
-    # A service may carry a large share of the trips; the running services (a few rows per
-    # service and day) are broadcast when small, so the trips are never grouped by service.
+    # A service may carry a large share of the trips. The running services are an aggregate
+    # of a few rows per service and day: adaptive execution measures that side after its
+    # shuffle and broadcasts it when small, and splits a hot service's partition when not.
     trips_used = used_loads(trips, day_loads).select("feed_date", "service_id", "trip_id", "route_id")
-    return join_dimension(trips_used, running, ["feed_date", "service_id"]).select(
+    return trips_used.join(running, ["feed_date", "service_id"]).select(
         "service_date", "feed_date", "trip_id", "route_id"
     )
 
