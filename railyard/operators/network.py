@@ -72,11 +72,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             "node", F.least("label", F.coalesce("_hop", "label")).alias("label")
         )
         jumped = _checkpoint(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
+        unchanged = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")
-        ).count()
+        ).isEmpty()
         labels = jumped
-        if changed == 0:
+        if unchanged:
             break
     edges.unpersist()
     return labels
@@ -126,7 +126,7 @@ def earliest_arrivals(calls: DataFrame, walks: DataFrame, origin: str, start_sec
             F.col("t").isNull() | (F.col("_offer") < F.col("t"))
         ).select("stop_id", F.col("_offer").alias("t"))
         improved = _checkpoint(improved)
-        if improved.count() == 0:
+        if improved.isEmpty():
             break
         best = _checkpoint(
             best.join(improved.withColumnRenamed("t", "_new"), "stop_id", "full_outer").select(
