@@ -236,3 +236,19 @@ def delay_change_by_segment(latest_updates: DataFrame) -> DataFrame:
     return pairs.groupBy("from_stop_id", "to_stop_id").agg(
         F.count(F.lit(1)).alias("segments"), F.avg("_change").cast("double").alias("mean_delay_change")
     )
+
+
+def route_delay_by_weekday(facts: DataFrame) -> DataFrame:
+    """Last-stop mean delay per route and weekday (0 Monday to 6 Sunday) over many days.
+
+    Each day's last stops are taken within that day; the days covered are counted per group.
+    """
+    return (
+        last_stop_per_trip(facts, ("date", "trip_id"))
+        .groupBy("route_id", F.weekday("date").alias("weekday"))
+        .agg(
+            F.countDistinct("date").alias("days"),
+            F.count(F.lit(1)).alias("last_stop_rows"),
+            F.avg("trip_delay").cast("double").alias("mean_delay"),
+        )
+    )

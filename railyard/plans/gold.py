@@ -587,3 +587,14 @@ def publish_dim_trips(spark: SparkSession, root: str, day=None, out_root: str |
     path = f"{_gold_root(spark, out_root, 'dim_trips')}/dim_trips"
     replace_table(dim_trips(spark, root, day), path)
     return spark.read.schema(schemas.DIM_TRIPS).parquet(path)
+
+
+def route_delay_by_weekday(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Last-stop mean delay per route and weekday over days ``first`` to ``last``."""
+    return analytics.route_delay_by_weekday(all_facts(spark, root, first, last))
+
+
+ROUTE_DELAY_BY_WEEKDAY_SQL = _FACTS_OF_ALL_DAYS + """
+SELECT route_id, CAST(isodow(date) - 1 AS INTEGER) AS weekday, count(DISTINCT date) AS days,
+       count(*) AS last_stop_rows, avg(trip_delay) AS mean_delay
+FROM last_stops GROUP BY ALL"""

@@ -39,6 +39,7 @@ CASES = [
     ("timetable_integrity", gold.timetable_integrity, gold.TIMETABLE_INTEGRITY_SQL),
     ("route_delay_by_direction", gold.route_delay_by_direction, gold.ROUTE_DELAY_BY_DIRECTION_SQL),
     ("delay_change_by_segment", gold.delay_change_by_segment, gold.DELAY_CHANGE_BY_SEGMENT_SQL),
+    ("route_delay_by_weekday", gold.route_delay_by_weekday, gold.ROUTE_DELAY_BY_WEEKDAY_SQL),
 ]
 
 
