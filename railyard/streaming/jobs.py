@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from railyard import schemas
@@ -72,8 +73,8 @@ def start_incremental_trip_updates(spark: SparkSession, bronze_root: str, path_r
     return writer.start()
 
 
-INCREMENTAL_UPDATES = schemas.T.StructType(
-    [schemas.T.StructField("path", schemas.T.StringType())] + schemas.TRIP_UPDATES_DATED.fields
+INCREMENTAL_UPDATES = T.StructType(
+    [T.StructField("path", T.StringType())] + schemas.TRIP_UPDATES_DATED.fields
 )
 
 
@@ -106,7 +107,7 @@ def start_streaming_train_delay(spark: SparkSession, updates: DataFrame, trips:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("date").parquet(_batch_folder(state_root, batch_id))
         stored = spark.read.schema(
-            schemas.T.StructType(schemas.TRIP_UPDATES_DATED.fields + [schemas.T.StructField("batch_id", schemas.T.LongType())])
+            T.StructType(schemas.TRIP_UPDATES_DATED.fields + [T.StructField("batch_id", T.LongType())])
         ).parquet(state_root)
         touched = [r.date for r in stored.where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
         if not touched:
