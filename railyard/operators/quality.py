@@ -86,8 +86,11 @@ def dedupe_stop_updates(updates: DataFrame) -> DataFrame:
 
 
 def orphan_updates(updates: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per day, realtime trips of the latest snapshot that the timetable in effect lacks."""
-    dated = with_load_day(latest_snapshots(updates), trips)
+    """Per day, realtime trips of the latest snapshot that the timetable in effect lacks.
+
+    On a day before the first load no timetable applies, so every trip of it is reported.
+    """
+    dated = with_load_day(latest_snapshots(updates), trips, keep_unloaded=True)
     known = used_loads(trips, dated).select("feed_date", "trip_id")
     return (
         dated.join(known, ["feed_date", "trip_id"], "left_anti")

@@ -123,14 +123,15 @@ def load_for_days(days: DataFrame, loads: DataFrame, day_column: str = "date",
 
 
 def with_load_day(df: DataFrame, table: DataFrame, day_column: str = "date",
-                  load_column: str = "feed_date") -> DataFrame:
+                  load_column: str = "feed_date", keep_unloaded: bool = False) -> DataFrame:
     """Add to each row of ``df`` the load of ``table`` in effect on its ``day_column``.
 
     The day-to-load map is one row per calendar day and is broadcast. Rows of days before
-    the first load are dropped, as no timetable applies to them.
+    the first load are dropped, as no timetable applies to them, unless ``keep_unloaded``
+    keeps them with a NULL load.
     """
     mapping = load_for_days(df.select(day_column), table.select(load_column), day_column, load_column)
-    return df.join(F.broadcast(mapping), day_column)
+    return df.join(F.broadcast(mapping), day_column, "left" if keep_unloaded else "inner")
 
 
 def used_loads(table: DataFrame, df_with_loads: DataFrame, load_column: str = "feed_date") -> DataFrame:

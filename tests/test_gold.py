@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from railyard.plans import gold
 from tests.oracle import assert_same_rows
@@ -129,3 +130,15 @@ def test_fact_plan_prunes_columns_and_pushes_day(spark, medium_root):
     assert "departure_delay" not in plan
     assert "BroadcastHashJoin" in plan
     assert "PythonUDF" not in plan and "MapInArrow" not in plan
+
+
+def test_orphans_include_days_before_the_first_load(spark, medium_root):
+    from railyard.operators import quality
+    from railyard.sources.tables import TableSet
+
+    t = TableSet(spark, medium_root)
+    later_trips = t.trips.where("feed_date > '2026-08-04'")
+    got = quality.orphan_updates(t.stop_updates, later_trips).where("date = '2026-08-05'")
+    first_day = t.stop_updates.where("date = '2026-08-05'")
+    latest = first_day.where(F.col("recuperation_date") == first_day.select(F.max("recuperation_date")).scalar())
+    assert got.agg(F.sum("update_rows")).first()[0] == latest.count()
