@@ -252,3 +252,23 @@ def route_delay_by_weekday(facts: DataFrame) -> DataFrame:
             F.avg("trip_delay").cast("double").alias("mean_delay"),
         )
     )
+
+
+def stop_delay_percentiles(latest_updates: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Median and 90th percentile of arrival delay per stop, from mergeable sketches.
+
+    Rows without an arrival time or a stop id are left out. A hub stop holding a large share
+    of the updates is summarised map-side before the shuffle like any other stop.
+    """
+    q = F.percentile_approx("arrival_delay", [0.5, 0.9], accuracy)
+    return (
+        latest_updates.where(F.col("arrival_time").isNotNull() & (F.col("stop_id") != ""))
+        .groupBy("stop_id")
+        .agg(F.count(F.lit(1)).alias("updates"), q.alias("_q"))
+        .select(
+            "stop_id",
+            "updates",
+            F.col("_q")[0].cast("bigint").alias("p50"),
+            F.col("_q")[1].cast("bigint").alias("p90"),
+        )
+    )

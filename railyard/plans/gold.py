@@ -598,3 +598,9 @@ ROUTE_DELAY_BY_WEEKDAY_SQL = _FACTS_OF_ALL_DAYS + """
 SELECT route_id, CAST(isodow(date) - 1 AS INTEGER) AS weekday, count(DISTINCT date) AS days,
        count(*) AS last_stop_rows, avg(trip_delay) AS mean_delay
 FROM last_stops GROUP BY ALL"""
+
+
+def stop_delay_percentiles(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Median and 90th percentile of arrival delay per stop over the latest snapshot of each day."""
+    updates = restrict_days(_tables(spark, root).stop_updates, first, last)
+    return analytics.stop_delay_percentiles(latest_snapshots(updates))

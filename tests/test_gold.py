@@ -142,3 +142,23 @@ def test_orphans_include_days_before_the_first_load(spark, medium_root):
     first_day = t.stop_updates.where("date = '2026-08-05'")
     latest = first_day.where(F.col("recuperation_date") == first_day.select(F.max("recuperation_date")).scalar())
     assert got.agg(F.sum("update_rows")).first()[0] == latest.count()
+
+
+def test_stop_percentiles_within_rank_error(spark, medium_root):
+    from tests.oracle import duckdb_rows
+
+    _, rows = duckdb_rows(medium_root, gold.LATEST_SNAPSHOT_PER_DAY_SQL)
+    values = {}
+    for r in rows:
+        if r[4] is not None and r[1] != "":
+            values.setdefault(r[1], []).append(r[5])
+    got = {r.stop_id: r for r in gold.stop_delay_percentiles(spark, medium_root).collect()}
+    assert set(got) == set(values)
+    for stop, vs in values.items():
+        vs = sorted(vs)
+        n = len(vs)
+        assert got[stop].updates == n
+        for q, v in ((0.5, got[stop].p50), (0.9, got[stop].p90)):
+            exact_rank = next(i for i in range(1, n + 1) if i >= q * n)
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n + 1
