@@ -82,3 +82,20 @@ def test_hourly_stream_counts_late_rows(spark, medium_root, scratch):
         F.date_trunc("hour", "arrival_time").alias("w")).agg(F.count(F.lit(1)), F.avg("arrival_delay"))
     assert _rows(got.select("window_start", "updates", F.round("mean_arrival_delay", 6))) == _rows(
         expected.select(F.col("w").cast("timestamp_ntz"), "count(1)", F.round("avg(arrival_delay)", 6)))
+
+
+def test_streaming_train_delay_survives_restart(spark, small_root, scratch):
+    updates = TableSet(spark, small_root).stop_updates
+    landing = os.path.join(scratch, "landing")
+    out = f"{scratch}/out"
+    trips = TableSet(spark, small_root).trips
+    early = updates.where(F.hour("recuperation_date") < 12)
+    late = updates.where(F.hour("recuperation_date") >= 12)
+    early.repartition(4).write.parquet(os.path.join(landing, "wave1"))
+    jobs.start_streaming_train_delay(spark, jobs.update_stream(spark, f"{landing}/*", 1), trips, out).awaitTermination()
+    late.repartition(4).write.parquet(os.path.join(landing, "wave2"))
+    # Afternoon and late-evening snapshots of days that already have results arrive after the restart.
+    jobs.start_streaming_train_delay(spark, jobs.update_stream(spark, f"{landing}/*", 2), trips, out).awaitTermination()
+    got = jobs.streaming_train_delay_result(spark, out)
+    assert _rows(got.select("date", "route_id", F.round("mean_delay", 6))) == _rows(
+        gold.daily_route_delay(spark, small_root).select("date", "route_id", F.round("mean_delay", 6)))
