@@ -255,3 +255,38 @@ def test_day_with_only_an_empty_feed_is_an_empty_typed_partition(spark, scratch)
     assert table.where("date = '2026-08-04'").count() == 0
     assert table.where("date = '2026-08-05'").count() == 3
     assert table.schema == jobs.schemas.TRIP_UPDATES_DATED
+
+
+def test_each_decode_step_on_fixed_bytes(spark, scratch):
+    path = "bronze/continue/date=2026-08-04/a.pb"
+    _snapshots(spark, [(path, FIXED_SNAPSHOT), ("bronze/continue/date=2026-08-04/b.pb", TRUNCATED)]).write.parquet(
+        f"{scratch}/rt_snapshots.parquet")
+    flat = sorted(tuple(r) for r in jobs.flatten_stop_updates(spark, scratch).collect())
+    assert flat == [
+        (path, "E1", 1, "S1", 1785834000, 60, None, None),
+        (path, "E1", 2, "", None, None, None, -30),
+        (path, "E1", 3, "S3", None, 15, None, None),
+    ]
+    defaults = sorted(tuple(r) for r in jobs.default_missing_events(spark, scratch).collect())
+    assert defaults == [
+        (path, "E1", 1, "S1", 1785834000, 60, 0, 0),
+        (path, "E1", 2, "", 0, 0, 0, -30),
+        (path, "E1", 3, "S3", 0, 15, 0, 0),
+    ]
+    nulled = sorted(tuple(r) for r in jobs.zero_time_to_null(spark, scratch).collect())
+    assert nulled == [
+        (path, "E1", 1, "S1", 1785834000, 60, None, 0),
+        (path, "E1", 2, "", None, 0, None, -30),
+        (path, "E1", 3, "S3", None, 15, None, 0),
+    ]
+    stamped = sorted(tuple(r) for r in jobs.epoch_to_timestamp(spark, scratch).collect())
+    header = dt.datetime(2026, 8, 4, 8, 0)
+    assert stamped == [
+        (path, "E1", 1, dt.datetime(2026, 8, 4, 9, 0), None, header),
+        (path, "E1", 2, None, None, header),
+        (path, "E1", 3, None, None, header),
+    ]
+    kinds = sorted(tuple(r) for r in jobs.filter_trip_entities(spark, scratch).collect())
+    assert kinds == [(path, "A1", False), (path, "E1", True), (path, "E3", True)]
+    assert [tuple(r) for r in jobs.snapshot_rejects(spark, scratch).collect()] == [
+        ("bronze/continue/date=2026-08-04/b.pb", 40)]

@@ -167,3 +167,16 @@ def test_write_silver_timetable_twice_keeps_one_copy(spark, small_root, scratch)
     first = tt.write_silver_timetable(spark, small_root, out_root=scratch).count()
     second = tt.write_silver_timetable(spark, small_root, out_root=scratch).count()
     assert first == second > 0
+
+
+def test_layout_and_load_reports(spark, scratch):
+    root = f"{scratch}/in"
+    _archives(spark).write.parquet(f"{root}/timetable_archives.parquet")
+    layouts = {(r.table_name, r.header): (r.archives, r.first_load_date, r.last_load_date)
+               for r in tt.schema_drift_report(spark, root).collect()}
+    d1, d2 = dt.date(2026, 8, 4), dt.date(2026, 8, 6)
+    assert layouts[("trips", "trip_id,route_id,service_id,trip_headsign,direction_id")] == (1, d1, d1)
+    assert layouts[("trips", "route_id,trip_id,direction_id,service_id,trip_headsign")] == (1, d2, d2)
+    assert ("shapes", "shape_id") not in layouts
+    report = [tuple(r)[:3] for r in tt.load_report(spark, root, day="2026-08-04", out_root=f"{scratch}/out").collect()]
+    assert report == [("trips", 1, 3), ("stop_times", 4, 2), ("routes", 5, 2), ("calendar_dates", 7, 2)]
