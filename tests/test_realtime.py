@@ -218,6 +218,10 @@ def test_land_raw_feeds(spark, small_root, scratch):
         snaps.select(F.substring_index("path", "/", -1).alias("name"), "content")
     )
     assert same.count() == 0
+    days = {(r.name, r.date) for r in bronze.select("name", "date").collect()}
+    expected = {(p.rsplit("/", 1)[-1], d) for p, d in map(tuple, jobs.partition_date(spark, small_root).collect())}
+    assert days == expected
+    assert bronze.where(F.col("length") != F.octet_length("content")).count() == 0
 
 
 def test_decode_writes_rejects(spark, medium_root, scratch):
