@@ -192,6 +192,7 @@ def parse_records(archives: DataFrame, tables=GTFS_TABLES) -> DataFrame:
 
 
 def data_records(records: DataFrame) -> DataFrame:
+    """Data records of the members (the header record left out)."""
     return records.where(F.col("record_no") > 0)
 
 

@@ -36,10 +36,12 @@ def _concrete_day(day, updates: DataFrame) -> dt.date:
 
 
 def read_fact(spark: SparkSession, gold_root: str) -> DataFrame:
+    """The stored gold fact under ``gold_root``, all days, with its fixed schema."""
     return read_partitioned(spark, f"{gold_root}/fact_train_trips", schemas.FACT_TRAIN_TRIPS)
 
 
 def read_gold(spark: SparkSession, gold_root: str, name: str) -> DataFrame:
+    """A stored gold table (dimension or ``train_delay``) under ``gold_root``."""
     from railyard.sources.catalog import GOLD_TABLES
 
     return spark.read.schema(GOLD_TABLES[name]).parquet(f"{gold_root}/{name}")

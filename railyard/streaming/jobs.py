@@ -122,6 +122,7 @@ def start_streaming_train_delay(spark: SparkSession, updates: DataFrame, trips:
 
 
 def streaming_train_delay_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """The per-day ``train_delay`` kept current by the streaming job under ``out_root``."""
     schema = "route_id string, mean_delay double, date date"
     return spark.read.schema(schema).parquet(f"{out_root}/train_delay").select("date", "route_id", "mean_delay")
 
@@ -154,6 +155,7 @@ def start_hourly_delay_stream(spark: SparkSession, updates: DataFrame, out_root:
 
 
 def hourly_delay_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """The hourly update counts and mean delays stored by the streaming job under ``out_root``."""
     return spark.read.schema("window_start timestamp_ntz, updates bigint, mean_arrival_delay double").parquet(
         f"{out_root}/hourly"
     )
