@@ -91,3 +91,22 @@ def test_published_tables_read_back(spark, medium_root, scratch):
     import os
 
     assert sorted(os.listdir(f"{scratch}/gold")) == ["dim_routes", "dim_trips", "fact_train_trips", "train_delay"]
+
+
+def test_daily_feed_run_equals_its_parts(spark, medium_root, scratch):
+    from railyard.plans import realtime, timetable
+    from railyard.sources.tables import in_effect, latest_snapshot_of_day
+
+    day = dt.date(2026, 8, 16)
+    got = _rows(build.daily_feed_run(spark, medium_root, day=day, out_root=f"{scratch}/run"))
+    t = TableSet(spark, medium_root)
+    updates = realtime.stop_updates_with_path_of(spark, medium_root).drop("path")
+    timetable.run_timetable_ingest(
+        t.timetable_archives.where(F.col("path").contains(f"/{day}/")), f"{scratch}/parts")
+    loaded = timetable.silver_table(spark, f"{scratch}/parts", "trips", pinned_only=True)
+    store = t.trips.select("trip_id", "route_id", "feed_date").unionByName(
+        loaded.select("trip_id", "route_id", F.col("date").alias("feed_date")))
+    latest = latest_snapshot_of_day(updates, day)
+    trips = in_effect(store, day).select("trip_id", "route_id")
+    fact = warehouse.shape_fact(latest.join(trips, "trip_id"), day)
+    assert got == _rows(analytics.train_delay(fact))
