@@ -321,13 +321,21 @@ WHERE st.sched IS NOT NULL GROUP BY u.stop_id"""
 
 
 def delay_propagation_by_block(spark: SparkSession, root: str, day=None) -> DataFrame:
-    """For one day: each trip's final delay and the next trip of its vehicle block's first delay."""
+    """For one day: each trip's final delay and the next trip of its vehicle block's first delay.
+
+    Without a day, the latest day whose scheduled trips appear in its realtime snapshot is
+    used: a day holding only a late-evening snapshot reports the previous service day's
+    trips, and its own blocks would have no reports.
+    """
     from railyard.operators import analytics, forecast, warehouse
 
     t = TableSet(spark, root)
     updates = t.stop_updates
     if day is None:
-        day = updates.select(F.max("date")).first()[0]
+        coverage = schedule.realtime_coverage(updates, t.trips, t.calendar_dates)
+        day = coverage.where(F.col("covered_trips") > 0).select(F.max("date")).first()[0]
+        if day is None:
+            day = updates.select(F.max("date")).first()[0]
     stop_times = t.stop_times
     load = stop_times.where(F.col("feed_date") <= F.lit(str(day)).cast("date")).select(F.max("feed_date")).first()[0]
     day_loads = spark.createDataFrame([(dt.date.fromisoformat(str(day)), load)], "service_date date, feed_date date")
@@ -344,7 +352,20 @@ def delay_propagation_by_block(spark: SparkSession, root: str, day=None) -> Data
 
 DELAY_PROPAGATION_BY_BLOCK_SQL = """
 WITH""" + _RUNNING + """,
-d AS (SELECT max(date) AS day FROM stop_updates),
+cov_latest AS (
+  SELECT s.* FROM stop_updates s
+  JOIN (SELECT date, max(recuperation_date) AS m FROM stop_updates GROUP BY date) x
+    ON s.date = x.date AND s.recuperation_date = x.m
+),
+cov_days AS (SELECT DISTINCT date FROM cov_latest),
+cov_loads AS (SELECT date, (SELECT max(feed_date) FROM trips WHERE feed_date <= date) AS feed_date FROM cov_days),
+covered AS (
+  SELECT DISTINCT cl.date FROM cov_loads cl
+  JOIN running r ON r.feed_date = cl.feed_date AND r.service_date = cl.date
+  JOIN trips t ON t.feed_date = cl.feed_date AND t.service_id = r.service_id
+  WHERE EXISTS (SELECT 1 FROM cov_latest u WHERE u.date = cl.date AND u.trip_id = t.trip_id)
+),
+d AS (SELECT max(date) AS day FROM covered),
 l AS (SELECT max(feed_date) AS feed_date FROM stop_times, d WHERE feed_date <= d.day),
 lt AS (SELECT max(feed_date) AS feed_date FROM trips, d WHERE feed_date <= d.day),
 run AS (
