@@ -1,15 +1,16 @@
 """Training documents that contain items of a benchmark.
 
 The benchmark is an inverted index with BM25 weights. Each passage of each document is a
-query that retrieves all items above a threshold: block-max WAND adds up the greatest
-weights its words can have, first in the whole index, then per block of items, and scores
-only the blocks that can reach the threshold. Retrieved items are then checked for the
-words of their question and answer.
+query that retrieves all items above a threshold by block-max WAND: the greatest weights
+that its words have in each block of items are added up, leaving out words too common to
+carry an item over the threshold, and only blocks that can reach it are scored. Retrieved
+items are then checked for the words of their question and answer.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ SIMILARITY = 0.8
 INDEX_ITEMS = 20_000
 BLOCK_ITEMS = 16
 K1, B = 1.2, 0.75
+# An item's lightest words, up to this share of its threshold, never decide whether it is scored.
+COMMON = 0.5
 
 _words = re.compile(r"\w+").findall
 _last_sentence = re.compile(r"(?<=[.!?])\s+(?=\S)|\n+")
@@ -61,69 +64,82 @@ class ItemIndex:
         frequency = pd.concat(counts).groupby(level=0).size() if len(counts) else pd.Series(dtype=int)
         self.ids = {word: i for i, word in enumerate(frequency.index)}
         rarity = np.log(1 + (len(texts) - frequency.to_numpy() + 0.5) / (frequency.to_numpy() + 0.5))
-        word, item, weight = [], [], []
+        word, item, weight, deciding = [[]], [[]], [[]], [[]]
         for i, (count, (question, answer)) in enumerate(zip(counts, self.parts)):
-            if not len(count):
-                continue
-            ids, n = np.array([self.ids[w] for w in count.index]), count.to_numpy()
+            ids, n = np.array([self.ids[w] for w in count.index], int), count.to_numpy()
             score = rarity[ids] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[i] / lengths.mean()))
+            order = np.argsort(score)
+            ids, score = ids[order], score[order]
             lost = int((1 - SIMILARITY) * len(shingles(question)) + 1e-9) + int((1 - SIMILARITY) * len(set(answer)) + 1e-9)
-            threshold = np.sort(score)[: max(1, len(score) - lost)].sum() * (1 - 1e-9)
+            score /= score[: max(1, len(score) - lost)].sum() * (1 - 1e-9)
+            light = np.searchsorted(np.cumsum(score), COMMON)
             word.append(ids)
             item.append(np.full(len(ids), i))
-            weight.append(score / threshold)
+            weight.append(score)
+            deciding.append(np.where(np.arange(len(ids)) < light, 0, score / (1 - score[:light].sum())))
         postings = pd.DataFrame({
-            "word": np.concatenate(word or [[]]).astype(int),
-            "item": np.concatenate(item or [[]]).astype(int),
-            "weight": np.concatenate(weight or [[]]),
+            "word": np.concatenate(word).astype(int), "item": np.concatenate(item).astype(int),
+            "weight": np.concatenate(weight), "deciding": np.concatenate(deciding),
         }).sort_values(["word", "item"])
-        postings["block"] = postings["item"] // BLOCK_ITEMS
-        blocks = postings.groupby(["word", "block"])["weight"].max().reset_index()
-        self.most = np.append(postings.groupby("word")["weight"].max().to_numpy(), 0.0)
-        edges = np.arange(len(self.ids) + 1)
+        blocks = postings[postings["deciding"] > 0].assign(block=postings["item"] // BLOCK_ITEMS)
+        blocks = blocks.groupby(["word", "block"])["deciding"].max().reset_index()
+        # One more entry stands for all words that are not in the index.
+        edges = np.append(np.arange(len(self.ids) + 1), len(self.ids))
         self.posting_start = np.searchsorted(postings["word"], edges)
         self.block_start = np.searchsorted(blocks["word"], edges)
         self.item, self.weight = postings["item"].to_numpy(), postings["weight"].to_numpy()
-        self.block, self.block_most = blocks["block"].to_numpy(), blocks["weight"].to_numpy()
+        self.block, self.block_most = blocks["block"].to_numpy(), blocks["deciding"].to_numpy()
+        self.blocks = -(-len(texts) // BLOCK_ITEMS)
         self.question_shingles = [shingles(q) for q, _ in self.parts]
         self.answer_words = [set(a) for _, a in self.parts]
 
-    def _rows(self, start: np.ndarray, words: np.ndarray) -> np.ndarray:
-        count = start[words + 1] - start[words]
-        return np.repeat(start[words] - np.cumsum(count) + count, count) + np.arange(count.sum())
-
-    def retrieve(self, words: np.ndarray) -> np.ndarray:
-        """Items that the distinct words score at 1 or more."""
-        rows = self._rows(self.block_start, words)
-        can = np.bincount(self.block[rows], self.block_most[rows]) >= 1
-        if not can.any():
-            return np.empty(0, int)
-        rows = self._rows(self.posting_start, words)
-        item = self.item[rows]
-        inside = can[item // BLOCK_ITEMS]
-        return np.flatnonzero(np.bincount(item[inside], self.weight[rows][inside]) >= 1)
+    def candidates(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Stretches of ``reach`` words, and blocks, that may hold an item from there on.
+
+        A passage is two stretches long, so that every copy of an item lies in one whole.
+        """
+        at, rows = posting_rows(self.block_start, ids)
+        stretches = len(ids) // self.reach + 2
+        most = np.bincount(at // self.reach * self.blocks + self.block[rows], self.block_most[rows], stretches * self.blocks)
+        most = most.reshape(stretches, self.blocks)
+        return np.nonzero(most[:-1] + most[1:] >= 1)
+
+    def retrieve(self, ids: np.ndarray, block: int) -> list[int]:
+        """Items of a block that the distinct words of a passage score at 1 or more."""
+        _, rows = posting_rows(self.posting_start, np.unique(ids))
+        rows = rows[self.item[rows] // BLOCK_ITEMS == block]
+        return np.flatnonzero(np.bincount(self.item[rows], self.weight[rows]) >= 1).tolist()
+
+    def overlap(self, passage: list[str], item: int) -> tuple[float, float]:
+        """Shares of the item's question shingles and answer words that the passage holds."""
+        question, answer = self.question_shingles[item], self.answer_words[item]
+        width = len(next(iter(question)))
+        seen = question.intersection(zip(*(passage[i:] for i in range(width))))
+        return len(seen) / len(question), len(answer.intersection(passage)) / len(answer) if answer else 1.0
 
     def leaks(self, text: str | None) -> dict[int, tuple[float, float]]:
-        """Items found in a text, with the shares of question shingles and answer words found."""
+        """Items found in a text, with the shares of :meth:`overlap` in the best passage."""
         words = _words((text or "").lower())
-        ids = np.fromiter((self.ids.get(w, -1) for w in words), np.int64, len(words))
-        bound = np.concatenate([[0.0], np.cumsum(self.most[ids])])
-        starts = np.arange(0, max(1, len(words) - self.reach), self.reach)
-        ends = np.minimum(starts + 2 * self.reach, len(words))
+        ids = np.fromiter(map(self.ids.get, words, repeat(len(self.ids))), np.int64, len(words))
         found: dict[int, tuple[float, float]] = {}
-        for k in np.flatnonzero(bound[ends] - bound[starts] >= 1):
-            known = np.unique(ids[starts[k] : ends[k]])
-            for item in self.retrieve(known[known >= 0]).tolist():
-                passage = words[starts[k] : ends[k]]
-                question, answer = self.question_shingles[item], self.answer_words[item]
-                width = len(next(iter(question)))
-                seen = question & set(zip(*(passage[i:] for i in range(width))))
-                shares = len(seen) / len(question), len(answer.intersection(passage)) / len(answer) if answer else 1.0
+        for stretch, block in zip(*self.candidates(ids)):
+            passage = slice(stretch * self.reach, (stretch + 2) * self.reach)
+            for item in self.retrieve(ids[passage], block):
+                shares = self.overlap(words[passage], item)
                 if min(shares) >= SIMILARITY:
                     found[item] = max(found.get(item, shares), shares)
         return found
 
 
+def posting_rows(start: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each posting of each word, the word's position in ``ids`` and the posting's row."""
+    count = start[ids + 1] - start[ids]
+    at = np.flatnonzero(count)
+    count, ids = count[at], ids[at]
+    rows = np.repeat(start[ids] - np.cumsum(count) + count, count) + np.arange(count.sum())
+    return np.repeat(at, count), rows
+
+
 def benchmark_leaks(benchmark: DataFrame, index_items: int = INDEX_ITEMS):
     """A function from a text column to the benchmark items found in it.
 
