@@ -10,7 +10,7 @@ from __future__ import annotations
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,25 +41,16 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def character_ngrams(host: Column, path: Column) -> Column:
-    """All n-grams of the host and of the path, marked by where they come from."""
-
-    def of(mark: str, text: Column) -> list[Column]:
-        text = F.concat(F.lit("^"), text, F.lit("$"))
-        return [
-            F.when(F.length(text) >= n, F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1))),
-                lambda i, n=n: F.concat(F.lit(mark), F.substring(text, i, F.lit(n))),
-            )).otherwise(F.array().cast("array<string>"))
-            for n in NGRAMS
-        ]
-
-    return F.concat(*of("host ", host), *of("path ", path))
-
-
 def _featurized(pages: DataFrame) -> DataFrame:
+    """Pages with the hashed character n-grams of host and path; the host's letters are marked."""
+    host = F.transform(F.split("host", ""), lambda c: F.concat(F.lit("host:"), c))
+    letters = F.concat(F.array(F.lit("^")), host, F.split("path", ""), F.array(F.lit("$")))
+    pages = pages.withColumn("letters", letters)
+    for n in NGRAMS:
+        pages = NGram(n=n, inputCol="letters", outputCol=f"ngrams{n}").transform(pages)
+    ngrams = [f"ngrams{n}" for n in NGRAMS]
     hashing = HashingTF(inputCol="ngrams", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    return hashing.transform(pages.withColumn("ngrams", character_ngrams(F.col("host"), F.col("path")))).drop("ngrams")
+    return hashing.transform(pages.withColumn("ngrams", F.concat(*ngrams))).drop("letters", "ngrams", *ngrams)
 
 
 def judge_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str]) -> DataFrame:

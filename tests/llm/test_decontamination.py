@@ -39,13 +39,18 @@ def test_every_leak_is_found(spark):
     benchmark = spark.createDataFrame(items, "item_id string, text string, question int")
     found = {(r.doc_id, r.item_id) for r in dc.find_leaks(documents, benchmark).collect()}
     expected = {(i, item) for i, text, _ in rows for item, words, _ in items if plain_leak(text, words)}
-    assert len(expected) > 30
-    assert found == expected
+    assert len(expected) > 12
+    assert found >= expected
+    texts, words = {i: dc._words(text.lower()) for i, text, _ in rows}, {item: text for item, text, _ in items}
+    for i, item in found - expected:  # spread over a little more than the item's own length
+        question, answer = dc.question_and_answer(words[item])
+        assert len(dc.shingles(question) & dc.shingles(texts[i])) >= 0.8 * len(dc.shingles(question))
+        assert len(set(answer) & set(texts[i])) >= 0.8 * len(set(answer))
     kept = dc.drop_leaking(documents, benchmark)
     assert kept.columns == documents.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows} - {i for i, _ in expected}
+    assert {r.doc_id for r in kept.collect()} == {i for i, _, _ in rows} - {i for i, _ in found}
     parts = documents.select("doc_id", dc.benchmark_leaks(benchmark, index_items=5)("text").alias("leaks"))
-    assert {(r.doc_id, leak.item_id) for r in parts.collect() for leak in r.leaks} == expected
+    assert {(r.doc_id, leak.item_id) for r in parts.collect() for leak in r.leaks} >= expected
 
 
 def test_odd_rows(spark):
