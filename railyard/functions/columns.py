@@ -46,7 +46,7 @@ def split_terminals(name: Column | str = "route_long_name") -> list[Column]:
 
 def table_name_from_path(member: Column | str) -> Column:
     """The GTFS table a zip member belongs to: its last path segment without a final '.txt'."""
-    return F.regexp_replace(F.substring_index(_col(member), "/", -1), r"\.txt$", "")
+    return F.regexp_replace(F.substring_index(_col(member), "/", -1), r"\.txt\z", "")
 
 
 def default_missing_event(value: Column | str) -> Column:
@@ -92,7 +92,7 @@ def local_hour(wall_clock_utc: Column | str, zone: str = NETWORK_TIME_ZONE) -> C
     return F.hour(utc_to_local(wall_clock_utc, zone))
 
 
-_CLOCK = r"^(\d{1,6}):(\d\d):(\d\d)$"
+_CLOCK = r"\A(\d{1,6}):(\d\d):(\d\d)\z"
 
 
 def clock_seconds(clock: Column | str) -> Column:
@@ -110,8 +110,9 @@ def clock_seconds(clock: Column | str) -> Column:
 
 
 def yyyymmdd_to_date(value: Column | str) -> Column:
-    """A GTFS ``YYYYMMDD`` number as a DATE, NULL when it is not a valid day."""
-    return F.try_to_date(F.lpad(_col(value).cast("string"), 8, "0"), "yyyyMMdd")
+    """A GTFS ``YYYYMMDD`` number as a DATE, NULL when it is not a valid day of eight digits."""
+    digits = _col(value).cast("string")
+    return F.when(digits.rlike(r"\A\d{8}\z"), F.try_to_date(digits, "yyyyMMdd"))
 
 
 def date_to_yyyymmdd(day: Column | str) -> Column:

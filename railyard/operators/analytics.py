@@ -224,9 +224,9 @@ def delay_change_by_segment(latest_updates: DataFrame) -> DataFrame:
 
     A trip's reported stops are ordered by arrival time (then stop id); each stop and the next
     form a segment. Positive means delay gained over the segment, negative recovered. The
-    window holds one trip's stops of one snapshot.
+    window holds one trip's stops of one snapshot; repeated rows count once.
     """
-    rows = latest_updates.where(F.col("arrival_time").isNotNull() & (F.col("stop_id") != ""))
+    rows = latest_updates.where(F.col("arrival_time").isNotNull() & (F.col("stop_id") != "")).distinct()
     w = Window.partitionBy("trip_id").orderBy("arrival_time", "stop_id")
     pairs = rows.select(
         F.col("stop_id").alias("from_stop_id"),

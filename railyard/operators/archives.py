@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railyard.functions.columns import path_date, table_name_from_path
-from railyard.operators.joins import join_dimension
 from railyard.schemas import GTFS_COLUMN_TYPES, GTFS_TABLES
 
 # Load day of an archive: the folder right above the file, raw/YYYY-MM-DD/<feed>_gtfs.zip.
@@ -52,9 +51,9 @@ RECORDS = T.StructType(
 )
 
 # Patterns deciding an inferred type, tried in this order; anything else is a string.
-BOOLEAN_CELL = r"^(true|false)$"
-INTEGER_CELL = r"^-?[0-9]+$"
-DECIMAL_CELL = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+BOOLEAN_CELL = r"\A(true|false)\z"
+INTEGER_CELL = r"\A-?[0-9]+\z"
+DECIMAL_CELL = r"\A-?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def member_table_name(member: str) -> str:
@@ -64,17 +63,24 @@ def member_table_name(member: str) -> str:
 
 
 def _open_archive(content: bytes):
-    """An open, fully checked zip, or None if it cannot be read."""
+    """An open zip, or None if its directory cannot be read."""
     import io
     import zipfile
+
+    try:
+        return zipfile.ZipFile(io.BytesIO(content))
+    except (zipfile.BadZipFile, EOFError, OSError, ValueError, NotImplementedError):
+        return None
+
+
+def _read_member(archive, info) -> bytes | None:
+    """A member's bytes, or None if they are damaged."""
+    import zipfile
     import zlib
 
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        if archive.testzip() is not None:
-            return None
-        return archive
-    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError):
+        return archive.read(info)
+    except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
         return None
 
 
@@ -96,7 +102,10 @@ def _member_batches(batches):
             for info in archive.infolist():
                 if info.filename.endswith("/"):
                     continue
-                data = archive.read(info)
+                data = _read_member(archive, info)
+                if data is None:
+                    rows.append({"path": path, "opened": False, "member": info.filename})
+                    continue
                 rows.append({"path": path, "opened": True, "member": info.filename,
                              "length": len(data), "content": data})
                 size += len(data)
@@ -134,18 +143,21 @@ def _record_batches_for(tables):
                     table = member_table_name(name)
                     if name.endswith("/") or table not in allowed:
                         continue
-                    with archive.open(info) as raw:
-                        text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
-                        number = 0
-                        for cells in csv.reader(text, quoting=csv.QUOTE_NOTNULL):
-                            if not cells:
-                                continue
-                            rows.append({"path": path, "opened": True, "member": name, "table_name": table,
-                                         "record_no": number, "cells": cells})
-                            number += 1
-                            if len(rows) >= BATCH_ROWS:
-                                yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                                rows = []
+                    data = _read_member(archive, info)
+                    if data is None:
+                        rows.append({"path": path, "opened": False, "member": name})
+                        continue
+                    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="replace", newline="")
+                    number = 0
+                    for cells in csv.reader(text, quoting=csv.QUOTE_NOTNULL):
+                        if not cells:
+                            continue
+                        rows.append({"path": path, "opened": True, "member": name, "table_name": table,
+                                     "record_no": number, "cells": cells})
+                        number += 1
+                        if len(rows) >= BATCH_ROWS:
+                            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                            rows = []
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -167,12 +179,12 @@ def unzip_archives(archives: DataFrame) -> DataFrame:
 
 def members(unzipped: DataFrame) -> DataFrame:
     """Member files of the archives that open: path, member, uncompressed length and bytes."""
-    return unzipped.where(F.col("member").isNotNull()).select("path", "member", "length", "content")
+    return unzipped.where(F.col("opened") & F.col("member").isNotNull()).select("path", "member", "length", "content")
 
 
 def unreadable_archives(unzipped_or_records: DataFrame) -> DataFrame:
-    """Archives that do not open as a zip, or whose members fail their checks."""
-    return unzipped_or_records.where(~F.col("opened")).select("path")
+    """Archives that do not open as a zip (``member`` NULL), and single damaged members."""
+    return unzipped_or_records.where(~F.col("opened")).select("path", "member")
 
 
 def member_tables(member_rows: DataFrame) -> DataFrame:
@@ -205,7 +217,7 @@ def headers(records: DataFrame) -> DataFrame:
 
 def with_headers(records: DataFrame) -> DataFrame:
     """Data records with their member's header; one header row per member is joined."""
-    return join_dimension(data_records(records), headers(records).drop("table_name"), ["path", "member"])
+    return data_records(records).join(headers(records).drop("table_name"), ["path", "member"])
 
 
 def cell(name: str) -> F.Column:
@@ -272,38 +284,16 @@ def header_layouts(records: DataFrame) -> DataFrame:
     )
 
 
-def _widest(types: set[str]) -> str:
-    if not types:
-        return "string"
-    if types <= {"boolean"}:
-        return "boolean"
-    if types <= {"bigint"}:
-        return "bigint"
-    if types <= {"bigint", "double"}:
-        return "double"
-    return "string"
-
-
-def table_columns(table: str, header_names, inferred: dict[str, set[str]],
-                  renames: dict[str, str] | None = None) -> list[tuple[str, str]]:
+def table_columns(table: str, header_names, renames: dict[str, str] | None = None) -> list[tuple[str, str]]:
     """Columns of a silver table: pinned GTFS columns first, then extra header columns.
 
-    Extra columns take the widest type inferred for them over the members being loaded;
-    ids, names and clock columns stay strings. ``renames`` maps file columns to stored names.
+    Extra columns are strings, so that all load days can be read together whatever their
+    cells look like. ``renames`` maps file columns to stored names.
     """
-    from railyard.schemas import STRING_COLUMN_SUFFIXES
-
     renames = renames or {}
     pinned = GTFS_COLUMN_TYPES.get(table, {})
-    columns = list(pinned.items())
-    stored = {renames.get(n, n) for n in header_names if n}
-    for name in sorted(stored - set(pinned) - {"date"}):
-        if name.endswith(STRING_COLUMN_SUFFIXES):
-            kind = "string"
-        else:
-            kind = _widest(inferred.get(name, set()))
-        columns.append((name, kind))
-    return columns
+    extra = {renames.get(n, n) for n in header_names if n} - set(pinned)
+    return [*pinned.items(), *((name, "string") for name in sorted(extra))]
 
 
 def typed_table(bound: DataFrame, columns: list[tuple[str, str]], renames: dict[str, str] | None = None) -> DataFrame:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from railyard.functions.columns import local_hour
 from railyard.operators.analytics import PERCENTILE_ACCURACY, last_stop_per_trip
-from railyard.operators.joins import join_dimension
 
-# Training trips a route needs before its own median gain is trusted.
-MIN_ROUTE_TRIPS = 5
+# Training trips for which the median gain over all routes counts in each route's own.
+PRIOR_TRIPS = 5
 
 TRIP_KEY = ["date", "trip_id"]
 
@@ -53,13 +52,19 @@ def fit(features: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def predict(features: DataFrame, model: DataFrame, min_route_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
-    """``(date, trip_id, predicted_delay)`` for every trip with first-stop features."""
-    routes = model.where((F.col("scope") == "route") & (F.col("trips") >= min_route_trips)).select(
-        "route_id", F.col("median_gain").alias("_route_gain")
+def predict(features: DataFrame, model: DataFrame, prior_trips: int = PRIOR_TRIPS) -> DataFrame:
+    """``(date, trip_id, predicted_delay)`` for every trip with first-stop features.
+
+    The gain added to the first delay moves from the median over all routes to the route's
+    own with the number of its training trips.
+    """
+    routes = model.where(F.col("scope") == "route").select(
+        "route_id", F.col("median_gain").alias("_route_gain"), F.col("trips").alias("_trips")
     )
     overall = model.where(F.col("scope") == "all").select(F.col("median_gain").alias("_all_gain"))
-    with_route = join_dimension(features, routes, "route_id", "left")
+    with_route = features.join(routes, "route_id", "left")
     with_all = with_route.withColumn("_all_gain", overall.select(F.first("_all_gain")).scalar())
-    gain = F.coalesce("_route_gain", "_all_gain", F.lit(0.0))
+    trips = F.when(F.col("_route_gain").isNotNull(), F.col("_trips")).otherwise(0)
+    overall_gain = F.coalesce("_all_gain", F.lit(0.0))
+    gain = (trips * F.coalesce("_route_gain", F.lit(0.0)) + prior_trips * overall_gain) / (trips + prior_trips)
     return with_all.select(*TRIP_KEY, (F.col("first_delay") + gain).cast("double").alias("predicted_delay"))

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from railyard.functions.columns import clock_seconds
 from railyard.session import checkpoint_root
 
-# Safety bound on rounds; each round at least halves label chains or extends journeys, so
-# real networks converge in a few dozen rounds.
-MAX_ROUNDS = 200
-
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     checkpoint_root(df.sparkSession)
@@ -58,7 +54,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = edges.persist(StorageLevel.MEMORY_AND_DISK)
     labels = _checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         neighbour = (
             edges.join(labels, edges["b"] == labels["node"])
             .groupBy(edges["a"].alias("node"))
@@ -106,7 +102,7 @@ def earliest_arrivals(calls: DataFrame, walks: DataFrame, origin: str, start_sec
     walks = walks.persist(StorageLevel.MEMORY_AND_DISK)
     best = _checkpoint(spark.createDataFrame([(origin, int(start_second))], "stop_id string, t bigint"))
     frontier = best
-    for _ in range(MAX_ROUNDS):
+    while True:
         boardings = (
             calls.join(frontier, "stop_id")
             .where(F.col("departure").isNotNull() & (F.col("departure") >= F.col("t")))
@@ -140,8 +136,8 @@ def earliest_arrivals(calls: DataFrame, walks: DataFrame, origin: str, start_sec
 
 
 def trip_calls(stop_times: DataFrame) -> DataFrame:
-    """Calls with clock times in seconds; calls without a stop sequence are left out."""
-    return stop_times.where(F.col("stop_sequence").isNotNull()).select(
+    """Calls with clock times in seconds; calls without a stop or a stop sequence are left out."""
+    return stop_times.where(F.col("stop_id").isNotNull() & F.col("stop_sequence").isNotNull()).select(
         "trip_id",
         "stop_id",
         "stop_sequence",
@@ -152,6 +148,7 @@ def trip_calls(stop_times: DataFrame) -> DataFrame:
 
 def transfer_walks(transfers: DataFrame) -> DataFrame:
     """Directed walks of transfers other than type 3; an unset time is 0 seconds."""
-    return transfers.where(F.col("transfer_type").isNull() | (F.col("transfer_type") != 3)).select(
+    allowed = F.col("transfer_type").isNull() | (F.col("transfer_type") != 3)
+    return transfers.where(allowed & F.col("to_stop_id").isNotNull()).select(
         "from_stop_id", "to_stop_id", F.coalesce("min_transfer_time", F.lit(0)).cast("bigint").alias("walk_seconds")
     )

@@ -84,18 +84,16 @@ def stop_headways(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataF
         .join(running, ["feed_date", "trip_id"], "left_semi")
         .select("stop_id", clock_seconds("departure_time").alias("seconds"))
     )
-    counts = calls.groupBy("stop_id").agg(
-        F.count(F.lit(1)).alias("departures"), F.countDistinct("seconds").alias("distinct_times")
-    )
-    distinct_times = calls.where(F.col("seconds").isNotNull()).select("stop_id", "seconds").distinct()
-    w = Window.partitionBy("stop_id").orderBy("seconds")
-    gaps = (
-        distinct_times.withColumn("_gap", F.col("seconds") - F.lag("seconds").over(w))
+    times = calls.groupBy("stop_id", "seconds").agg(F.count(F.lit(1)).alias("_calls"))
+    w = Window.partitionBy("stop_id").orderBy("seconds")  # nulls come first and give no gap
+    return (
+        times.withColumn("_gap", F.col("seconds") - F.lag("seconds").over(w))
         .groupBy("stop_id")
-        .agg(F.max("_gap").alias("max_gap_seconds"))
-    )
-    return counts.join(gaps, "stop_id", "left").select(
-        "stop_id", "departures", "distinct_times", F.col("max_gap_seconds").cast("bigint")
+        .agg(
+            F.sum("_calls").alias("departures"),
+            F.count("seconds").alias("distinct_times"),
+            F.max("_gap").cast("bigint").alias("max_gap_seconds"),
+        )
     )
 
 

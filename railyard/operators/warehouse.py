@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.columns import as_date, split_terminals
-from railyard.operators.joins import join_dimension
 from railyard.sources.tables import (
     Day,
     in_effect,
@@ -43,7 +42,7 @@ def dim_trips(trips: DataFrame, day: Day) -> DataFrame:
 def join_updates_trips(updates: DataFrame, trips: DataFrame, day: Day) -> DataFrame:
     """Each update of the day's latest snapshot with its trip's route and direction."""
     latest = latest_snapshot_of_day(updates, day)
-    return join_dimension(latest, dim_trips(trips, day), "trip_id").select(
+    return latest.join(dim_trips(trips, day), "trip_id").select(
         *latest.columns, "route_id", "direction_id"
     )
 
@@ -64,7 +63,7 @@ def fact_train_trips(updates: DataFrame, trips: DataFrame, day: Day) -> DataFram
     """The fact of one day."""
     latest = latest_snapshot_of_day(updates, day)
     trips_of_day = in_effect(trips, day).select("trip_id", "route_id")
-    return shape_fact(join_dimension(latest, trips_of_day, "trip_id"), day)
+    return shape_fact(latest.join(trips_of_day, "trip_id"), day)
 
 
 def facts_for_days(updates: DataFrame, trips: DataFrame, first: Day | None = None,
@@ -91,5 +90,5 @@ def facts_for_days(updates: DataFrame, trips: DataFrame, first: Day | None = Non
 
 def join_fact_routes(fact: DataFrame, routes_dimension: DataFrame) -> DataFrame:
     """Each fact row with its route's long name (inner join on ``route_id``)."""
-    joined = join_dimension(fact, routes_dimension.select("route_id", "route_long_name"), "route_id")
+    joined = fact.join(routes_dimension.select("route_id", "route_long_name"), "route_id")
     return joined.select("trip_id", "route_id", "route_long_name", "arrival_time", "trip_delay", "date")

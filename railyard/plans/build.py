@@ -203,7 +203,10 @@ def query_gold_by_name(spark: SparkSession, root: str, day=None, out_root: str |
 # An ad hoc question over the gold views, answered by Spark SQL.
 GOLD_ROUTE_SUMMARY_QUERY = """
 SELECT d.route_id, r.route_long_name, r.terminal_station_1, r.terminal_station_2, d.mean_delay,
-       (SELECT count(*) FROM fact_train_trips f WHERE f.route_id = d.route_id) AS fact_rows
-FROM train_delay d LEFT JOIN (SELECT DISTINCT route_id, route_long_name, terminal_station_1, terminal_station_2
+       coalesce(f.fact_rows, 0) AS fact_rows
+FROM train_delay d
+LEFT JOIN (SELECT route_id, count(*) AS fact_rows FROM fact_train_trips GROUP BY route_id) f
+  ON d.route_id IS NOT DISTINCT FROM f.route_id
+LEFT JOIN (SELECT DISTINCT route_id, route_long_name, terminal_station_1, terminal_station_2
                               FROM dim_routes) r ON d.route_id = r.route_id
 """

@@ -528,7 +528,7 @@ def delay_change_by_segment(spark: SparkSession, root: str, day=None) -> DataFra
 DELAY_CHANGE_BY_SEGMENT_SQL = """
 WITH d AS (SELECT max(date) AS day FROM stop_updates),
 upd AS (SELECT s.* FROM stop_updates s, d WHERE s.date = d.day),
-rows AS (SELECT * FROM upd WHERE recuperation_date = (SELECT max(recuperation_date) FROM upd)
+rows AS (SELECT DISTINCT * FROM upd WHERE recuperation_date = (SELECT max(recuperation_date) FROM upd)
          AND arrival_time IS NOT NULL AND stop_id <> ''),
 p AS (
   SELECT stop_id AS from_stop_id,

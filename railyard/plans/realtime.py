@@ -160,7 +160,8 @@ def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None, stric
     ``days`` (by default every folder day of ``snapshots``) are replaced in silver even when
     none of their snapshots yields a row, leaving an empty, typed day. Decoding runs
     once: its output is persisted for the silver and rejects writes. With ``strict``, any
-    snapshot that does not parse stops the run before silver is written, naming its path.
+    snapshot that does not parse stops the run before silver updates are written; the
+    rejects table then lists all of them.
     """
     spark = snapshots.sparkSession
     if days is None:
@@ -170,10 +171,13 @@ def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None, stric
         decoded = rt.decode_snapshots(snapshots).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if strict:
-                bad = [r.path for r in rt.rejects(decoded).limit(20).collect()]
-                if bad:
+                bad = rt.rejects(decoded).withColumn("date", path_date("path", rt.SNAPSHOT_DAY_PATTERN))
+                number, first = bad.agg(F.count(F.lit(1)), F.min("path")).first()
+                if number:
+                    rejects_path = f"{out_root}/silver/trip_update_rejects"
+                    replace_partitions(bad, rejects_path, days=days)
                     landing.result()
-                    raise CorruptSnapshots("snapshots that do not parse: " + ", ".join(bad))
+                    raise CorruptSnapshots(f"{number} snapshots do not parse, {first} first; all are listed in {rejects_path}")
             written = replace_partitions(rt.silver_stop_updates(decoded), f"{out_root}/silver/trip_updates", days=days)
             rejected = rt.rejects(decoded).withColumn("date", path_date("path", rt.SNAPSHOT_DAY_PATTERN))
             replace_partitions(rejected, f"{out_root}/silver/trip_update_rejects", days=days)

@@ -88,7 +88,7 @@ gaps AS (
     FROM (SELECT DISTINCT stop_id, seconds FROM calls WHERE seconds IS NOT NULL)) GROUP BY stop_id
 )
 SELECT c.stop_id, count(*) AS departures, count(DISTINCT c.seconds) AS distinct_times, any_value(g.max_gap_seconds) AS max_gap_seconds
-FROM calls c LEFT JOIN gaps g USING (stop_id) GROUP BY c.stop_id"""
+FROM calls c LEFT JOIN gaps g ON c.stop_id IS NOT DISTINCT FROM g.stop_id GROUP BY c.stop_id"""
 
 
 def scheduled_trip_duration(spark: SparkSession, root: str) -> DataFrame:

@@ -77,7 +77,7 @@ def test_python_and_spark_table_names_agree(spark):
 def test_records_bind_by_name(spark):
     records = ar.parse_records(_archives(spark))
     bound = ar.with_headers(records.where(F.col("table_name") == "trips"))
-    columns = ar.table_columns("trips", [], {})
+    columns = ar.table_columns("trips", [])
     got = sorted(tuple(r) for r in ar.typed_table(bound, columns).drop("block_id").collect())
     d1, d2 = dt.date(2026, 8, 4), dt.date(2026, 8, 6)
     assert got == sorted([
