@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.columns import as_date, clock_seconds, local_to_utc, yyyymmdd_to_date
-from railyard.sources.tables import latest_snapshots, load_for_days, used_loads
+from railyard.sources.tables import latest_snapshots, load_for_days, used_loads, with_load_day
 
 
 def running_services(calendar_dates: DataFrame) -> DataFrame:
@@ -318,3 +318,23 @@ def delay_propagation_by_block(sequence: DataFrame, final_delays: DataFrame, fir
         "next_first_delay",
         F.greatest(F.col("final_delay") - F.col("turnaround_seconds"), F.lit(0.0)).cast("double").alias("unabsorbed_delay"),
     )
+
+
+def late_trip_share_by_hour(last_stops: DataFrame, stop_times: DataFrame, threshold_seconds: int = 300) -> DataFrame:
+    """Share of trips ending late, per route and scheduled hour of departure.
+
+    ``last_stops`` are the fact rows at each trip's last reported arrival; a trip is late if
+    any of them has a delay above the threshold. The hour is that of its first departure in
+    the timetable in effect, with hours from 24 on wrapped; it is NULL for trips without one.
+    """
+    late = F.coalesce(F.col("trip_delay") > threshold_seconds, F.lit(False))
+    ended = last_stops.groupBy("date", "trip_id", "route_id").agg(F.max(late).alias("_late"))
+    ended = with_load_day(ended, stop_times, keep_unloaded=True)
+    departures = stop_times.groupBy("feed_date", "trip_id").agg(F.min(clock_seconds("departure_time")).alias("_start"))
+    hour = (F.floor(F.col("_start") / 3600) % 24).cast("int").alias("departure_hour")
+    return (
+        ended.join(departures, ["feed_date", "trip_id"], "left")
+        .groupBy("route_id", hour)
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_if("_late").alias("late_trips"))
+        .withColumn("late_share", F.col("late_trips") / F.col("trips"))
+    )

@@ -34,7 +34,7 @@ fact AS (
   FROM latest u JOIN tr t ON u.trip_id = t.trip_id
 )"""
 
-_FACTS_OF_ALL_DAYS = """
+FACTS_OF_ALL_DAYS = """
 WITH latest AS (
   SELECT s.* FROM stop_updates s
   JOIN (SELECT date, max(recuperation_date) AS m FROM stop_updates GROUP BY date) x
@@ -158,7 +158,7 @@ def route_delay_ranking(spark: SparkSession, root: str, first=None, last=None) -
     return analytics.rank_worst_first(analytics.mean_delay_by_route_name(names))
 
 
-ROUTE_DELAY_RANKING_SQL = _FACTS_OF_ALL_DAYS + """,
+ROUTE_DELAY_RANKING_SQL = FACTS_OF_ALL_DAYS + """,
 d AS (SELECT max(date) AS day FROM stop_updates),""" + _DIM_ROUTES_OF_LATEST_DAY + """
 SELECT r.route_long_name, avg(f.trip_delay) AS mean_trip_delay
 FROM facts f JOIN dr r ON f.route_id = r.route_id
@@ -302,7 +302,7 @@ def all_facts(spark: SparkSession, root: str, first=None, last=None) -> DataFram
     return warehouse.facts_for_days(t.stop_updates, t.trips, first, last)
 
 
-ALL_FACTS_SQL = _FACTS_OF_ALL_DAYS + "\nSELECT trip_id, route_id, arrival_time, trip_delay, recuperation_date, date FROM facts"
+ALL_FACTS_SQL = FACTS_OF_ALL_DAYS + "\nSELECT trip_id, route_id, arrival_time, trip_delay, recuperation_date, date FROM facts"
 
 
 def daily_route_delay(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
@@ -310,7 +310,7 @@ def daily_route_delay(spark: SparkSession, root: str, first=None, last=None) ->
     return analytics.daily_route_delay(all_facts(spark, root, first, last))
 
 
-DAILY_ROUTE_DELAY_SQL = _FACTS_OF_ALL_DAYS + """
+DAILY_ROUTE_DELAY_SQL = FACTS_OF_ALL_DAYS + """
 SELECT date, route_id, avg(trip_delay) AS mean_delay FROM last_stops GROUP BY date, route_id"""
 
 
@@ -319,7 +319,7 @@ def route_delay_trend(spark: SparkSession, root: str, first=None, last=None) ->
     return analytics.route_delay_trend(daily_route_delay(spark, root, first, last))
 
 
-ROUTE_DELAY_TREND_SQL = _FACTS_OF_ALL_DAYS + """,
+ROUTE_DELAY_TREND_SQL = FACTS_OF_ALL_DAYS + """,
 daily AS (SELECT date, route_id, avg(trip_delay) AS mean_delay FROM last_stops GROUP BY date, route_id)
 SELECT date, route_id, mean_delay,
   lag(date) OVER (PARTITION BY route_id ORDER BY date) AS previous_date,
@@ -337,7 +337,7 @@ def route_on_time_share(spark: SparkSession, root: str, first=None, last=None,
     return analytics.route_on_time_share(_last_stops_over_days(spark, root, first, last), threshold_seconds)
 
 
-ROUTE_ON_TIME_SHARE_SQL = _FACTS_OF_ALL_DAYS + """
+ROUTE_ON_TIME_SHARE_SQL = FACTS_OF_ALL_DAYS + """
 SELECT route_id, count(*) AS last_stop_rows, count(*) FILTER (WHERE trip_delay <= 300) AS on_time_rows,
        (count(*) FILTER (WHERE trip_delay <= 300))::DOUBLE / count(*) AS on_time_share
 FROM last_stops GROUP BY route_id"""
@@ -358,7 +358,7 @@ def delay_histogram(spark: SparkSession, root: str, first=None, last=None) -> Da
     return analytics.delay_histogram(all_facts(spark, root, first, last))
 
 
-DELAY_HISTOGRAM_SQL = _FACTS_OF_ALL_DAYS + """
+DELAY_HISTOGRAM_SQL = FACTS_OF_ALL_DAYS + """
 SELECT route_id, CAST(floor(trip_delay / 300) AS BIGINT) * 300 AS bucket_start, count(*) AS rows
 FROM facts WHERE arrival_time IS NOT NULL GROUP BY ALL"""
 
@@ -368,7 +368,7 @@ def delay_by_local_hour(spark: SparkSession, root: str, first=None, last=None) -
     return analytics.delay_by_local_hour(all_facts(spark, root, first, last))
 
 
-DELAY_BY_LOCAL_HOUR_SQL = _FACTS_OF_ALL_DAYS + """
+DELAY_BY_LOCAL_HOUR_SQL = FACTS_OF_ALL_DAYS + """
 SELECT route_id,
   CAST(hour(timezone('Europe/Paris', timezone('UTC', arrival_time))) AS INTEGER) AS local_hour,
   count(*) AS rows, avg(trip_delay) AS mean_delay
@@ -594,7 +594,7 @@ def route_delay_by_weekday(spark: SparkSession, root: str, first=None, last=None
     return analytics.route_delay_by_weekday(all_facts(spark, root, first, last))
 
 
-ROUTE_DELAY_BY_WEEKDAY_SQL = _FACTS_OF_ALL_DAYS + """
+ROUTE_DELAY_BY_WEEKDAY_SQL = FACTS_OF_ALL_DAYS + """
 SELECT route_id, CAST(isodow(date) - 1 AS INTEGER) AS weekday, count(DISTINCT date) AS days,
        count(*) AS last_stop_rows, avg(trip_delay) AS mean_delay
 FROM last_stops GROUP BY ALL"""

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.operators import schedule
+from railyard.operators.analytics import last_stop_per_trip
+from railyard.plans import gold
 from railyard.plans.defaults import resolve_day
 from railyard.session import fresh_root
 from railyard.sources.tables import TableSet, in_effect, latest_snapshot_of_day
@@ -399,3 +401,24 @@ SELECT p.block_id, p.trip_id, p.next_trip_id, p.turnaround_seconds, f.final_dela
        greatest(f.final_delay - p.turnaround_seconds, 0.0) AS unabsorbed_delay
 FROM pairs p JOIN finals f ON f.trip_id = p.trip_id JOIN firsts n ON n.trip_id = p.next_trip_id
 WHERE p.next_trip_id IS NOT NULL"""
+
+
+def late_trip_share_by_hour(spark: SparkSession, root: str, first=None, last=None) -> DataFrame:
+    """Share of trips ending over five minutes late, per route and local hour of departure."""
+    last_stops = last_stop_per_trip(gold.all_facts(spark, root, first, last), ("date", "trip_id"))
+    return schedule.late_trip_share_by_hour(last_stops, TableSet(spark, root).stop_times)
+
+
+LATE_TRIP_SHARE_BY_HOUR_SQL = gold.FACTS_OF_ALL_DAYS + """,
+ended AS (SELECT date, trip_id, route_id, coalesce(bool_or(trip_delay > 300), false) AS late FROM last_stops GROUP BY ALL),
+starts AS (
+  SELECT feed_date, trip_id, min(""" + _seconds_sql("departure_time") + """) AS secs FROM stop_times GROUP BY ALL
+),
+hours AS (
+  SELECT e.*, CAST(s.secs // 3600 % 24 AS INT) AS departure_hour FROM ended e
+  LEFT JOIN starts s ON s.trip_id = e.trip_id
+    AND s.feed_date = (SELECT max(feed_date) FROM stop_times WHERE feed_date <= e.date)
+)
+SELECT route_id, departure_hour, count(*) AS trips, count(*) FILTER (WHERE late) AS late_trips,
+       (count(*) FILTER (WHERE late))::DOUBLE / count(*) AS late_share
+FROM hours GROUP BY ALL"""
