@@ -76,10 +76,17 @@ def route_delay_trend(daily: DataFrame) -> DataFrame:
     )
 
 
-def mean_delay_by_route_name(fact_with_names: DataFrame) -> DataFrame:
-    """Mean delay over all rows per route name, so routes sharing a name merge."""
-    return fact_with_names.groupBy("route_long_name").agg(
-        F.avg("trip_delay").cast("double").alias("mean_trip_delay")
+def mean_delay_by_route_name(fact: DataFrame, routes_dimension: DataFrame) -> DataFrame:
+    """Mean delay over all fact rows per route name, so routes sharing a name merge.
+
+    The fact is summed up per route before it meets the names, so a route with a large share
+    of the rows is not shuffled row by row. A route listed twice counts its rows twice.
+    """
+    per_route = fact.groupBy("route_id").agg(F.sum("trip_delay").alias("_sum"), F.count("trip_delay").alias("_n"))
+    return (
+        per_route.join(routes_dimension.select("route_id", "route_long_name"), "route_id")
+        .groupBy("route_long_name")
+        .agg(F.try_divide(F.sum("_sum"), F.sum("_n")).cast("double").alias("mean_trip_delay"))
     )
 
 

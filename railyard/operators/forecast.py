@@ -1,10 +1,10 @@
 """Forecast of a trip's delay at its last reported stop from its first reported stop.
 
-The model is the median delay gained between the first and the last reported stop, per
-route, learned from earlier days; a route with few training trips uses the median over all
-routes. Medians come from mergeable percentile sketches (partial aggregation, so a route
-carrying a large share of the trips costs no more), the absolute error is what they
-minimise, and the fitted model is a small table that is stored and reused.
+The model is the median delay gained between the first and the last reported stop, over all
+training trips, per route, and per route and hour of day. The finer medians weigh more the
+more trips they rest on. Medians come from mergeable percentile sketches (partial
+aggregation, so a route carrying a large share of the trips costs no more), the absolute
+error is what they minimise, and the fitted model is a small table that is stored and reused.
 """
 
 from __future__ import annotations
@@ -13,58 +13,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.columns import local_hour
-from railyard.operators.analytics import PERCENTILE_ACCURACY, last_stop_per_trip
+from railyard.operators.analytics import PERCENTILE_ACCURACY
 
-# Training trips for which the median gain over all routes counts in each route's own.
+# Training trips for which a coarser median counts in a finer one.
 PRIOR_TRIPS = 5
 
 TRIP_KEY = ["date", "trip_id"]
 
 
-def labels(facts: DataFrame) -> DataFrame:
-    """Final delay of each (date, trip): mean delay of its rows at its last reported arrival."""
-    return last_stop_per_trip(facts, TRIP_KEY).groupBy(*TRIP_KEY).agg(F.avg("trip_delay").alias("final_delay"))
+def trip_outcomes(facts: DataFrame) -> DataFrame:
+    """One row per (date, trip): how it stood at its first and at its last reported arrival.
 
-
-def first_stop_features(facts: DataFrame) -> DataFrame:
-    """Per (date, trip): route, delay and local hour at its first reported arrival, weekday."""
-    rows = facts.where(F.col("trip_id").isNotNull() & F.col("arrival_time").isNotNull())
-    w = Window.partitionBy(*TRIP_KEY).orderBy("arrival_time")
-    at_first = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1)
-    return at_first.groupBy(*TRIP_KEY).agg(
-        F.min("route_id").alias("route_id"),
-        F.avg("trip_delay").alias("first_delay"),
-        F.min(local_hour("arrival_time")).alias("first_local_hour"),
-        F.min(F.dayofweek("date")).alias("weekday"),
+    ``route_id``, ``first_hour`` (local) and ``first_delay`` come from the first arrival,
+    ``final_delay`` from the last; delays are means where several rows share the arrival. A
+    window holds one trip's stops of one day.
+    """
+    trip = Window.partitionBy(*TRIP_KEY)
+    rows = facts.where(F.col("trip_id").isNotNull() & F.col("arrival_time").isNotNull()).select(
+        *TRIP_KEY, "route_id", "trip_delay", "arrival_time",
+        (F.col("arrival_time") == F.min("arrival_time").over(trip)).alias("_first"),
+        (F.col("arrival_time") == F.max("arrival_time").over(trip)).alias("_last"),
+    )
+    return rows.groupBy(*TRIP_KEY).agg(
+        F.min(F.when(F.col("_first"), F.col("route_id"))).alias("route_id"),
+        local_hour(F.min("arrival_time")).alias("first_hour"),
+        F.avg(F.when(F.col("_first"), F.col("trip_delay"))).alias("first_delay"),
+        F.avg(F.when(F.col("_last"), F.col("trip_delay"))).alias("final_delay"),
     )
 
 
-def fit(features: DataFrame, targets: DataFrame) -> DataFrame:
-    """The model table: median gain per route (``scope = 'route'``) and over all (``'all'``)."""
-    gains = features.join(targets, TRIP_KEY).select(
-        "route_id", (F.col("final_delay") - F.col("first_delay")).alias("gain")
-    )
-    median = F.percentile_approx("gain", 0.5, PERCENTILE_ACCURACY).cast("double")
-    per_route = gains.groupBy("route_id").agg(median.alias("median_gain"), F.count(F.lit(1)).alias("trips"))
-    overall = gains.agg(median.alias("median_gain"), F.count(F.lit(1)).alias("trips"))
-    return per_route.withColumn("scope", F.lit("route")).unionByName(
-        overall.withColumn("route_id", F.lit(None).cast("string")).withColumn("scope", F.lit("all"))
+def fit(outcomes: DataFrame) -> DataFrame:
+    """The model table: median gain and training trips of each ``scope``.
+
+    A scope is ``all``, ``route`` or ``route_hour``; columns that it does not use are NULL.
+    """
+    gains = outcomes.withColumn("gain", F.col("final_delay") - F.col("first_delay")).where("gain IS NOT NULL")
+    scope = F.when(F.grouping_id() == 0, "route_hour").when(F.grouping_id() == 1, "route").otherwise("all")
+    return gains.rollup("route_id", "first_hour").agg(
+        scope.alias("scope"),
+        F.percentile_approx("gain", 0.5, PERCENTILE_ACCURACY).cast("double").alias("median_gain"),
+        F.count(F.lit(1)).alias("trips"),
     )
 
 
-def predict(features: DataFrame, model: DataFrame, prior_trips: int = PRIOR_TRIPS) -> DataFrame:
-    """``(date, trip_id, predicted_delay)`` for every trip with first-stop features.
+def predict(outcomes: DataFrame, model: DataFrame, prior_trips: int = PRIOR_TRIPS) -> DataFrame:
+    """``(date, trip_id, predicted_delay)`` of every trip, from its first reported arrival only.
 
-    The gain added to the first delay moves from the median over all routes to the route's
-    own with the number of its training trips.
+    The gain added to the first delay moves from the median over all trips to the route's and
+    on to that of the route's hour with the number of training trips behind each.
     """
-    routes = model.where(F.col("scope") == "route").select(
-        "route_id", F.col("median_gain").alias("_route_gain"), F.col("trips").alias("_trips")
-    )
-    overall = model.where(F.col("scope") == "all").select(F.col("median_gain").alias("_all_gain"))
-    with_route = features.join(routes, "route_id", "left")
-    with_all = with_route.withColumn("_all_gain", overall.select(F.first("_all_gain")).scalar())
-    trips = F.when(F.col("_route_gain").isNotNull(), F.col("_trips")).otherwise(0)
-    overall_gain = F.coalesce("_all_gain", F.lit(0.0))
-    gain = (trips * F.coalesce("_route_gain", F.lit(0.0)) + prior_trips * overall_gain) / (trips + prior_trips)
-    return with_all.select(*TRIP_KEY, (F.col("first_delay") + gain).cast("double").alias("predicted_delay"))
+    gain = F.coalesce(model.where("scope = 'all'").select(F.first("median_gain")).scalar(), F.lit(0.0))
+    rows = outcomes
+    for scope, keys in (("route", ["route_id"]), ("route_hour", ["route_id", "first_hour"])):
+        known = model.where(F.col("scope") == scope).select(
+            *keys, F.col("median_gain").alias(f"_{scope}_gain"), F.col("trips").alias(f"_{scope}_trips")
+        )
+        rows = rows.join(known, keys, "left")
+        trips = F.coalesce(f"_{scope}_trips", F.lit(0))
+        gain = (trips * F.coalesce(f"_{scope}_gain", F.lit(0.0)) + prior_trips * gain) / (trips + prior_trips)
+    return rows.select(*TRIP_KEY, (F.col("first_delay") + gain).cast("double").alias("predicted_delay"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.sources.tables import latest_snapshots, used_loads, with_load_day
+from railyard.sources.tables import latest_snapshots_with_load, used_loads
 
 UPDATE_COLUMNS = (
     "trip_id",
@@ -90,8 +90,8 @@ def orphan_updates(updates: DataFrame, trips: DataFrame) -> DataFrame:
 
     On a day before the first load no timetable applies, so every trip of it is reported.
     """
-    dated = with_load_day(latest_snapshots(updates), trips, keep_unloaded=True)
-    known = used_loads(trips, dated).select("feed_date", "trip_id")
+    dated, days = latest_snapshots_with_load(updates, trips, keep_unloaded=True)
+    known = used_loads(trips, days).select("feed_date", "trip_id")
     return (
         dated.join(known, ["feed_date", "trip_id"], "left_anti")
         .groupBy("date", "trip_id")
@@ -101,8 +101,8 @@ def orphan_updates(updates: DataFrame, trips: DataFrame) -> DataFrame:
 
 def unscheduled_stop_updates(updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Updates at stops that their trip's schedule in effect does not call at."""
-    dated = with_load_day(latest_snapshots(updates), stop_times)
-    calls = used_loads(stop_times, dated).select("feed_date", "trip_id", "stop_id")
+    dated, days = latest_snapshots_with_load(updates, stop_times)
+    calls = used_loads(stop_times, days).select("feed_date", "trip_id", "stop_id")
     scheduled_trips = calls.select("feed_date", "trip_id").distinct()
     return (
         dated.join(scheduled_trips, ["feed_date", "trip_id"], "left_semi")

@@ -171,40 +171,36 @@ def schedule_deviation(latest_of_day: DataFrame, stop_times_in_effect: DataFrame
 TRIP_ATTRIBUTES = ("route_id", "service_id", "trip_headsign", "direction_id", "block_id")
 
 
-def previous_loads(loads: DataFrame) -> DataFrame:
-    """Each load day with the load before it (``previous_feed_date``); one row per load."""
+def neighbouring_loads(table: DataFrame) -> DataFrame:
+    """Each load day with the one before (``_previous``) and after it (``_next``); one row per load."""
     w = Window.orderBy("feed_date")
-    return loads.select("feed_date").distinct().withColumn("previous_feed_date", F.lag("feed_date").over(w))
+    return table.select("feed_date").distinct().select(
+        "feed_date", F.lag("feed_date").over(w).alias("_previous"), F.lead("feed_date").over(w).alias("_next")
+    )
 
 
 def timetable_changes(trips: DataFrame) -> DataFrame:
     """Trips added, removed or changed in each load compared with the load before.
 
-    Attribute sets are compared exactly by anti joins on the distinct attribute tuples with
-    NULL-safe equality, so no trip's rows are ever gathered into one list.
+    Each row counts for its own load and, as what was there before, for the next one. Rows are
+    first merged per attribute tuple (NULL equals NULL) and then per trip, so no trip's rows
+    are ever gathered into one list. A NULL trip_id is an id like any other.
     """
-    pairs = previous_loads(trips).where(F.col("previous_feed_date").isNotNull())
-    current = trips.select("feed_date", "trip_id", *TRIP_ATTRIBUTES).distinct()
-    before = current.join(
-        F.broadcast(pairs.withColumnRenamed("feed_date", "_load")),
-        current["feed_date"] == F.col("previous_feed_date"),
-    ).select(F.col("_load").alias("feed_date"), "trip_id", *TRIP_ATTRIBUTES)
-    current = current.join(F.broadcast(pairs.select("feed_date")), "feed_date", "left_semi")
-    ids_now = current.select("feed_date", "trip_id").distinct()
-    ids_before = before.select("feed_date", "trip_id").distinct()
-    added = ids_now.join(ids_before, ["feed_date", "trip_id"], "left_anti").withColumn("change", F.lit("added"))
-    removed = ids_before.join(ids_now, ["feed_date", "trip_id"], "left_anti").withColumn("change", F.lit("removed"))
-
-    def missing_from(left: DataFrame, right: DataFrame) -> DataFrame:
-        cond = [left["feed_date"] == right["feed_date"], left["trip_id"] == right["trip_id"]] + [
-            left[c].eqNullSafe(right[c]) for c in TRIP_ATTRIBUTES
-        ]
-        return left.join(right, cond, "left_anti").select("feed_date", "trip_id")
-
-    both = ids_now.join(ids_before, ["feed_date", "trip_id"])
-    differing = missing_from(current, before).unionByName(missing_from(before, current)).distinct()
-    changed = differing.join(both, ["feed_date", "trip_id"], "left_semi").withColumn("change", F.lit("changed"))
-    return added.unionByName(removed).unionByName(changed)
+    sides = F.array(
+        F.struct(F.when(F.col("_previous").isNotNull(), F.col("feed_date")).alias("load"), F.lit(True).alias("now")),
+        F.struct(F.col("_next").alias("load"), F.lit(False).alias("now")),
+    )
+    seen = trips.join(F.broadcast(neighbouring_loads(trips)), "feed_date").select("trip_id", *TRIP_ATTRIBUTES, F.inline(sides)).where("load IS NOT NULL")
+    tuples = seen.groupBy("load", "trip_id", *TRIP_ATTRIBUTES).agg(
+        F.bool_or("now").alias("_now"), F.bool_or(~F.col("now")).alias("_before")
+    )
+    change = (
+        F.when(~F.bool_or("_before"), "added")
+        .when(~F.bool_or("_now"), "removed")
+        .when(F.bool_or(F.col("_now") != F.col("_before")), "changed")
+    )
+    per_trip = tuples.groupBy(F.col("load").alias("feed_date"), "trip_id").agg(change.alias("change"))
+    return per_trip.where(F.col("change").isNotNull())
 
 
 ROUTE_ATTRIBUTES = ("agency_id", "route_short_name", "route_long_name", "route_type", "route_color")

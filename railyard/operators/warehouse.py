@@ -15,9 +15,8 @@ from railyard.sources.tables import (
     Day,
     in_effect,
     latest_snapshot_of_day,
-    load_for_days,
+    latest_snapshots_with_load,
     restrict_days,
-    snapshot_days,
     used_loads,
 )
 
@@ -74,17 +73,8 @@ def facts_for_days(updates: DataFrame, trips: DataFrame, first: Day | None = Non
     load, so the result equals the daily builds run one by one. The join is on
     ``(feed_date, trip_id)``: an equi-join that never pairs a day with another load.
     """
-    selected = restrict_days(updates, first, last)
-    days = snapshot_days(selected)
-    latest = selected.join(
-        F.broadcast(days),
-        (selected["date"] == days["date"]) & (selected["recuperation_date"] == days["latest_recuperation_date"]),
-        "left_semi",
-    )
-    # One row per day; bounded by the calendar, so it is broadcast.
-    day_loads = load_for_days(days, trips.select("feed_date"))
-    dated = latest.join(F.broadcast(day_loads), "date")
-    trips_used = used_loads(trips, day_loads).select("feed_date", "trip_id", "route_id")
+    dated, days = latest_snapshots_with_load(restrict_days(updates, first, last), trips)
+    trips_used = used_loads(trips, days).select("feed_date", "trip_id", "route_id")
     return shape_fact(dated.join(trips_used, ["feed_date", "trip_id"]))
 
 

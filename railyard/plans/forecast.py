@@ -27,16 +27,10 @@ def final_delay_forecast(spark: SparkSession, root: str, first=None, last_traini
     a = dt.date.fromisoformat(str(first)) if first else a
     c = dt.date.fromisoformat(str(last_training)) if last_training else c
     b = dt.date.fromisoformat(str(last)) if last else b
-    facts = warehouse.facts_for_days(t.stop_updates, t.trips, a, b)
-    features = forecast.first_stop_features(facts)
-    targets = forecast.labels(facts)
-    training = c
-    model = forecast.fit(restrict_days(features, a, training), restrict_days(targets, a, training))
-    model_path = model_path or f"{fresh_root(spark, 'final_delay_forecast')}/models/final_delay"
-    model.write.mode("overwrite").parquet(model_path)
-    stored = spark.read.parquet(model_path)
-    evaluated = restrict_days(features, training + dt.timedelta(days=1), b).join(
-        restrict_days(targets, training + dt.timedelta(days=1), b).select(*forecast.TRIP_KEY), forecast.TRIP_KEY,
-        "left_semi",
-    )
-    return forecast.predict(evaluated, stored)
+    folder = fresh_root(spark, "final_delay_forecast")
+    # One row per trip and day, stored once for training and prediction.
+    forecast.trip_outcomes(warehouse.facts_for_days(t.stop_updates, t.trips, a, b)).write.parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    model_path = model_path or f"{folder}/models/final_delay"
+    forecast.fit(restrict_days(outcomes, a, c)).write.mode("overwrite").parquet(model_path)
+    return forecast.predict(restrict_days(outcomes, c + dt.timedelta(days=1), b), spark.read.parquet(model_path))

@@ -137,7 +137,8 @@ FROM fact f JOIN dr r ON f.route_id = r.route_id"""
 
 def mean_delay_by_route_name(spark: SparkSession, root: str, day=None) -> DataFrame:
     """Mean delay over every stop update of a day per route name."""
-    return analytics.mean_delay_by_route_name(join_fact_routes(spark, root, day))
+    t = _tables(spark, root)
+    return analytics.mean_delay_by_route_name(fact_of_day(spark, root, day), _dim_routes_for_updates_day(t, day))
 
 
 MEAN_DELAY_BY_ROUTE_NAME_SQL = _FACT_OF_LATEST_DAY + "," + _DIM_ROUTES_OF_LATEST_DAY + """
@@ -154,8 +155,8 @@ def route_delay_ranking(spark: SparkSession, root: str, first=None, last=None) -
     updates = t.stop_updates
     facts = warehouse.facts_for_days(updates, t.trips, first, last)
     last_day = resolve_day(last, restrict_days(updates, first, None))
-    names = warehouse.join_fact_routes(facts, warehouse.dim_routes(t.routes, last_day))
-    return analytics.rank_worst_first(analytics.mean_delay_by_route_name(names))
+    by_name = analytics.mean_delay_by_route_name(facts, warehouse.dim_routes(t.routes, last_day))
+    return analytics.rank_worst_first(by_name)
 
 
 ROUTE_DELAY_RANKING_SQL = FACTS_OF_ALL_DAYS + """,

@@ -200,7 +200,7 @@ cur AS (SELECT DISTINCT feed_date, trip_id, route_id, service_id, trip_headsign,
 ids AS (SELECT DISTINCT feed_date, trip_id FROM trips),
 added AS (
   SELECT l.feed_date, i.trip_id, 'added' AS change FROM loads l JOIN ids i ON i.feed_date = l.feed_date
-  WHERE l.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ids p WHERE p.feed_date = l.prev AND p.trip_id = i.trip_id)
+  WHERE l.prev IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ids p WHERE p.feed_date = l.prev AND p.trip_id IS NOT DISTINCT FROM i.trip_id)
 ),
 removed AS (
   SELECT l.feed_date, p.trip_id, 'removed' AS change FROM loads l JOIN ids p ON p.feed_date = l.prev
@@ -208,16 +208,16 @@ removed AS (
 ),
 both_ids AS (
   SELECT l.feed_date, l.prev, i.trip_id FROM loads l JOIN ids i ON i.feed_date = l.feed_date
-  WHERE EXISTS (SELECT 1 FROM ids p WHERE p.feed_date = l.prev AND p.trip_id = i.trip_id)
+  WHERE EXISTS (SELECT 1 FROM ids p WHERE p.feed_date = l.prev AND p.trip_id IS NOT DISTINCT FROM i.trip_id)
 ),
 changed AS (
   SELECT b.feed_date, b.trip_id, 'changed' AS change FROM both_ids b
   WHERE EXISTS (
-    (SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.feed_date AND c.trip_id = b.trip_id
-     EXCEPT SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.prev AND c.trip_id = b.trip_id)
+    (SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.feed_date AND c.trip_id IS NOT DISTINCT FROM b.trip_id
+     EXCEPT SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.prev AND c.trip_id IS NOT DISTINCT FROM b.trip_id)
     UNION ALL
-    (SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.prev AND c.trip_id = b.trip_id
-     EXCEPT SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.feed_date AND c.trip_id = b.trip_id)
+    (SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.prev AND c.trip_id IS NOT DISTINCT FROM b.trip_id
+     EXCEPT SELECT route_id, service_id, trip_headsign, direction_id, block_id FROM cur c WHERE c.feed_date = b.feed_date AND c.trip_id IS NOT DISTINCT FROM b.trip_id)
   )
 )
 SELECT * FROM added UNION ALL SELECT * FROM removed UNION ALL SELECT * FROM changed"""
@@ -266,17 +266,14 @@ def _stored_versions(spark: SparkSession, history_root: str) -> list:
 def dim_routes_history(spark: SparkSession, root: str, history_root: str | None = None) -> DataFrame:
     """Route attribute versions with their validity periods across loads.
 
-    Loads are merged one by one into a stored history, as a daily job does: the first load
-    builds it, each later load closes or extends its rows.
+    The loads before the latest are stored in one pass; the latest is then merged into the
+    stored history, as a daily job does.
     """
     routes = TableSet(spark, root).routes
     history_root = history_root or f"{fresh_root(spark, 'dim_routes_history')}/gold/dim_routes_history"
-    loads = [r.feed_date for r in routes.select("feed_date").distinct().orderBy("feed_date").collect()]
-    for load in loads:
-        update_route_history(routes.where(F.col("feed_date") <= load), history_root)
-    if not loads:
-        return schedule.dim_routes_history(routes)
-    return spark.read.parquet(f"{history_root}/as_of={loads[-1]}")
+    latest = routes.select(F.max("feed_date")).scalar()
+    update_route_history(routes.where(F.col("feed_date") < latest), history_root)
+    return update_route_history(routes, history_root)
 
 
 DIM_ROUTES_HISTORY_SQL = """
@@ -347,9 +344,10 @@ def delay_propagation_by_block(spark: SparkSession, root: str, day=None) -> Data
     sequence = schedule.block_trip_sequence(stop_times.where(F.col("feed_date") == F.lit(str(load)).cast("date")),
                                             running_trips)
     fact = warehouse.fact_train_trips(updates, t.trips, day)
-    finals = analytics.last_stop_per_trip(fact).groupBy("trip_id").agg(F.avg("trip_delay").alias("final_delay"))
-    firsts = forecast.first_stop_features(fact).select("trip_id", "first_delay")
-    return schedule.delay_propagation_by_block(sequence, finals, firsts)
+    outcomes = forecast.trip_outcomes(fact)
+    return schedule.delay_propagation_by_block(
+        sequence, outcomes.select("trip_id", "final_delay"), outcomes.select("trip_id", "first_delay")
+    )
 
 
 DELAY_PROPAGATION_BY_BLOCK_SQL = """

@@ -104,24 +104,36 @@ def restrict_days(df: DataFrame, first: Day | None, last: Day | None, column: st
 
 
 def load_for_days(days: DataFrame, loads: DataFrame, day_column: str = "date",
-                  load_column: str = "feed_date") -> DataFrame:
-    """Map each day to the load in effect on it: ``(day_column, load_column)``.
+                  load_column: str = "feed_date", keep_unloaded: bool = False) -> DataFrame:
+    """Each row of ``days`` with the load in effect on its day, as ``load_column``.
 
     ``days`` and ``loads`` hold one row per calendar day at most, so the ordered window over
     their union runs on a table whose size is bounded by the calendar, not by the data.
-    Days before the first load get no row.
+    Days before the first load get no row, or a NULL load with ``keep_unloaded``.
     """
-    d = days.select(F.col(day_column).alias("_day")).distinct().withColumn("_load", F.lit(None).cast("date"))
-    lo = loads.select(F.col(load_column).alias("_day")).distinct().withColumn("_load", F.col("_day"))
+    others = [c for c in days.columns if c != day_column]
+    d = days.distinct().select(F.col(day_column).alias("_day"), *others, F.lit(1).alias("_is_day"))
+    lo = loads.select(F.col(load_column).alias("_day")).distinct().select("_day", F.col("_day").alias("_load"), F.lit(0).alias("_is_day"))
     # At equal days the load sorts first so that a load applies on its own day.
-    both = d.withColumn("_is_day", F.lit(1)).unionByName(lo.withColumn("_is_day", F.lit(0)))
     w = Window.orderBy("_day", "_is_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    mapped = both.withColumn("_in_effect", F.last("_load", ignorenulls=True).over(w))
-    return mapped.where((F.col("_is_day") == 1) & F.col("_in_effect").isNotNull()).select(
-        F.col("_day").alias(day_column), F.col("_in_effect").alias(load_column)
+    mapped = d.unionByName(lo, allowMissingColumns=True).withColumn("_in_effect", F.last("_load", ignorenulls=True).over(w))
+    found = F.lit(True) if keep_unloaded else F.col("_in_effect").isNotNull()
+    return mapped.where((F.col("_is_day") == 1) & found).select(
+        F.col("_day").alias(day_column), *others, F.col("_in_effect").alias(load_column)
     )
 
 
+def latest_snapshots_with_load(updates: DataFrame, table: DataFrame, keep_unloaded: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Rows of each day's latest snapshot with the load of ``table`` in effect, and the day map.
+
+    The map holds one row per calendar day: its latest snapshot and its load. It is broadcast
+    here, and callers use it to choose the loads that they read.
+    """
+    days = load_for_days(snapshot_days(updates), table.select("feed_date"), keep_unloaded=keep_unloaded)
+    chosen = days.withColumnRenamed("latest_recuperation_date", "recuperation_date")
+    return updates.join(F.broadcast(chosen), ["date", "recuperation_date"]), days
+
+
 def with_load_day(df: DataFrame, table: DataFrame, day_column: str = "date",
                   load_column: str = "feed_date", keep_unloaded: bool = False) -> DataFrame:
     """Add to each row of ``df`` the load of ``table`` in effect on its ``day_column``.
@@ -138,11 +150,3 @@ def used_loads(table: DataFrame, df_with_loads: DataFrame, load_column: str = "f
     """Rows of ``table`` whose load appears in ``df_with_loads`` (one row per load, broadcast)."""
     loads = df_with_loads.select(load_column).distinct()
     return table.join(F.broadcast(loads), load_column, "left_semi")
-
-
-def days_between(spark: SparkSession, first: Day, last: Day) -> DataFrame:
-    """One row per calendar day from ``first`` to ``last``, as column ``date``."""
-    return spark.range(1).select(
-        F.explode(F.sequence(as_date(first), as_date(last), F.expr("INTERVAL 1 DAY"))).alias("date")
-    )
-

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from railyard.operators import forecast, warehouse
+from railyard.operators import analytics, forecast, warehouse
 from railyard.plans import forecast as jobs
 from railyard.sources.tables import TableSet, restrict_days
 
@@ -19,8 +19,9 @@ def test_forecast_beats_baselines(spark, medium_root, scratch):
     got = jobs.final_delay_forecast(spark, medium_root, model_path=model_path)
     assert os.path.exists(model_path)
     facts = warehouse.facts_for_days(t.stop_updates, t.trips, a, b)
-    targets = forecast.labels(facts)
-    features = forecast.first_stop_features(facts)
+    targets = analytics.last_stop_per_trip(facts, forecast.TRIP_KEY).groupBy(*forecast.TRIP_KEY).agg(
+        F.avg("trip_delay").alias("final_delay"))
+    features = forecast.trip_outcomes(facts).drop("final_delay")
     evaluation = restrict_days(targets, c + dt.timedelta(days=1), b)
     joined = evaluation.join(got, forecast.TRIP_KEY).join(features, forecast.TRIP_KEY)
     assert joined.count() == evaluation.count() == got.count()

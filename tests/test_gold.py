@@ -60,7 +60,7 @@ def test_all_facts_match_sql(spark, medium_root):
 def _exact_last_stop_values(root):
     from tests.oracle import duckdb_rows
 
-    _, rows = duckdb_rows(root, gold._FACTS_OF_ALL_DAYS + "\nSELECT route_id, trip_delay FROM last_stops")
+    _, rows = duckdb_rows(root, gold.FACTS_OF_ALL_DAYS + "\nSELECT route_id, trip_delay FROM last_stops")
     values = {}
     for route, delay in rows:
         values.setdefault(route, []).append(delay)
@@ -87,7 +87,7 @@ def test_approx_distinct_within_error(spark, medium_root):
 
     _, rows = duckdb_rows(
         medium_root,
-        gold._FACTS_OF_ALL_DAYS + "\nSELECT date, route_id, count(DISTINCT trip_id) FROM facts GROUP BY ALL",
+        gold.FACTS_OF_ALL_DAYS + "\nSELECT date, route_id, count(DISTINCT trip_id) FROM facts GROUP BY ALL",
     )
     exact = {(d, r): n for d, r, n in rows}
     got = {(r.date, r.route_id): r.distinct_trips for r in gold.approx_distinct_trips(spark, medium_root).collect()}

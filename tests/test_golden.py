@@ -56,8 +56,8 @@ def test_fact_and_train_delay(tables):
 def test_ranking_merges_shared_names(tables):
     routes, trips, updates = tables
     fact = warehouse.fact_train_trips(updates, trips, D1)
-    names = warehouse.join_fact_routes(fact, warehouse.dim_routes(routes, D1))
-    ranked = [tuple(r) for r in analytics.rank_worst_first(analytics.mean_delay_by_route_name(names)).collect()]
+    by_name = analytics.mean_delay_by_route_name(fact, warehouse.dim_routes(routes, D1))
+    ranked = [tuple(r) for r in analytics.rank_worst_first(by_name).collect()]
     assert ranked == [("Alpha - Beta", 70.0), ("Gamma - Delta - Eps", 0.0)]
 
 
@@ -68,8 +68,8 @@ def test_whole_history_keeps_only_latest_arrival(spark, tables):
     facts = warehouse.facts_for_days(updates.unionByName(later), trips)
     whole = {r.route_id: r.mean_delay for r in analytics.train_delay(facts).collect()}
     assert whole["R1"] == 240.0
-    names = warehouse.join_fact_routes(facts, warehouse.dim_routes(routes, D2))
-    by_name = {r.route_long_name: r.mean_trip_delay for r in analytics.mean_delay_by_route_name(names).collect()}
+    names = analytics.mean_delay_by_route_name(facts, warehouse.dim_routes(routes, D2))
+    by_name = {r.route_long_name: r.mean_trip_delay for r in names.collect()}
     assert by_name["Alpha - Beta"] == pytest.approx(1020 / 7)
     daily = {(r.date, r.route_id): r.mean_delay for r in analytics.daily_route_delay(facts).collect()}
     assert daily == {(D1, "R1"): 140.0, (D1, "R2"): -60.0, (D2, "R1"): 600.0}
