@@ -56,32 +56,34 @@ def uniform(seed: int, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
 
 
-def mix_sources(documents: DataFrame, weights=WEIGHTS, total_share=TOTAL_SHARE, cap=MAX_COPIES,
+def sized(documents: DataFrame, *columns: Column) -> DataFrame:
+    """``(doc_id, source, size, content)`` and the given columns; ``content`` is a hash of the text."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    return documents.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("content"), *columns)
+
+
+def with_copies(rows: DataFrame, sizes: DataFrame, weights=WEIGHTS, total_share=TOTAL_SHARE, cap=MAX_COPIES,
                 seed=SEED) -> DataFrame:
-    """How often the mix takes each document.
+    """The sized rows with ``source_size``, ``target`` and ``copies``.
 
-    Returns ``(doc_id, source, size, source_size, target, copies)``, one row per input row;
-    ``size`` counts the words of the text, 0 for a null. Rows with a null source form a
-    source of their own. Equal rows may differ in copies; reruns on the same rows agree. A
-    source without words has target 0 and gives no copies. Other columns are ignored.
+    ``sizes`` holds the same rows; their number and sizes are taken from there.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(documents.select("doc_id", "source", size.alias("size")), "mix-sizes")
     targets = source_targets(sizes, weights, total_share, cap)
-
     cell = ["source", "size", "slice"]
-    dealt = sizes.withColumn("slice", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(SLICES)))
+    slice_ = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "content"), F.lit(SLICES))
     along = Window.partitionBy("source").orderBy("size", "slice")
     cells = (
-        dealt.groupBy(*cell)
+        sizes.withColumn("slice", slice_)
+        .groupBy(*cell)
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("before", F.sum("rows").over(along) - F.col("rows"))
         .alias("c")
         .join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
         .select("c.source", "size", "slice", "before", "source_size", "target")
     )
-    ranked = dealt.withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*cell).orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"))
+    order = F.xxhash64(F.lit(seed + 1), "doc_id", "content"), "doc_id", "content"
+    ranked = rows.withColumn("slice", slice_).withColumn(
+        "rank", F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
     )
     same = (
         F.col("r.source").eqNullSafe(F.col("c.source"))
@@ -93,23 +95,32 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, total_share=TOTAL_SHARE,
     offset = uniform(seed, F.col("r.source"))
     copies = F.floor(end * expected + offset) - F.floor((end - 1) * expected + offset)
     return ranked.alias("r").join(cells.alias("c"), same).select(
-        "doc_id", "r.source", "r.size", "source_size", "target", copies.cast("long").alias("copies")
+        *(F.col(f"r.{c}") for c in rows.columns), "source_size", "target", copies.cast("long").alias("copies")
     )
 
 
+def mix_sources(documents: DataFrame, **options) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns ``(doc_id, source, size, source_size, target, copies)``, one row per input row;
+    ``size`` counts the words of the text, 0 for a null. Rows with a null source form a
+    source of their own. Equal rows may differ in copies; reruns on the same rows agree. A
+    source without words has target 0 and gives no copies. Other columns are ignored.
+    """
+    sizes = stored(sized(documents), "mix-sizes")
+    return with_copies(sizes, sizes, **options).drop("content")
+
+
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as often as it is taken, numbered by ``copy`` from 1.
+    """The mix itself: each row as often as it is taken, numbered by ``copy`` from 1.
 
-    Rows that repeat a doc_id share their copies out among them: their number is kept, and
-    the row with the least text stands for all. Rows without a doc_id are one such document.
+    Rows that share a doc_id, or have none, are taken each by itself.
     """
-    copies = mix_sources(documents, **options).groupBy("doc_id").agg(F.sum("copies").alias("copies"))
-    taken = copies.where("copies > 0").select(
-        F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
-    )
     columns = [c for c in documents.columns if c != "copy"]
-    once = documents.select(columns).dropDuplicates(["doc_id"])
-    return once.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id"))).select(*columns, "copy")
+    rows = sized(documents, F.struct(*columns).alias("row"))
+    taken = with_copies(rows, stored(sized(documents), "mix-sizes"), **options).where("copies > 0")
+    copy = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return taken.select("row", copy).select("row.*", "copy")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,12 @@ def test_odd_rows(spark):
     assert {r.size for r in mix} == {0, 2, 300_000}
     assert {r.target for r in mix if r.source is None} == {0.0}
     assert mixing.mixed_documents(documents).columns == ["doc_id", "text", "source", "copy"]
+
+
+def test_rows_without_an_id_of_their_own_stay_apart(spark):
+    rows = [(None, f"text {i}", "s") for i in range(40)] + [(7, f"other {i}", "s") for i in range(40)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    taken = Counter((r.doc_id, r.text, r.source) for r in mixed)
+    assert set(taken) == set(rows)
+    assert set(taken.values()) == {1, 2}
+    assert {r.copy for r in mixed} == {1, 2}
