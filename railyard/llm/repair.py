@@ -23,7 +23,7 @@ from railyard.llm.common import stored
 DELETE, INSERT, REROLE, TRUNCATED = 4, 3, 3, 3
 # Turn numbers of a part, and turns that one search reads.
 PART_TURNS = 64
-SEARCH_TURNS = 48
+SEARCH_TURNS = 16
 
 # The state of a conversation is the first letter of its last role, empty at the beginning.
 FOLLOWING = {"": "su", "s": "u", "u": "a", "a": "u"}
@@ -65,7 +65,16 @@ def cheapest_edits(turns: list[tuple[str, bool]], enter: str, leave: tuple[str,
     Of equally cheap edits the first in ASCII order is taken. Turns are inserted before
     others, and after the last one only if ``closing``. None if no edits lead there.
     """
-    ahead, end = least_costs(turns), len(turns)
+    # Only deleted turns keep the beginning open, and no edit makes a system turn.
+    reachable = {"u", "a", enter} | {role for role, _ in turns if enter == "" and role == "s"}
+    if not reachable.intersection(leave):
+        return None
+    end = len(turns)
+    if {"u", "a"}.intersection(leave):
+        ahead = least_costs(turns)
+    else:  # All turns must go, but for a system turn that the conversation begins with.
+        stays = enter == "" and "s" in leave
+        ahead = [DELETE * max(0, end - i - stays) for i in range(end + 1)]
     bound, limit = ahead[0], DELETE * end + 2 * INSERT
 
     def descend(at: int, state: str, left: int) -> str | None:
