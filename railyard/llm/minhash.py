@@ -76,18 +76,27 @@ def band_keys(hashes: np.ndarray, rows: int) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def shingles(text: Column, shingle: int) -> Column:
+    """The sorted shingle hashes of a text column, eight bytes each."""
+
+    @pandas_udf("binary")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series([shingle_hashes(t, shingle).tobytes() for t in texts], dtype=object)
+
+    return of(text.cast("binary"))
+
+
 def sketch(text: Column, shingle: int, percent: int) -> Column:
-    """``(n_shingles, set_id, keys, shingles)`` of a text column; ``set_id`` names the shingle set."""
+    """``(n_shingles, set_id, keys)`` of a text column; ``set_id`` names the shingle set."""
     rows = band_rows(percent)
 
-    @pandas_udf("n_shingles long, set_id binary, keys array<long>, shingles binary")
+    @pandas_udf("n_shingles long, set_id binary, keys array<long>")
     def of(texts: pd.Series) -> pd.DataFrame:
         found = [shingle_hashes(t, shingle) for t in texts]
         return pd.DataFrame({
             "n_shingles": np.array([len(h) for h in found], np.int64),
             "set_id": [xxhash.xxh3_128_digest(h.tobytes()) for h in found],
             "keys": [band_keys(h, rows) for h in found],
-            "shingles": [h.tobytes() for h in found],
         })
 
     return of(text.cast("binary"))
@@ -169,7 +178,14 @@ def block_links(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return cells.select("members").mapInPandas(_compare_blocks(percent), "a binary, b binary")
 
 
-def similar_set_groups(sketches: DataFrame, percent: int) -> DataFrame:
+def shingle_sets(documents: DataFrame, sketches: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """``(set_id, shingles)`` of the wanted sets, read again from one text of each."""
+    texts = documents.select(F.xxhash64("text").alias("content"), "text").dropDuplicates(["content"])
+    chosen = sketches.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("content").alias("content"))
+    return texts.join(chosen, "content").select("set_id", shingles(F.col("text"), shingle).alias("shingles"))
+
+
+def similar_set_groups(documents: DataFrame, sketches: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``(node, root)`` of all shingle sets that are linked to another one, roots left out."""
     keyed = sketches.where("n_shingles > 0").select("set_id", "n_shingles", "keys").dropDuplicates(["set_id"])
     keyed = keyed.select("set_id", "n_shingles", F.explode("keys").alias("key"))
@@ -179,10 +195,7 @@ def similar_set_groups(sketches: DataFrame, percent: int) -> DataFrame:
     weight = shared.groupBy("set_id").agg(F.sum("size").alias("weight"))
     hubs = shared.join(weight, "set_id").groupBy("key").agg(F.max(F.struct("weight", "set_id"))["set_id"].alias("hub"))
     starred = stored(shared.join(hubs, "key").where("set_id <> hub"), "minhash-stars")
-    wanted = shared.select("set_id").distinct()
-    sets = stored(
-        sketches.select("set_id", "shingles").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "minhash-sets"
-    )
+    sets = stored(shingle_sets(documents, sketches, shared.select("set_id").distinct(), shingle), "minhash-sets")
     links = stored(star_links(starred.select("hub", "set_id").distinct(), sets, percent), "minhash-links")
     roots = connected_components(links)
     group = F.coalesce("root", "set_id")
@@ -204,10 +217,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, percent: int = 85) -
     take part in the links; if no other member has an id, their ``component_id`` is null and
     they are kept. Rows that repeat a doc_id count as one document. Other columns are ignored.
     """
-    sketches = stored(
-        documents.select("doc_id", sketch(F.col("text"), shingle, percent).alias("s")).select("doc_id", "s.*"), "minhash"
-    )
-    roots = similar_set_groups(sketches, percent)
+    sketched = documents.select("doc_id", F.xxhash64("text").alias("content"), sketch(F.col("text"), shingle, percent).alias("s"))
+    sketches = stored(sketched.select("doc_id", "content", "s.*"), "minhash")
+    roots = similar_set_groups(documents, sketches, shingle, percent)
     members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     firsts = sketches.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     linked = firsts.join(members, F.col("set_id") == F.col("node"), "left").select(
