@@ -100,7 +100,7 @@ def earliest_arrivals(calls: DataFrame, walks: DataFrame, origin: str, start_sec
     spark = calls.sparkSession
     calls = calls.persist(StorageLevel.MEMORY_AND_DISK)
     walks = walks.persist(StorageLevel.MEMORY_AND_DISK)
-    best = _checkpoint(spark.createDataFrame([(origin, int(start_second))], "stop_id string, t bigint"))
+    best = _checkpoint(spark.createDataFrame([(origin, int(start_second))], "stop_id string, t bigint").where("stop_id is not null"))
     frontier = best
     while True:
         boardings = (
@@ -136,14 +136,15 @@ def earliest_arrivals(calls: DataFrame, walks: DataFrame, origin: str, start_sec
 
 
 def trip_calls(stop_times: DataFrame) -> DataFrame:
-    """Calls with clock times in seconds; calls without a stop or a stop sequence are left out."""
-    return stop_times.where(F.col("stop_id").isNotNull() & F.col("stop_sequence").isNotNull()).select(
+    """Calls with clock times in seconds; calls without a stop, a stop sequence or a time are left out."""
+    calls = stop_times.where(F.col("stop_id").isNotNull() & F.col("stop_sequence").isNotNull()).select(
         "trip_id",
         "stop_id",
         "stop_sequence",
         clock_seconds("arrival_time").alias("arrival"),
         clock_seconds("departure_time").alias("departure"),
     )
+    return calls.where(F.col("arrival").isNotNull() & F.col("departure").isNotNull())
 
 
 def transfer_walks(transfers: DataFrame) -> DataFrame:

@@ -16,25 +16,19 @@ from pyspark.sql import functions as F
 from railyard import schemas
 from railyard.functions.columns import as_date, path_date
 from railyard.operators import analytics, archives as ar, quality, realtime as rt, warehouse
+from railyard.plans.defaults import known_day
 from railyard.plans.realtime import run_trip_update_ingest, silver_updates
 from railyard.plans.timetable import run_timetable_ingest, silver_table
 from railyard.session import fresh_root
 from railyard.sinks.writes import read_partitioned, replace_partitions, replace_table
 from railyard.sources.catalog import register_gold_views
-from railyard.sources.tables import TableSet, restrict_days
+from railyard.sources.tables import TableSet, load_for_days, restrict_days
 
 
 class CheckFailed(RuntimeError):
     """A route-dimension check failed in fail mode; nothing was written to gold."""
 
 
-def _concrete_day(day, updates: DataFrame) -> dt.date:
-    """``day`` as a date; the latest ``date`` of ``updates`` when it is None."""
-    if day is None:
-        return updates.select(F.max("date")).first()[0]
-    return dt.date.fromisoformat(str(day))
-
-
 def read_fact(spark: SparkSession, gold_root: str) -> DataFrame:
     """The stored gold fact under ``gold_root``, all days, with its fixed schema."""
     return read_partitioned(spark, f"{gold_root}/fact_train_trips", schemas.FACT_TRAIN_TRIPS)
@@ -54,7 +48,7 @@ def run_build_gold(routes: DataFrame, trips: DataFrame, updates: DataFrame, day,
     Returns the check findings. ``mode`` is ``"fail"`` or ``"report"``.
     """
     spark = updates.sparkSession
-    day = _concrete_day(day, updates)
+    day = known_day(day, updates)
     dim_r = warehouse.dim_routes(routes, day)
     dim_t = warehouse.dim_trips(trips, day)
     report = quality.check_report(dim_r).withColumn("date", as_date(day))
@@ -95,9 +89,8 @@ def write_gold_table(spark: SparkSession, root: str, first_day=None, second_day=
     """
     t = TableSet(spark, root)
     updates = t.stop_updates
-    if first_day is None:
-        first_day = updates.select(F.min("date")).first()[0]
-    second_day = _concrete_day(second_day, updates)
+    first_day = known_day(first_day, updates, pick=F.min)
+    second_day = known_day(second_day, updates)
     path = f"{out_root or fresh_root(spark, 'write_gold_table')}/gold/train_delay"
     for day in (first_day, second_day):
         replace_table(analytics.train_delay(warehouse.fact_train_trips(updates, t.trips, day)), path)
@@ -109,9 +102,8 @@ def write_fact_partitioned(spark: SparkSession, root: str, first_day=None, secon
     """Write the fact of one day, then another, then the first again; read the table back."""
     t = TableSet(spark, root)
     updates = t.stop_updates
-    if first_day is None:
-        first_day = updates.select(F.min("date")).first()[0]
-    second_day = _concrete_day(second_day, updates)
+    first_day = known_day(first_day, updates, pick=F.min)
+    second_day = known_day(second_day, updates)
     gold_root = f"{out_root or fresh_root(spark, 'write_fact_partitioned')}/gold"
     for day in (first_day, second_day, first_day):
         replace_partitions(warehouse.fact_train_trips(updates, t.trips, day), f"{gold_root}/fact_train_trips",
@@ -120,10 +112,7 @@ def write_fact_partitioned(spark: SparkSession, root: str, first_day=None, secon
 
 
 def _day_range(updates: DataFrame, first, last) -> tuple[dt.date, dt.date]:
-    bounds = updates.agg(F.min("date"), F.max("date")).first()
-    a = dt.date.fromisoformat(str(first)) if first is not None else bounds[0]
-    b = dt.date.fromisoformat(str(last)) if last is not None else bounds[1]
-    return a, b
+    return known_day(first, updates, pick=F.min), known_day(last, updates)
 
 
 def run_backfill(updates: DataFrame, trips: DataFrame, first, last, gold_root: str) -> None:
@@ -150,6 +139,48 @@ def backfill_days(spark: SparkSession, root: str, first=None, last=None, out_roo
     return restrict_days(read_fact(spark, gold_root), a, b)
 
 
+def changed_days(days: DataFrame, before: DataFrame, after: DataFrame, load_day) -> list[dt.date]:
+    """The ``date`` values of ``days`` whose timetable in effect is the late load ``load_day``.
+
+    ``before`` and ``after`` are the timetable rows without and with it. A day counts if its
+    load differs between the two, or if it is the late load already, so that a repeated
+    delivery is applied again. There is one row per calendar day.
+    """
+    dates = days.select("date").distinct()
+    old = load_for_days(dates, before.select("feed_date"), keep_unloaded=True).withColumnRenamed("feed_date", "old")
+    new = load_for_days(dates, after.select("feed_date"), keep_unloaded=True)
+    moved = ~F.col("feed_date").eqNullSafe(F.col("old")) | (F.col("feed_date") == as_date(load_day))
+    return sorted(r.date for r in new.join(old, "date").where(moved).select("date").collect())
+
+
+def run_late_timetable(updates: DataFrame, trips: DataFrame, load_day, gold_root: str) -> list[dt.date]:
+    """Rebuild the stored fact of the days that use timetable load ``load_day``; returns them.
+
+    The partitions of all other days are left as they are.
+    """
+    days = changed_days(updates, trips.where(F.col("feed_date") != as_date(load_day)), trips, load_day)
+    if days:
+        affected = updates.where(F.col("date").isin(days))
+        replace_partitions(warehouse.facts_for_days(affected, trips), f"{gold_root}/fact_train_trips", days=days)
+    return days
+
+
+def apply_late_timetable(spark: SparkSession, root: str, load_day=None, out_root: str | None = None) -> DataFrame:
+    """Store the fact of all days without one timetable load, then let that load arrive.
+
+    ``load_day`` defaults to the latest load that begins before the last day of the updates.
+    Returns the stored fact of all days.
+    """
+    t = TableSet(spark, root)
+    updates, trips = t.stop_updates, t.trips
+    load_day = known_day(load_day, trips.where(F.col("feed_date") <= updates.select(F.max("date")).scalar()), "feed_date")
+    gold_root = f"{out_root or fresh_root(spark, 'apply_late_timetable')}/gold"
+    earlier = trips.where(F.col("feed_date") != as_date(load_day))
+    replace_partitions(warehouse.facts_for_days(updates, earlier), f"{gold_root}/fact_train_trips")
+    run_late_timetable(updates, trips, load_day, gold_root)
+    return read_fact(spark, gold_root)
+
+
 def _timetable_store(given: DataFrame, loaded: DataFrame) -> DataFrame:
     """Stored timetable rows plus rows loaded from archives, both keyed by load day."""
     columns = [c for c in given.columns if c != "feed_date"]
@@ -168,9 +199,7 @@ def daily_feed_run(spark: SparkSession, root: str, day=None, out_root: str | Non
     t = TableSet(spark, root)
     snapshots = t.rt_snapshots
     snap_day = path_date("path", rt.SNAPSHOT_DAY_PATTERN)
-    if day is None:
-        day = snapshots.select(F.max(snap_day)).first()[0]
-    day = dt.date.fromisoformat(str(day))
+    day = known_day(day, snapshots, snap_day)
     out_root = out_root or fresh_root(spark, "daily_feed_run")
     archives = t.timetable_archives.where(path_date("path", ar.ARCHIVE_DAY_PATTERN) == as_date(day))
     # The two feeds are independent until the gold build, so they load concurrently.

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.operators import forecast, warehouse
+from railyard.plans.defaults import known_day
 from railyard.session import fresh_root
 from railyard.sources.tables import TableSet, restrict_days
 
 
 def default_split(updates: DataFrame) -> tuple[dt.date, dt.date, dt.date]:
     """Training days from the first day to two thirds of the span; evaluation after that."""
-    a, b = updates.agg(F.min("date"), F.max("date")).first()
+    a, b = known_day(None, updates, pick=F.min), known_day(None, updates)
     c = a + dt.timedelta(days=((b - a).days * 2) // 3)
     return a, c, b
 

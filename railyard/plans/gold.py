@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from railyard.functions.columns import split_terminals
 from railyard.operators import analytics, quality, warehouse
-from railyard.plans.defaults import resolve_day
+from railyard.plans.defaults import known_day, resolve_day
 from railyard.sources.tables import (
     TableSet,
     day_partition,
@@ -563,8 +563,7 @@ def publish_fact(spark: SparkSession, root: str, day=None, out_root: str | None
     from railyard.sinks.writes import read_partitioned, replace_partitions
 
     updates = _tables(spark, root).stop_updates
-    if day is None:
-        day = updates.select(F.max("date")).first()[0]
+    day = known_day(day, updates)
     path = f"{_gold_root(spark, out_root, 'fact_train_trips')}/fact_train_trips"
     replace_partitions(fact_of_day(spark, root, day), path, days=[day])
     return read_partitioned(spark, path, schemas.FACT_TRAIN_TRIPS).where(F.col("date") == F.lit(str(day)).cast("date"))

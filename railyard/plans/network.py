@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railyard.functions.columns import as_date
 from railyard.operators import network, schedule
+from railyard.plans.defaults import known_day
 from railyard.sources.tables import TableSet
 
 # Default start of an earliest-arrival search: 06:00 on the service day.
 DEFAULT_START_SECOND = 6 * 3600
 
 
-def _latest_load(table: DataFrame) -> dt.date:
-    return table.select(F.max("feed_date")).first()[0]
-
-
 def station_transfer_groups(spark: SparkSession, root: str, load_day=None) -> DataFrame:
     """Interchange groups of the stops of one load (default: the latest)."""
     t = TableSet(spark, root)
     stops, transfers = t.stops, t.transfers
-    day = F.lit(str(load_day or _latest_load(stops))).cast("date")
+    day = as_date(known_day(load_day, stops, "feed_date"))
     return network.station_transfer_groups(
         stops.where(F.col("feed_date") == day), transfers.where(F.col("feed_date") == day)
     )
 
 
-def busiest_origin(calls: DataFrame) -> str:
-    """The stop with the most calls (smallest id on a tie): a natural default origin."""
+def busiest_origin(calls: DataFrame) -> str | None:
+    """The stop with the most calls (smallest id on a tie), None without calls: a natural default origin."""
     row = calls.groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").first()
-    return row.stop_id if row else ""
+    return row.stop_id if row else None
 
 
 def earliest_arrival_times(spark: SparkSession, root: str, service_day=None, origin: str | None = None,
@@ -42,9 +38,8 @@ def earliest_arrival_times(spark: SparkSession, root: str, service_day=None, ori
     """
     t = TableSet(spark, root)
     stop_times = t.stop_times
-    day = dt.date.fromisoformat(str(service_day)) if service_day else _latest_load(stop_times)
-    day_col = F.lit(str(day)).cast("date")
-    load = stop_times.where(F.col("feed_date") <= day_col).select(F.max("feed_date")).first()[0]
+    day = known_day(service_day, stop_times, "feed_date")
+    load = known_day(None, stop_times.where(F.col("feed_date") <= as_date(day)), "feed_date")
     day_loads = spark.createDataFrame([(day, load)], "service_date date, feed_date date")
     running = schedule.scheduled_trips_by_day(day_loads, t.trips, t.calendar_dates).select("trip_id").distinct()
     calls = network.trip_calls(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from railyard import schemas
 from railyard.functions.columns import as_date, local_date, path_date
 from railyard.operators import realtime as rt
+from railyard.plans.defaults import known_day
 from railyard.session import blob_batches, fresh_root
 from railyard.sinks.writes import read_partitioned, replace_partitions
 from railyard.sources.tables import TableSet
@@ -212,8 +213,7 @@ def write_silver_updates(spark: SparkSession, root: str, day=None, out_root: str
     row once; a day none of whose snapshots parses is left empty.
     """
     snaps = TableSet(spark, root).rt_snapshots
-    if day is None:
-        day = snaps.select(F.max(path_date("path", rt.SNAPSHOT_DAY_PATTERN))).first()[0]
+    day = known_day(day, snaps, path_date("path", rt.SNAPSHOT_DAY_PATTERN))
     out_root = out_root or fresh_root(spark, "write_silver_updates")
     of_day = snaps.where(path_date("path", rt.SNAPSHOT_DAY_PATTERN) == as_date(day))
     run_trip_update_ingest(of_day, out_root, days=[day])

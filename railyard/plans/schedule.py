@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from railyard.operators import schedule
 from railyard.operators.analytics import last_stop_per_trip
 from railyard.plans import gold
-from railyard.plans.defaults import resolve_day
+from railyard.plans.defaults import known_day, resolve_day
 from railyard.session import fresh_root
 from railyard.sources.tables import TableSet, in_effect, latest_snapshot_of_day
 
@@ -333,11 +333,10 @@ def delay_propagation_by_block(spark: SparkSession, root: str, day=None) -> Data
     if day is None:
         coverage = schedule.realtime_coverage(updates, t.trips, t.calendar_dates)
         day = coverage.where(F.col("covered_trips") > 0).select(F.max("date")).first()[0]
-        if day is None:
-            day = updates.select(F.max("date")).first()[0]
+    day = known_day(day, updates)
     stop_times = t.stop_times
-    load = stop_times.where(F.col("feed_date") <= F.lit(str(day)).cast("date")).select(F.max("feed_date")).first()[0]
-    day_loads = spark.createDataFrame([(dt.date.fromisoformat(str(day)), load)], "service_date date, feed_date date")
+    load = known_day(None, stop_times.where(F.col("feed_date") <= F.lit(day)), "feed_date")
+    day_loads = spark.createDataFrame([(day, load)], "service_date date, feed_date date")
     running = schedule.scheduled_trips_by_day(day_loads, t.trips, t.calendar_dates).select("trip_id")
     trips_of_load = t.trips.where(F.col("feed_date") == F.lit(str(load)).cast("date"))
     running_trips = trips_of_load.join(running.distinct(), "trip_id", "left_semi")

@@ -59,6 +59,10 @@ def start_incremental_trip_updates(spark: SparkSession, bronze_root: str, path_r
         relative_path("path", path_root).alias("path"), "length", "content"
     )
 
+    # Readers find an empty table before the first snapshot arrives.
+    nothing = spark.createDataFrame([], INCREMENTAL_UPDATES)
+    nothing.write.mode("ignore").parquet(_batch_folder(f"{out_root}/updates", -1))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = rt.decode_snapshots(batch).persist()
         try:
@@ -110,8 +114,6 @@ def start_streaming_train_delay(spark: SparkSession, updates: DataFrame, trips:
             T.StructType(schemas.TRIP_UPDATES_DATED.fields + [T.StructField("batch_id", T.LongType())])
         ).parquet(state_root)
         touched = [r.date for r in stored.where(F.col("batch_id") == batch_id).select("date").distinct().collect()]
-        if not touched:
-            return
         rows = stored.where(F.col("date").isin(touched)).drop("batch_id")
         facts = warehouse.facts_for_days(rows, trips)
         replace_partitions(analytics.daily_route_delay(facts), f"{out_root}/train_delay", days=touched)
@@ -160,3 +162,42 @@ def hourly_delay_result(spark: SparkSession, out_root: str) -> DataFrame:
         f"{out_root}/hourly"
     )
 
+
+
+ALERTS = "date date, trip_id string, first_reported timestamp_ntz, delay bigint"
+
+
+def start_late_trip_alerts(spark: SparkSession, updates: DataFrame, out_root: str, late: int = 900,
+                           available_now: bool = True) -> StreamingQuery:
+    """Raise an alert as soon as a snapshot reports a trip more than ``late`` seconds late.
+
+    The state holds one row per late trip and day: its earliest snapshot with such a report
+    and the greatest delay there. Each batch appends the rows that it raised or confirmed to
+    ``<out_root>/alerts``; an earlier snapshot that arrives later lowers the row, so readers
+    take the earliest one of each trip and day. Trips on time take up no state.
+    """
+    delay = F.greatest("arrival_delay", "departure_delay")
+    # The least of (time, negative delay) is the greatest delay of the earliest snapshot.
+    alerts = updates.where(delay > late).groupBy("date", "trip_id").agg(
+        F.min(F.struct("recuperation_date", (-delay).alias("early"))).alias("first")
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            "date", "trip_id", F.col("first.recuperation_date").alias("first_reported"), (-F.col("first.early")).alias("delay")
+        )
+        rows.write.mode("overwrite").parquet(_batch_folder(f"{out_root}/alerts", batch_id))
+
+    writer = alerts.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = writer.option("checkpointLocation", f"{out_root}/_progress")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start()
+
+
+def late_trip_alerts_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """The alert of each late trip and day raised so far under ``out_root``."""
+    raised = spark.read.schema(ALERTS).parquet(f"{out_root}/alerts")
+    first = F.min(F.struct("first_reported", (-F.col("delay")).alias("early"))).alias("first")
+    return raised.groupBy("date", "trip_id").agg(first).select(
+        "date", "trip_id", "first.first_reported", (-F.col("first.early")).alias("delay")
+    )

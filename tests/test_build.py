@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -110,3 +111,21 @@ def test_daily_feed_run_equals_its_parts(spark, medium_root, scratch):
     trips = in_effect(store, day).select("trip_id", "route_id")
     fact = warehouse.shape_fact(latest.join(trips, "trip_id"), day)
     assert got == _rows(analytics.train_delay(fact))
+
+
+def test_late_timetable_rewrites_only_its_days(spark, small_root, scratch):
+    """The load of 9 August applies on the 9th and 10th; a second delivery changes nothing."""
+    t = TableSet(spark, small_root)
+    load, root = dt.date(2026, 8, 9), f"{scratch}/gold"
+    earlier = t.trips.where(F.col("feed_date") != F.lit(load))
+    build.replace_partitions(warehouse.facts_for_days(t.stop_updates, earlier), f"{root}/fact_train_trips")
+
+    def files() -> dict[str, set[str]]:
+        return {day: set(os.listdir(f"{root}/fact_train_trips/{day}")) for day in os.listdir(f"{root}/fact_train_trips") if "=" in day}
+
+    before = files()
+    for _ in range(2):
+        assert build.run_late_timetable(t.stop_updates, t.trips, load, root) == [load, dt.date(2026, 8, 10)]
+        assert_same_rows(build.read_fact(spark, root), small_root, gold.ALL_FACTS_SQL)
+    after = files()
+    assert {day for day in after if after[day] != before.get(day)} == {"date=2026-08-09", "date=2026-08-10"}

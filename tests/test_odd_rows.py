@@ -23,6 +23,15 @@ def test_stops_without_id_are_never_reached(spark):
     assert {tuple(r) for r in got.collect()} == {("A", 28800), ("B", 30000)}
 
 
+def test_calls_without_a_time_are_ignored(spark):
+    """Nobody boards or leaves where one of the two times is missing."""
+    rows = [("t", "A", 1, "08:00:00", "08:00:00"), ("t", "B", 2, "08:10:00", None), ("t", "C", 3, "08:20:00", "08:20:00")]
+    walks = network.transfer_walks(spark.createDataFrame([], "from_stop_id string, to_stop_id string, min_transfer_time long, transfer_type long"))
+    calls = network.trip_calls(spark.createDataFrame(rows, CALLS))
+    assert {tuple(r) for r in network.earliest_arrivals(calls, walks, "A", 28800).collect()} == {("A", 28800), ("C", 30000)}
+    assert network.earliest_arrivals(calls, walks, None, 28800).count() == 0
+
+
 def test_headways_of_calls_without_a_stop(spark):
     day = dt.date(2026, 8, 4)
     times = [("t1", None, "08:00:00"), ("t2", None, "08:30:00"), ("t2", None, "08:30:00"), ("t1", "A", "09:00:00"), ("t2", "A", "bad")]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -99,3 +100,26 @@ def test_streaming_train_delay_survives_restart(spark, small_root, scratch):
     got = jobs.streaming_train_delay_result(spark, out)
     assert _rows(got.select("date", "route_id", F.round("mean_delay", 6))) == _rows(
         gold.daily_route_delay(spark, small_root).select("date", "route_id", F.round("mean_delay", 6)))
+
+
+def test_late_trip_alerts_survive_restarts_and_late_snapshots(spark, scratch):
+    """One trip gets later, one is first reported late by a snapshot that arrives last."""
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    day = dt.date(2026, 8, 4)
+
+    def at(hour: int) -> dt.datetime:
+        return dt.datetime(2026, 8, 4, hour)
+
+    def arrive(*rows) -> list[tuple]:
+        """Rows of (trip, arrival delay, departure delay, snapshot) land; the restarted job reads them."""
+        given = [(t, "S", None, at(9), d, a, s, day) for t, a, d, s in rows]
+        columns = "trip_id string, stop_id string, departure_time timestamp_ntz, arrival_time timestamp_ntz, departure_delay long, arrival_delay long, recuperation_date timestamp_ntz, date date"
+        spark.createDataFrame(given, columns).coalesce(1).write.mode("append").parquet(landing)
+        jobs.start_late_trip_alerts(spark, jobs.update_stream(spark, landing), out).awaitTermination()
+        return sorted((r.trip_id, r.first_reported, r.delay) for r in jobs.late_trip_alerts_result(spark, out).collect())
+
+    late = ("late", 901, 0, at(8))
+    assert arrive(late, late, ("late", 0, 1000, at(8)), ("fine", 900, 900, at(8))) == [("late", at(8), 1000)]
+    assert arrive(("late", 5000, 0, at(9)), ("other", 2000, 0, at(9))) == [("late", at(8), 1000), ("other", at(9), 2000)]
+    assert arrive(("other", 950, 0, at(7)), ("late", 0, 0, at(10))) == [("late", at(8), 1000), ("other", at(7), 950)]
+    assert len(jobs.late_trip_alerts_result(spark, out).collect()) == 2
