@@ -91,8 +91,9 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
 
     ``documents`` gives texts of known ``lang``. ``declared`` is the markup's language,
     ``suffix`` the two-letter first part of the path or else the last of the host name, both
-    null when absent; ``text_language`` is what the text alone says. Null html and null
-    addresses carry no evidence. Without any document of known language the languages are
+    null when absent; ``text_language`` is what the text alone says, null for pages without
+    letters, which also count for no host. Null html and null addresses carry no evidence; if
+    nothing sets the languages apart, ``language`` is null. Without any document of known language the languages are
     null. One row is returned per input row; other columns are ignored.
     """
     langs, model = learn_languages(documents)
@@ -108,12 +109,14 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
 
     declared = F.regexp_extract(F.lower("html"), r"<html[^>]*\slang\s*=\s*[\"']?([a-z]{2,3})", 1)
     first, last = F.regexp_extract(url, r"://[^/?#]*/([a-z]{2})(?:[/?#]|$)", 1), F.regexp_extract(host, r"\.([a-z]{2})$", 1)
+    # Likelihoods are below one, so only a page without letters has evidence 0.
+    best = F.array_max("evidence")
     seen = stored(
         pages.select(
             "page_id", host.alias("host"), F.substring_index(host, ".", -2).alias("domain"),
             present(declared).alias("declared"), F.coalesce(present(first), present(last)).alias("suffix"),
             text_evidence(F.col("html"), model).alias("evidence"),
-        ).withColumn("guess", F.array_position("evidence", F.array_max("evidence")) - 1),
+        ).withColumn("guess", F.when(best < 0, F.array_position("evidence", best) - 1)),
         "page-evidence",
     )
     n = range(len(langs))
@@ -145,8 +148,9 @@ def identify_languages(pages: DataFrame, documents: DataFrame) -> DataFrame:
     names = F.array(*map(F.lit, langs))
     best = F.array_max("scores")
     weight = F.aggregate("scores", F.lit(0.0), lambda sum_, s: sum_ + F.exp(s - best))
+    told = F.when((F.size("scores") == 1) | (F.array_min("scores") < best), F.array_position("scores", best).cast("int") - 1)
     return joined.withColumn("scores", F.array(*scores)).select(
-        "page_id", F.get(names, F.array_position("scores", best).cast("int") - 1).alias("language"),
+        "page_id", F.get(names, told).alias("language"),
         (1 / weight).alias("confidence"), F.get(names, F.col("guess").cast("int")).alias("text_language"),
         "declared", "suffix", "host",
     )

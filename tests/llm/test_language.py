@@ -34,3 +34,17 @@ def test_languages_of_pages(spark):
     assert got[1000].declared is None and got[1000].suffix is None
     assert language.identify_languages(pages.limit(0), documents).count() == 0
     assert {r.language for r in language.identify_languages(pages, documents.limit(0)).collect()} == {None}
+
+
+def test_pages_without_text_count_for_nothing(spark):
+    """Blank pages say nothing about their host, its other pages or themselves."""
+    rng = random.Random(4)
+    documents = spark.createDataFrame([(lang, prose(rng, lang, 200)) for lang in WORDS for _ in range(5)], "lang string, text string")
+    blank = [(i, "http://quiet.example/", html) for i, html in enumerate([None, "", "<p> 12 </p>"] * 10)]
+    rows = blank + [(100, "http://quiet.example/a", f"<p>{prose(rng, 'fr', 40)}</p>")]
+    schema = "page_id long, url string, html string"
+    got = {r.page_id: r for r in language.identify_languages(spark.createDataFrame(rows, schema), documents).collect()}
+    assert {got[i].text_language for i, *_ in blank} == {None}
+    assert {got[i].language for i in got} == {"fr"}
+    alone = language.identify_languages(spark.createDataFrame(blank, schema), documents).collect()
+    assert {r.language for r in alone} == {None}
