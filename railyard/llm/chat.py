@@ -47,9 +47,16 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 
 
 def rendered_turn(role: Column, text: Column) -> Column:
-    """One turn between its marks; marks inside the text are broken up by a space."""
-    safe = F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
-    return F.concat(F.lit(OPEN), F.coalesce(role, F.lit("unknown")), F.lit("\n"), safe, F.lit(f"{CLOSE}\n"))
+    """One turn between its marks; marks inside role or text are broken up by a space.
+
+    A role is one line: line breaks in it become spaces.
+    """
+
+    def safe(column: Column, absent: str) -> Column:
+        return F.replace(F.coalesce(column, F.lit(absent)), F.lit("<|"), F.lit("< |"))
+
+    name = F.translate(safe(role, "unknown"), "\r\n", "  ")
+    return F.concat(F.lit(OPEN), name, F.lit("\n"), safe(text, ""), F.lit(f"{CLOSE}\n"))
 
 
 def format_chats(conversations: DataFrame) -> DataFrame:
