@@ -173,6 +173,19 @@ def near_links(values: DataFrame, radius: int = 3, part_size: int = PART_SIZE) -
     return cells.select("members").mapInPandas(_search_shards(radius), "a long, b long")
 
 
+def fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """``(fingerprint, root, component_id)``: the group of each fingerprint and its least doc_id."""
+    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    roots = connected_components(near_links(firsts.select("fingerprint"), radius))
+    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
+    linked = firsts.join(members, firsts["fingerprint"] == members["node"]).select("fingerprint", "root", "first")
+    least = linked.groupBy("root").agg(F.min("first").alias("least"))
+    linked = linked.join(least, "root").select("fingerprint", "root", "least")
+    return firsts.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"), F.coalesce("least", "first").alias("component_id")
+    )
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """Fingerprint and group of every document: ``(doc_id, fingerprint, component_id)``.
 
@@ -183,30 +196,25 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3) ->
     no other member has an id. Other columns are ignored.
     """
     prints = stored(documents.select("doc_id", fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(near_links(firsts.select("fingerprint"), radius))
-    members = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
-    linked = firsts.join(members, firsts["fingerprint"] == members["node"]).select("fingerprint", "root", "first")
-    least = linked.groupBy("root").agg(F.min("first").alias("least"))
-    linked = linked.join(least, "root").select("fingerprint", "least")
-    groups = firsts.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("least", "first").alias("component_id")
-    )
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(fingerprint_groups(prints, radius), "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_group(documents: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The documents without their near duplicates: of each group the least doc_id stays.
+    """The documents without their near duplicates: of each group one row stays.
 
-    Rows that repeat a doc_id count as one document. Rows without a doc_id cannot be told
-    apart and are kept.
+    It is the row of the least doc_id, and of these that of the least text hash; rows without
+    a doc_id come last. Rows that share a doc_id but no similar text belong to different
+    groups, so each group keeps its own.
     """
-    first = F.col("doc_id") == F.col("component_id")
-    kept = near_duplicates(documents, shingle, radius).where(first).select("doc_id").distinct()
-    named = documents.where(F.col("doc_id").isNotNull()).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(documents.where(F.col("doc_id").isNull())).select(documents.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("content"))
+    prints = stored(documents.select("doc_id", key.alias("key"), fingerprint(F.col("text"), shingle).alias("fingerprint")), "simhash")
+    best = prints.groupBy("fingerprint").agg(F.min("key").alias("key"))
+    kept = best.join(fingerprint_groups(prints, radius), "fingerprint").groupBy("root").agg(F.min("key").alias("key"))
+    rows = documents.select(F.struct("*").alias("row"), key.alias("key")).select("row", "key.*")
+    names = ["unnamed", "id", "content"]
+    return rows.join(kept.select("key.*"), names, "left_semi").dropDuplicates(names).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -90,4 +90,11 @@ def test_odd_rows(spark):
     got = sorted(((r.doc_id, r.component_id) for r in simhash.near_duplicates(documents).collect()), key=str)
     assert got == [(3, 3), (3, 3), (8, 8), (9, 8), (None, 3), (None, None)]
     kept = simhash.keep_one_per_group(documents).select(F.col("doc_id")).collect()
-    assert sorted((r.doc_id for r in kept), key=str) == [3, 8, None, None]
+    assert sorted((r.doc_id for r in kept), key=str) == [3, 8, None]
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    """Unrelated texts under one id all stay; copies without an id go."""
+    rows = [(1, "a b c d e", "x"), (1, "f g h i j k", "y"), (1, "f g h i j k", "z"), (None, "l m n o", "x"), (None, "l m n o", "y"), (2, "a b c d e", "x")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, key string"))
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(1, "a b c d e"), (1, "f g h i j k"), (None, "l m n o")]
