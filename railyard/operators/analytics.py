@@ -279,3 +279,20 @@ def stop_delay_percentiles(latest_updates: DataFrame, accuracy: int = PERCENTILE
             F.col("_q")[1].cast("bigint").alias("p90"),
         )
     )
+
+
+def operator_punctuality(trips: DataFrame, agencies: DataFrame, late: int = 300) -> DataFrame:
+    """Trips, late trips and mean final delay per route, per operator and for the network.
+
+    ``trips`` has one row per trip with ``agency_id``, ``route_id`` and ``delay``. All levels
+    come from one pass; trips without an operator or route form groups of their own, told
+    apart from the totals by ``level``.
+    """
+    levels = trips.groupingSets([[], ["agency_id"], ["agency_id", "route_id"]], "agency_id", "route_id").agg(
+        F.grouping_id().alias("_totals"), F.count(F.lit(1)).alias("trips"), F.count_if(F.col("delay") > late).alias("late_trips"),
+        F.avg("delay").alias("mean_delay"),
+    )
+    level = F.when(F.col("_totals") == 3, "network").when(F.col("_totals") == 1, "agency").otherwise("route")
+    return levels.join(agencies.select("agency_id", "agency_name"), "agency_id", "left").select(
+        level.alias("level"), "agency_id", "agency_name", "route_id", "trips", "late_trips", "mean_delay"
+    )

@@ -334,3 +334,19 @@ def late_trip_share_by_hour(last_stops: DataFrame, stop_times: DataFrame, thresh
         .agg(F.count(F.lit(1)).alias("trips"), F.count_if("_late").alias("late_trips"))
         .withColumn("late_share", F.col("late_trips") / F.col("trips"))
     )
+
+
+def route_stop_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Distinct lists of stops per route and the number of trips that call at them.
+
+    Both tables hold one timetable load. A trip's pattern is NULL when its order is unknown:
+    a call has no sequence number, or two different calls share one.
+    """
+    calls = stop_times.groupBy("trip_id").agg(F.sort_array(F.collect_set(F.struct("stop_sequence", "stop_id"))).alias("calls"))
+    numbers = F.col("calls.stop_sequence")
+    known = ~F.exists(numbers, lambda n: n.isNull()) & (F.size(F.array_distinct(numbers)) == F.size(numbers))
+    patterns = calls.select("trip_id", F.when(known, F.col("calls.stop_id")).alias("stops"))
+    # Each trip counts once per route, so no distinct count is needed after the join.
+    return trips.select("trip_id", "route_id").distinct().join(patterns, "trip_id").groupBy("route_id", "stops").agg(
+        F.count(F.lit(1)).alias("trips")
+    )

@@ -419,3 +419,21 @@ hours AS (
 SELECT route_id, departure_hour, count(*) AS trips, count(*) FILTER (WHERE late) AS late_trips,
        (count(*) FILTER (WHERE late))::DOUBLE / count(*) AS late_share
 FROM hours GROUP BY ALL"""
+
+
+def route_stop_patterns(spark: SparkSession, root: str, load_day=None) -> DataFrame:
+    """Distinct stopping patterns of each route in one timetable load (default: the latest)."""
+    t = TableSet(spark, root)
+    load = resolve_day(load_day, t.trips, "feed_date")
+    return schedule.route_stop_patterns(t.trips.where(F.col("feed_date") == load), t.stop_times.where(F.col("feed_date") == load))
+
+
+ROUTE_STOP_PATTERNS_SQL = """
+WITH l AS (SELECT max(feed_date) AS load FROM trips),
+calls AS (SELECT DISTINCT trip_id, stop_sequence, stop_id FROM stop_times, l WHERE feed_date = load),
+patterns AS (
+  SELECT trip_id, CASE WHEN count(DISTINCT stop_sequence) = count(*) THEN list(stop_id ORDER BY stop_sequence) END AS stops
+  FROM calls GROUP BY trip_id
+)
+SELECT route_id, stops, count(DISTINCT t.trip_id) AS trips
+FROM trips t JOIN l ON feed_date = load JOIN patterns p ON p.trip_id = t.trip_id GROUP BY ALL"""

@@ -32,6 +32,8 @@ def _norm(value):
         return value.replace(tzinfo=None)
     if isinstance(value, bytearray):
         return bytes(value)
+    if isinstance(value, list):
+        return _key(value)
     return value
 
 

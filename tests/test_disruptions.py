@@ -7,12 +7,14 @@ import datetime as dt
 import pytest
 
 from railyard.operators import disruptions as operators
-from railyard.plans import disruptions
+from railyard.plans import disruptions, schedule
 from tests.oracle import assert_same_rows
 
 CASES = [
     ("missed_connections", disruptions.missed_connections, disruptions.MISSED_CONNECTIONS_SQL),
     ("delay_episodes", disruptions.delay_episodes, disruptions.DELAY_EPISODES_SQL),
+    ("operator_punctuality_report", disruptions.operator_punctuality_report, disruptions.OPERATOR_PUNCTUALITY_REPORT_SQL),
+    ("route_stop_patterns", schedule.route_stop_patterns, schedule.ROUTE_STOP_PATTERNS_SQL),
     ("feed_prediction_accuracy", disruptions.feed_prediction_accuracy, disruptions.FEED_PREDICTION_ACCURACY_SQL),
 ]
 
