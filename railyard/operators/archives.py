@@ -1,10 +1,10 @@
 """Timetable archives (GTFS zips of comma-separated files) to member files, records and tables.
 
 Zip and CSV decoding run on the executors in ``mapInArrow``; one task handles whole
-archives, since a compressed stream does not split. Members are read as streams, so a task
-never holds a whole uncompressed member, and records leave the worker as Arrow batches of
-``(path, member, table_name, record_no, cells)``. Record 0 is the header. Everything after
-that (binding cells to columns by header name, type inference, typing) is Spark SQL.
+archives, since a compressed stream does not split. Members are read as streams: each is
+first read through to check it, then again for its records, which leave the worker in Arrow
+batches, each with its member's header. Record 0 is the header itself. Everything after that
+(binding cells to columns by header name, type inference, typing) is Spark SQL.
 """
 
 from __future__ import annotations
@@ -29,24 +29,22 @@ BATCH_BYTES = 32 * 1024 * 1024
 # Largest cell, in characters, that the CSV reader accepts.
 MAX_CELL_CHARS = 64 * 1024 * 1024
 
-MEMBERS = T.StructType(
+# Bytes read from a member at a time, and the most that one row of a landed member holds.
+READ_BYTES = 1024 * 1024
+PIECE_BYTES = 64 * 1024 * 1024
+
+UNPACKED = T.StructType(
     [
         T.StructField("path", T.StringType()),
         T.StructField("opened", T.BooleanType()),
         T.StructField("member", T.StringType()),
         T.StructField("length", T.LongType()),
+        T.StructField("piece", T.LongType()),
         T.StructField("content", T.BinaryType()),
-    ]
-)
-
-RECORDS = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("opened", T.BooleanType()),
-        T.StructField("member", T.StringType()),
         T.StructField("table_name", T.StringType()),
         T.StructField("record_no", T.LongType()),
         T.StructField("cells", T.ArrayType(T.StringType())),
+        T.StructField("header", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -73,91 +71,84 @@ def _open_archive(content: bytes):
         return None
 
 
-def _read_member(archive, info) -> bytes | None:
-    """A member's bytes, or None if they are damaged."""
+def _intact_length(archive, info) -> int | None:
+    """A member's uncompressed length, or None if its bytes are damaged."""
     import zipfile
     import zlib
 
+    length = 0
     try:
-        return archive.read(info)
+        with archive.open(info) as stream:
+            while chunk := stream.read(READ_BYTES):
+                length += len(chunk)
     except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError, RuntimeError):
         return None
+    return length
 
 
-def _member_batches(batches):
-    import pyarrow as pa
+def _member_rows(archive, info, piece_bytes: int | None):
+    """A member's bytes as rows of at most ``piece_bytes`` each; an empty member gives one row."""
+    with archive.open(info) as stream:
+        content, piece = stream.read(piece_bytes), 0
+        while content or piece == 0:
+            yield {"piece": piece, "content": content}
+            content, piece = stream.read(piece_bytes), piece + 1
 
-    schema = pa.schema(
-        [("path", pa.string()), ("opened", pa.bool_()), ("member", pa.string()),
-         ("length", pa.int64()), ("content", pa.binary())]
-    )
-    rows, size = [], 0
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, content in zip(cols["path"], cols["content"]):
-            archive = _open_archive(content)
-            rows.append({"path": path, "opened": archive is not None})
-            if archive is None:
-                continue
-            for info in archive.infolist():
-                if info.filename.endswith("/"):
-                    continue
-                data = _read_member(archive, info)
-                if data is None:
-                    rows.append({"path": path, "opened": False, "member": info.filename})
-                    continue
-                rows.append({"path": path, "opened": True, "member": info.filename,
-                             "length": len(data), "content": data})
-                size += len(data)
-                if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                    rows, size = [], 0
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows, schema=schema)
-
-
-def _record_batches_for(tables):
-    allowed = frozenset(tables)
 
-    def run(batches):
-        import csv
-        import io
+def _record_rows(archive, info, table: str):
+    """A member's CSV records, each with the member's header."""
+    import csv
+    import io
+
+    csv.field_size_limit(MAX_CELL_CHARS)
+    with archive.open(info) as stream:
+        text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+        header, number = None, 0
+        for cells in csv.reader(text, quoting=csv.QUOTE_NOTNULL):
+            if cells:
+                header = header or cells
+                yield {"table_name": table, "record_no": number, "cells": cells, "header": header}
+                number += 1
+
+
+def _archive_rows(path: str, content: bytes, tables: frozenset, land: bool, piece_bytes: int | None):
+    """A status row, then each member's bytes (if ``land``) and the records of ``tables``."""
+    archive = _open_archive(content)
+    yield {"path": path, "opened": archive is not None}
+    for info in archive.infolist() if archive else ():
+        table = member_table_name(info.filename)
+        if info.filename.endswith("/") or not (land or table in tables):
+            continue
+        length = _intact_length(archive, info)
+        common = {"path": path, "opened": length is not None, "member": info.filename, "length": length}
+        if length is None:
+            yield common
+            continue
+        if land:
+            for row in _member_rows(archive, info, piece_bytes):
+                yield common | row
+        if table in tables:
+            for row in _record_rows(archive, info, table):
+                yield common | row
+
+
+def _unpack(tables, land: bool, piece_bytes: int | None = None):
+    wanted = frozenset(tables)
 
+    def run(batches):
         import pyarrow as pa
+        from pyspark.sql.pandas.types import to_arrow_schema
 
-        csv.field_size_limit(MAX_CELL_CHARS)
-        schema = pa.schema(
-            [("path", pa.string()), ("opened", pa.bool_()), ("member", pa.string()), ("table_name", pa.string()),
-             ("record_no", pa.int64()), ("cells", pa.list_(pa.string()))]
-        )
-        rows = []
+        schema = to_arrow_schema(UNPACKED)
+        rows, size = [], 0
         for batch in batches:
-            cols = batch.to_pydict()
-            for path, content in zip(cols["path"], cols["content"]):
-                archive = _open_archive(content)
-                rows.append({"path": path, "opened": archive is not None})
-                if archive is None:
-                    continue
-                for info in archive.infolist():
-                    name = info.filename
-                    table = member_table_name(name)
-                    if name.endswith("/") or table not in allowed:
-                        continue
-                    data = _read_member(archive, info)
-                    if data is None:
-                        rows.append({"path": path, "opened": False, "member": name})
-                        continue
-                    text = io.TextIOWrapper(io.BytesIO(data), encoding="utf-8-sig", errors="replace", newline="")
-                    number = 0
-                    for cells in csv.reader(text, quoting=csv.QUOTE_NOTNULL):
-                        if not cells:
-                            continue
-                        rows.append({"path": path, "opened": True, "member": name, "table_name": table,
-                                     "record_no": number, "cells": cells})
-                        number += 1
-                        if len(rows) >= BATCH_ROWS:
-                            yield pa.RecordBatch.from_pylist(rows, schema=schema)
-                            rows = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                for row in _archive_rows(path, content.as_py(), wanted, land, piece_bytes):
+                    rows.append(row)
+                    size += len(row.get("content") or b"")
+                    if len(rows) >= BATCH_ROWS or size >= BATCH_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                        rows, size = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -174,12 +165,27 @@ def _ship(df: DataFrame) -> DataFrame:
 
 def unzip_archives(archives: DataFrame) -> DataFrame:
     """Status rows (one per archive) and member rows (one per file, directories skipped)."""
-    return _ship(archives).mapInArrow(_member_batches, MEMBERS)
+    return _ship(archives).mapInArrow(_unpack((), land=True), UNPACKED)
+
+
+def unpack_archives(archives: DataFrame, tables=GTFS_TABLES) -> DataFrame:
+    """What ``unzip_archives`` and ``parse_records`` give, from one pass over the archives.
+
+    A member of over ``PIECE_BYTES`` is spread over several rows, numbered by ``piece``.
+    """
+    return _ship(archives).mapInArrow(_unpack(tables, land=True, piece_bytes=PIECE_BYTES), UNPACKED)
 
 
 def members(unzipped: DataFrame) -> DataFrame:
     """Member files of the archives that open: path, member, uncompressed length and bytes."""
-    return unzipped.where(F.col("opened") & F.col("member").isNotNull()).select("path", "member", "length", "content")
+    return member_pieces(unzipped).drop("piece")
+
+
+def member_pieces(unpacked: DataFrame) -> DataFrame:
+    """Member files in pieces: path, member, length of the whole member, number and bytes of the piece."""
+    return unpacked.where(F.col("opened") & F.col("piece").isNotNull()).select(
+        "path", "member", "length", "piece", "content"
+    )
 
 
 def unreadable_archives(unzipped_or_records: DataFrame) -> DataFrame:
@@ -200,26 +206,21 @@ def parse_records(archives: DataFrame, tables=GTFS_TABLES) -> DataFrame:
 
     Also one status row per archive (``record_no`` NULL) telling whether it opened.
     """
-    return _ship(archives).mapInArrow(_record_batches_for(tables), RECORDS)
+    return _ship(archives).mapInArrow(_unpack(tables, land=False), UNPACKED)
 
 
 def data_records(records: DataFrame) -> DataFrame:
-    """Data records of the members (the header record left out)."""
+    """Data records of the members with their header (the header record itself left out)."""
     return records.where(F.col("record_no") > 0)
 
 
 def headers(records: DataFrame) -> DataFrame:
     """One row per member: its header cells."""
     return records.where(F.col("record_no") == 0).select(
-        "path", "member", "table_name", F.col("cells").alias("header")
+        "path", "member", "table_name", "header"
     )
 
 
-def with_headers(records: DataFrame) -> DataFrame:
-    """Data records with their member's header; one header row per member is joined."""
-    return data_records(records).join(headers(records).drop("table_name"), ["path", "member"])
-
-
 def cell(name: str) -> F.Column:
     """The cell of column ``name`` by header position; NULL if the header lacks it."""
     return F.get(F.col("cells"), F.array_position(F.col("header"), F.lit(name)).cast("int") - 1)

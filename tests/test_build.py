@@ -128,4 +128,7 @@ def test_late_timetable_rewrites_only_its_days(spark, small_root, scratch):
         assert build.run_late_timetable(t.stop_updates, t.trips, load, root) == [load, dt.date(2026, 8, 10)]
         assert_same_rows(build.read_fact(spark, root), small_root, gold.ALL_FACTS_SQL)
     after = files()
-    assert {day for day in after if after[day] != before.get(day)} == {"date=2026-08-09", "date=2026-08-10"}
+    # A day without facts, before and after, has no files to rewrite.
+    holding = {f"date={r.date}" for r in build.read_fact(spark, root).select("date").distinct().collect()}
+    rewritten = {"date=2026-08-09", "date=2026-08-10"} & holding
+    assert rewritten and {day for day in after if after[day] != before.get(day)} == rewritten

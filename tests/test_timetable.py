@@ -76,7 +76,7 @@ def test_python_and_spark_table_names_agree(spark):
 
 def test_records_bind_by_name(spark):
     records = ar.parse_records(_archives(spark))
-    bound = ar.with_headers(records.where(F.col("table_name") == "trips"))
+    bound = ar.data_records(records.where(F.col("table_name") == "trips"))
     columns = ar.table_columns("trips", [])
     got = sorted(tuple(r) for r in ar.typed_table(bound, columns).drop("block_id").collect())
     d1, d2 = dt.date(2026, 8, 4), dt.date(2026, 8, 6)
@@ -89,6 +89,18 @@ def test_records_bind_by_name(spark):
     ])
 
 
+def test_large_member_lands_in_pieces(spark, monkeypatch):
+    """Pieces put together are the member, and its records are parsed from the same pass."""
+    monkeypatch.setattr(ar, "PIECE_BYTES", 50)
+    unpacked = ar.unpack_archives(_archives(spark).where(F.col("path").contains("2026-08-04"))).persist()
+    pieces = ar.member_pieces(unpacked.where(F.col("member") == "trips.txt")).orderBy("piece").collect()
+    assert len(pieces) > 2 and [r.piece for r in pieces] == list(range(len(pieces)))
+    assert b"".join(bytes(r.content) for r in pieces) == TRIPS_A.encode("utf-8")
+    assert {r.length for r in pieces} == {len(TRIPS_A.encode("utf-8"))}
+    assert ar.data_records(unpacked.where(F.col("table_name") == "trips")).count() == 3
+    unpacked.unpersist()
+
+
 def test_inferred_types(spark):
     rows = ["flag,num,yn,code,clock,late,early"]
     for i in range(10_000):
