@@ -1,8 +1,9 @@
 """Making the executor-side decoders available to Python workers.
 
-The functions that run inside ``mapInArrow`` (snapshot and archive decoding) live in two
-modules. They are registered to be pickled by value, so each task carries their code and
-the workers need no copy of this package, no extra files and no particular working folder.
+The functions that run inside ``mapInArrow`` (snapshot and archive decoding) or a pandas UDF
+(route names) live in a few modules. They are registered to be pickled by value, so each task
+carries their code and the workers need no copy of this package, no extra files and no
+particular working folder.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ def ship_package(spark: SparkSession) -> None:
     global _registered
     if _registered:
         return
-    from railyard.operators import archives, realtime
+    from railyard.operators import archives, lines, realtime
 
-    for module in (archives, realtime):
+    for module in (archives, lines, realtime):
         cloudpickle.register_pickle_by_value(module)
     _registered = True
 
