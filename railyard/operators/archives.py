@@ -297,8 +297,9 @@ def table_columns(table: str, header_names, renames: dict[str, str] | None = Non
     return [*pinned.items(), *((name, "string") for name in sorted(extra))]
 
 
-def typed_table(bound: DataFrame, columns: list[tuple[str, str]], renames: dict[str, str] | None = None) -> DataFrame:
-    """Records with headers as a typed table: ``load_date`` plus one column per entry.
+def typed_table(bound: DataFrame, columns: list[tuple[str, str]], renames: dict[str, str] | None = None,
+                *labels: F.Column) -> DataFrame:
+    """Records with headers as a typed table: ``labels``, ``load_date`` and one column per entry.
 
     ``renames`` maps a file column to its stored name, as calendar_dates' ``date`` is
     stored as ``service_date`` to keep it apart from the partition column.
@@ -309,4 +310,4 @@ def typed_table(bound: DataFrame, columns: list[tuple[str, str]], renames: dict[
     for name, kind in columns:
         source = source_of.get(name, name)
         selected.append(typed_cell(cell(source), kind).alias(name))
-    return bound.select(path_date("path", ARCHIVE_DAY_PATTERN).alias("load_date"), *selected)
+    return bound.select(*labels, path_date("path", ARCHIVE_DAY_PATTERN).alias("load_date"), *selected)

@@ -28,11 +28,12 @@ def running_services(calendar_dates: DataFrame) -> DataFrame:
     )
 
 
-def scheduled_trips_by_day(day_loads: DataFrame, trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+def scheduled_trips_by_day(day_loads: DataFrame, trips: DataFrame, calendar_dates: DataFrame,
+                           attributes: tuple[str, ...] = ("route_id",)) -> DataFrame:
     """Trips of the load in effect on each day whose service runs that day.
 
     ``day_loads`` maps ``service_date`` to ``feed_date`` (one row per day, broadcast).
-    Returns ``(service_date, feed_date, trip_id, route_id)``, one row per trip row.
+    Returns ``(service_date, feed_date, trip_id)`` and ``attributes``, one row per trip row.
     """
     running = running_services(used_loads(calendar_dates, day_loads)).join(
         F.broadcast(day_loads), ["feed_date", "service_date"]
@@ -40,28 +41,32 @@ def scheduled_trips_by_day(day_loads: DataFrame, trips: DataFrame, calendar_date
     # A service may carry a large share of the trips. The running services are an aggregate
     # of a few rows per service and day: adaptive execution measures that side after its
     # shuffle and broadcasts it when small, and splits a hot service's partition when not.
-    trips_used = used_loads(trips, day_loads).select("feed_date", "service_id", "trip_id", "route_id")
+    trips_used = used_loads(trips, day_loads).select("feed_date", "service_id", "trip_id", *attributes)
     return trips_used.join(running, ["feed_date", "service_id"]).select(
-        "service_date", "feed_date", "trip_id", "route_id"
+        "service_date", "feed_date", "trip_id", *attributes
     )
 
 
-def trips_per_route_day(trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
-    """Distinct scheduled trips per route on every service day of the timetable span."""
+def service_day_loads(trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Every service day of the timetable span with the load in effect on it."""
     first = trips.select(F.min("feed_date")).scalar()
     last = calendar_dates.select(F.max(yyyymmdd_to_date("service_date"))).scalar()
     days = trips.sparkSession.range(1).select(
         F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY"))).alias("service_date")
     )
-    day_loads = load_for_days(days, trips.select("feed_date"), "service_date")
+    return load_for_days(days, trips.select("feed_date"), "service_date")
+
+
+def trips_per_route_day(trips: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """Distinct scheduled trips per route on every service day of the timetable span."""
     return (
-        scheduled_trips_by_day(day_loads, trips, calendar_dates)
+        scheduled_trips_by_day(service_day_loads(trips, calendar_dates), trips, calendar_dates)
         .groupBy("service_date", "route_id")
         .agg(F.countDistinct("trip_id").alias("trips"))
     )
 
 
-def _day_load(day, table: DataFrame) -> DataFrame:
+def day_load(day, table: DataFrame) -> DataFrame:
     """One-row map from ``day`` to the load of ``table`` in effect on it."""
     day = as_date(day)
     latest = table.where(F.col("feed_date") <= day).select(F.max("feed_date")).scalar()
@@ -76,7 +81,7 @@ def stop_headways(stop_times: DataFrame, trips: DataFrame, calendar_dates: DataF
     The gap window runs over a stop's distinct departure seconds, which are bounded by the
     seconds of a service day, not by the number of trips calling there.
     """
-    day_loads = _day_load(day, stop_times)
+    day_loads = day_load(day, stop_times)
     running = scheduled_trips_by_day(day_loads, trips, calendar_dates).select("feed_date", "trip_id").distinct()
     calls = (
         used_loads(stop_times, day_loads)

@@ -25,7 +25,7 @@ def trips_per_route_day(spark: SparkSession, root: str) -> DataFrame:
     return schedule.trips_per_route_day(t.trips, t.calendar_dates)
 
 
-_RUNNING = """
+RUNNING_SERVICES = """
 running AS (
   SELECT feed_date, service_id, strptime(CAST(service_date AS VARCHAR), '%Y%m%d')::DATE AS service_date
   FROM calendar_dates GROUP BY ALL
@@ -33,7 +33,7 @@ running AS (
 )"""
 
 TRIPS_PER_ROUTE_DAY_SQL = """
-WITH""" + _RUNNING + """,
+WITH""" + RUNNING_SERVICES + """,
 days AS (
   SELECT CAST(d AS DATE) AS service_date FROM generate_series(
     (SELECT min(feed_date) FROM trips)::TIMESTAMP,
@@ -60,7 +60,7 @@ def stop_headways(spark: SparkSession, root: str, day=None) -> DataFrame:
 _CLOCK = "'^([0-9]{1,6}):([0-9][0-9]):([0-9][0-9])$'"
 
 
-def _seconds_sql(column: str) -> str:
+def seconds_sql(column: str) -> str:
     return (
         f"CASE WHEN regexp_matches({column}, {_CLOCK}) THEN "
         f"CAST(regexp_extract({column}, {_CLOCK}, 1) AS BIGINT) * 3600 + "
@@ -70,7 +70,7 @@ def _seconds_sql(column: str) -> str:
 
 
 STOP_HEADWAYS_SQL = """
-WITH""" + _RUNNING + """,
+WITH""" + RUNNING_SERVICES + """,
 d AS (SELECT max(feed_date) AS day FROM stop_times),
 l AS (SELECT max(feed_date) AS feed_date FROM stop_times, d WHERE feed_date <= d.day),
 run_trips AS (
@@ -79,7 +79,7 @@ run_trips AS (
   WHERE t.feed_date = l.feed_date AND t.service_id = r.service_id
 ),
 calls AS (
-  SELECT st.stop_id, """ + _seconds_sql("st.departure_time") + """ AS seconds
+  SELECT st.stop_id, """ + seconds_sql("st.departure_time") + """ AS seconds
   FROM stop_times st, l
   WHERE st.feed_date = l.feed_date AND st.departure_time IS NOT NULL
     AND st.trip_id IN (SELECT trip_id FROM run_trips)
@@ -100,9 +100,9 @@ def scheduled_trip_duration(spark: SparkSession, root: str) -> DataFrame:
 
 SCHEDULED_TRIP_DURATION_SQL = """
 SELECT feed_date, trip_id, count(*) AS calls,
-  min(""" + _seconds_sql("departure_time") + """) AS first_departure,
-  max(""" + _seconds_sql("arrival_time") + """) AS last_arrival,
-  max(""" + _seconds_sql("arrival_time") + """) - min(""" + _seconds_sql("departure_time") + """) AS duration_seconds
+  min(""" + seconds_sql("departure_time") + """) AS first_departure,
+  max(""" + seconds_sql("arrival_time") + """) AS last_arrival,
+  max(""" + seconds_sql("arrival_time") + """) - min(""" + seconds_sql("departure_time") + """) AS duration_seconds
 FROM stop_times GROUP BY feed_date, trip_id"""
 
 
@@ -134,7 +134,7 @@ def realtime_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 REALTIME_COVERAGE_SQL = """
-WITH""" + _RUNNING + """,
+WITH""" + RUNNING_SERVICES + """,
 latest AS (
   SELECT s.* FROM stop_updates s
   JOIN (SELECT date, max(recuperation_date) AS m FROM stop_updates GROUP BY date) x
@@ -170,7 +170,7 @@ WITH d AS (SELECT max(date) AS day FROM stop_updates),
 upd AS (SELECT s.* FROM stop_updates s, d WHERE s.date = d.day),
 latest AS (SELECT * FROM upd WHERE recuperation_date = (SELECT max(recuperation_date) FROM upd) AND arrival_time IS NOT NULL),
 st AS (
-  SELECT trip_id, stop_id, """ + _seconds_sql("arrival_time") + """ AS secs FROM stop_times
+  SELECT trip_id, stop_id, """ + seconds_sql("arrival_time") + """ AS secs FROM stop_times
   WHERE feed_date = (SELECT max(feed_date) FROM stop_times, d WHERE feed_date <= d.day)
 ),
 j AS (
@@ -308,7 +308,7 @@ upd AS (SELECT s.* FROM stop_updates s, d WHERE s.date = d.day),
 latest AS (SELECT * FROM upd WHERE recuperation_date = (SELECT max(recuperation_date) FROM upd)
            AND arrival_time IS NOT NULL AND departure_time IS NOT NULL),
 st AS (
-  SELECT trip_id, stop_id, (""" + _seconds_sql("departure_time") + ") - (" + _seconds_sql("arrival_time") + """) AS sched
+  SELECT trip_id, stop_id, (""" + seconds_sql("departure_time") + ") - (" + seconds_sql("arrival_time") + """) AS sched
   FROM stop_times WHERE feed_date = (SELECT max(feed_date) FROM stop_times, d WHERE feed_date <= d.day)
 )
 SELECT u.stop_id, count(*) AS calls,
@@ -350,7 +350,7 @@ def delay_propagation_by_block(spark: SparkSession, root: str, day=None) -> Data
 
 
 DELAY_PROPAGATION_BY_BLOCK_SQL = """
-WITH""" + _RUNNING + """,
+WITH""" + RUNNING_SERVICES + """,
 cov_latest AS (
   SELECT s.* FROM stop_updates s
   JOIN (SELECT date, max(recuperation_date) AS m FROM stop_updates GROUP BY date) x
@@ -375,8 +375,8 @@ run AS (
 blocks AS (SELECT DISTINCT t.block_id, t.trip_id FROM trips t, l WHERE t.feed_date = l.feed_date
            AND t.block_id IS NOT NULL AND t.trip_id IN (SELECT trip_id FROM run)),
 bounds AS (
-  SELECT trip_id, min(""" + _seconds_sql("departure_time") + """) AS first_departure,
-         max(""" + _seconds_sql("arrival_time") + """) AS last_arrival
+  SELECT trip_id, min(""" + seconds_sql("departure_time") + """) AS first_departure,
+         max(""" + seconds_sql("arrival_time") + """) AS last_arrival
   FROM stop_times, l WHERE stop_times.feed_date = l.feed_date AND trip_id IN (SELECT trip_id FROM run) GROUP BY trip_id
 ),
 seq AS (SELECT b.block_id, b.trip_id, x.first_departure, x.last_arrival FROM blocks b JOIN bounds x USING (trip_id)),
@@ -409,7 +409,7 @@ def late_trip_share_by_hour(spark: SparkSession, root: str, first=None, last=Non
 LATE_TRIP_SHARE_BY_HOUR_SQL = gold.FACTS_OF_ALL_DAYS + """,
 ended AS (SELECT date, trip_id, route_id, coalesce(bool_or(trip_delay > 300), false) AS late FROM last_stops GROUP BY ALL),
 starts AS (
-  SELECT feed_date, trip_id, min(""" + _seconds_sql("departure_time") + """) AS secs FROM stop_times GROUP BY ALL
+  SELECT feed_date, trip_id, min(""" + seconds_sql("departure_time") + """) AS secs FROM stop_times GROUP BY ALL
 ),
 hours AS (
   SELECT e.*, CAST(s.secs // 3600 % 24 AS INT) AS departure_hour FROM ended e

@@ -1,4 +1,4 @@
-"""Feed health against plain Python, and line names that match in spelling or in reverse."""
+"""Feed health, the merged timetable of several feeds, and line names that match in spelling or in reverse."""
 
 from __future__ import annotations
 
@@ -9,12 +9,14 @@ import zipfile
 from railyard.operators.feeds import feed_health
 from railyard.operators.lines import match_line_names
 from railyard.operators.realtime import feed_message_class
+from railyard.plans.timetable import merge_feed_timetables
 
 
-def _zip(text: str) -> bytearray:
+def _zip(trips: str, **others: str) -> bytearray:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
-        archive.writestr("trips.txt", text)
+        for table, text in {"trips": trips, **others}.items():
+            archive.writestr(f"{table}.txt", text)
     return bytearray(buffer.getvalue())
 
 
@@ -43,6 +45,33 @@ def test_feed_health_fills_silent_days(spark):
     }
 
 
+def test_merged_timetable_keeps_ids_apart(spark, scratch):
+    """Made up: two feeds that use the same ids, a copy cut off on purpose, and loads that are older or later than the ones to take."""
+    def at(hour):
+        return dt.datetime(2026, 8, 5, hour, tzinfo=dt.timezone.utc)
+
+    first = _zip(
+        'trip_id,route_id\n1,R\n1,R\n2,\n,R\n""\n', routes="route_long_name,route_id\nB - C,R\nA - C,R\n,R\n",
+        stops="stop_id,stop_name\n003,Zed\n003,Port\n004,\n005,Quay\n",
+        stop_times="trip_id,stop_id,stop_sequence\n1,004,1\n1,003,1\n1,005,9\n1,003,9\n1,005,oops\n",
+    )
+    second = _zip("route_id,trip_id\nR,1\n", stops="stop_id,stop_name\n003,Elsewhere\n", stop_times="stop_sequence,trip_id,stop_id\n7,1,003\n")
+    rows = [
+        ("raw/2026-08-03/K1_gtfs.zip", at(1), _zip("trip_id\nold\n")), ("raw/2026-08-04/K1_gtfs.zip", at(2), first),
+        ("raw/2026-08-05/K1_gtfs.zip", at(3), first[:-40]), ("raw/2026-08-06/K1_gtfs.zip", at(4), _zip("trip_id\nnew\n")),
+        ("raw/2026-08-05/K2_a.zip", at(5), second), ("raw/2026-08-05/K2_b.zip", at(4), _zip("trip_id\nearlier\n")),
+    ]
+    table = spark.createDataFrame([(p, f, len(c), c) for p, f, c in rows], "path string, fetched_at timestamp, length long, content binary")
+    table.write.parquet(f"{scratch}/timetable_archives.parquet")
+    got = {tuple(r) for r in merge_feed_timetables(spark, scratch, "2026-08-05", f"{scratch}/out").collect()}
+    assert got == {
+        ("K1", "1", dt.date(2026, 8, 4), "A - C", 5, "Port", "Port"), ("K1", "2", dt.date(2026, 8, 4), None, 0, None, None),
+        ("K2", "1", dt.date(2026, 8, 5), None, 1, "Elsewhere", "Elsewhere"),
+    }
+    stops = spark.read.parquet(f"{scratch}/out/network/stops")
+    assert {(r.feed, r.stop_name) for r in stops.where("stop_id = '003'").collect()} == {("K1", "Zed"), ("K1", "Port"), ("K2", "Elsewhere")}
+
+
 def test_line_names(spark):
     routes = spark.createDataFrame([
         ("R2", "\u00c9a - Bo"), ("R1", " BO \u2013  ea"), ("R3", "Ea-Bo"), ("R4", None), ("R5", "E\u0301a \u2014 bo - "), ("R2", "\u00c9a - Bo"),
