@@ -23,11 +23,17 @@ from railyard.sources.objects import relative_path
 BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+# Snapshot bytes that one micro-batch takes up. A backlog of any number of files is then worked
+# off in few batches, each of which fits the cluster's memory and keeps all its cores busy.
+BATCH_BYTES = 256 * 1024 * 1024
+
+
 def snapshot_stream(spark: SparkSession, bronze_root: str, pattern: str = "*.pb",
                     files_per_batch: int | None = None) -> DataFrame:
     """New snapshot files under ``bronze_root`` as a stream of ``(path, length, content)``.
 
-    ``path`` is relative to ``bronze_root``'s parent layout (as stored in bronze).
+    ``path`` is relative to ``bronze_root``'s parent layout (as stored in bronze). A batch
+    takes ``files_per_batch`` files or, by default, as many as hold ``BATCH_BYTES``.
     """
     reader = (
         spark.readStream.format("binaryFile")
@@ -37,6 +43,8 @@ def snapshot_stream(spark: SparkSession, bronze_root: str, pattern: str = "*.pb"
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.load(bronze_root)
 
 

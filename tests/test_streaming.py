@@ -60,6 +60,22 @@ def test_incremental_restart_is_exactly_once(spark, small_root, scratch):
     assert len(rejects) == realtime.snapshot_rejects(spark, small_root).count()
 
 
+def test_backlog_is_taken_up_by_size(spark, small_root, scratch, monkeypatch):
+    """By default a batch takes as many snapshots as hold the batch size, not a number of files."""
+    landing = os.path.join(scratch, "landing")
+    _write_snapshot_files(spark, small_root, landing)
+    snapshots = TableSet(spark, small_root).rt_snapshots
+    total, files = snapshots.agg(F.sum(F.octet_length("content")), F.count(F.lit(1))).first()
+    expected = _rows(realtime.stop_updates_with_path_of(spark, small_root))
+    for size, fewest, most in ((total, 1, 1), (total // 4 + 1, 3, 8)):
+        monkeypatch.setattr(jobs, "BATCH_BYTES", size)
+        out = os.path.join(scratch, f"out-{size}")
+        jobs.start_incremental_trip_updates(spark, f"{landing}/bronze", landing, out).awaitTermination()
+        batches = [name for name in os.listdir(f"{out}/rejects") if name.startswith("batch_id=")]
+        assert fewest <= len(batches) <= most < files
+        assert _rows(jobs.incremental_updates(spark, out)) == expected
+
+
 def test_streaming_train_delay_equals_batch(spark, medium_root, scratch):
     landing = os.path.join(scratch, "landing")
     updates = TableSet(spark, medium_root).stop_updates
