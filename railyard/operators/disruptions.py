@@ -34,26 +34,43 @@ def shortest_walks(stops: DataFrame, transfers: DataFrame) -> DataFrame:
     return walks.unionByName(own.distinct()).groupBy("from_stop_id", "to_stop_id").agg(F.min("walk").alias("walk"))
 
 
+def walks_with_trains(arrivals: DataFrame, departures: DataFrame, transfers: DataFrame) -> DataFrame:
+    """The shortest walks between stops with trains, with the number of ``arrivals`` and ``departures``."""
+    coming = arrivals.groupBy(F.col("stop_id").alias("from_stop_id")).agg(F.count(F.lit(1)).alias("arrivals"))
+    leaving = departures.groupBy(F.col("stop_id").alias("to_stop_id")).agg(F.count(F.lit(1)).alias("departures"))
+    return shortest_walks(arrivals, transfers).join(coming, "from_stop_id").join(leaving, "to_stop_id")
+
+
 def missed_connections(updates: DataFrame, transfers: DataFrame, within: int = CONNECTION_SECONDS) -> DataFrame:
     """Planned connections per pair of stops, and how many are missed as reported.
 
-    ``updates`` is one snapshot. Departures are dealt into time bins as long as a connection
-    may take, and each arrival meets only the two bins its connections can lie in, so a hub's
-    trains are never all compared with each other.
+    ``updates`` is one snapshot. Trains are dealt into time bins as long as a connection may
+    take, and each meets only the two bins its connections can lie in, so a hub's trains are
+    never all compared with each other. Of the two stops of a walk, the one with fewer trains
+    has them repeated for the walk; a hub with many walks does not repeat its own for each.
     """
     arrivals, departures = _events(updates, "arrival"), _events(updates, "departure")
-    ready = F.col("planned") + F.col("walk")
-    changes = (
-        arrivals.join(shortest_walks(arrivals, transfers), F.col("stop_id") == F.col("from_stop_id"))
-        .select("trip_id", "from_stop_id", "to_stop_id", "walk", "reported", ready.alias("ready"))
-        .withColumn("bin", F.explode(F.array(F.floor(F.col("ready") / within), F.floor(F.col("ready") / within) + 1)))
+    coming = arrivals.withColumnRenamed("stop_id", "from_stop_id")
+    leaving = departures.withColumnsRenamed({"stop_id": "to_stop_id", "trip_id": "next_trip_id", "planned": "leaves", "reported": "left"})
+    walks = walks_with_trains(arrivals, departures, transfers)
+
+    def time_bin(at: Column) -> Column:
+        return F.floor(at / within)
+
+    def either(first: Column, second: Column) -> Column:
+        return F.explode(F.array(first, second))
+
+    planned, leaves, walk = F.col("planned"), F.col("leaves"), F.col("walk")
+    to_departures = (
+        coming.join(walks.where("arrivals <= departures"), "from_stop_id").withColumn("bin", time_bin(planned + walk))
+        .join(leaving.withColumn("bin", either(time_bin(leaves), time_bin(leaves) - 1)), ["to_stop_id", "bin"])
     )
-    leaving = departures.select(
-        F.col("stop_id").alias("to_stop_id"), F.floor(F.col("planned") / within).alias("bin"), F.col("trip_id").alias("next_trip_id"),
-        F.col("planned").alias("leaves"), F.col("reported").alias("left"),
+    to_arrivals = (
+        leaving.join(walks.where("arrivals > departures"), "to_stop_id").withColumn("bin", time_bin(leaves - walk))
+        .join(coming.withColumn("bin", either(time_bin(planned), time_bin(planned) + 1)), ["from_stop_id", "bin"])
     )
-    connections = changes.join(leaving, ["to_stop_id", "bin"]).where(
-        (F.col("leaves") - F.col("ready")).between(0, within) & (F.col("trip_id") != F.col("next_trip_id"))
+    connections = to_departures.unionByName(to_arrivals).where(
+        (leaves - walk - planned).between(0, within) & (F.col("trip_id") != F.col("next_trip_id"))
     )
     missed = F.count_if(F.col("left") - F.col("reported") < F.col("walk"))
     counted = connections.groupBy("from_stop_id", "to_stop_id").agg(F.count(F.lit(1)).alias("connections"), missed.alias("missed"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from railyard.operators import disruptions as operators
 from railyard.plans import disruptions, schedule
@@ -24,6 +25,38 @@ def test_matches_sql(spark, medium_root, name, job, sql):
     assert assert_same_rows(job(spark, medium_root), medium_root, sql) > 0
 
 
+def test_busy_stop_with_many_walks(spark):
+    """Each connection counts once, whichever of its two stops has more trains.
+
+    For a walk only the trains of the quieter stop are repeated: here 200 walks lead to and
+    from a stop with 300 trains, and each other stop has one train.
+    """
+    start = dt.datetime(2026, 8, 4, 8)
+    rows = [(f"h{i}", "HUB", at := start + dt.timedelta(seconds=7 * i), i % 5 * 60, at, i % 3 * 60) for i in range(300)]
+    rows += [(f"s{i}", f"S{i}", at := start + dt.timedelta(seconds=11 * i), i % 4 * 60, at, 0) for i in range(200)]
+    updates = spark.createDataFrame(rows, "trip_id string, stop_id string, arrival_time timestamp_ntz, arrival_delay long, departure_time timestamp_ntz, departure_delay long")
+    walks = [(a, b, 2, 60 + i % 3) for i in range(200) for a, b in (("HUB", f"S{i}"), (f"S{i}", "HUB"))]
+    transfers = spark.createDataFrame(walks, "from_stop_id string, to_stop_id string, transfer_type int, min_transfer_time long")
+    expected = {}
+    steps = {(a, b): w for a, b, _, w in walks} | {(r[1], r[1]): 0 for r in rows}
+    at_stop = {}
+    for r in rows:
+        at_stop.setdefault(r[1], []).append((r[0], (r[2] - start).total_seconds(), r[3], r[5]))
+    for (a, b), walk in steps.items():
+        for trip, time, late, _ in at_stop[a]:
+            for other, leaves, _, held in at_stop[b]:
+                if trip != other and 0 <= (leaves - held) - (time - late) - walk <= 600:
+                    found = expected.setdefault((a, b), [0, 0])
+                    found[0] += 1
+                    found[1] += leaves - time < walk
+    got = {(r.from_stop_id, r.to_stop_id): [r.connections, r.missed] for r in operators.missed_connections(updates, transfers).collect()}
+    assert got == expected and len(got) > 300
+    arrivals, departures = operators._events(updates, "arrival"), operators._events(updates, "departure")
+    sides = operators.walks_with_trains(arrivals, departures, transfers)
+    repeated = sides.select(F.sum(F.least("arrivals", "departures"))).first()[0]
+    assert repeated == 2 * 200 + 200 + 300
+
+
 def test_spells_cross_slices_and_days(spark):
     """Late arrivals every half hour for two days are one spell; one second more ends it."""
     start = dt.datetime(2026, 8, 4, 1)
