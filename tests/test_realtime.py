@@ -231,6 +231,21 @@ def test_decode_writes_rejects(spark, medium_root, scratch):
     assert rejects.count() == jobs.snapshot_rejects(spark, medium_root).count() > 0
 
 
+def test_decoded_batches_are_bounded_by_their_stops():
+    """Trains with many stops fill a batch sooner than trains with few."""
+    import pyarrow as pa
+
+    message = rt.feed_message_class()()
+    message.header.gtfs_realtime_version = "2.0"
+    for i in range(20):
+        entity = message.entity.add(id=f"t{i}")
+        for j in range(3000):
+            entity.trip_update.stop_time_update.add(stop_id=f"s{j}")
+    snapshot = pa.RecordBatch.from_pydict({"path": ["a"], "length": [1], "content": [message.SerializeToString()]})
+    stops = [sum(len(row["stops"] or ()) for row in batch.to_pylist()) for batch in rt._decode_batches([snapshot])]
+    assert sum(stops) == 60_000 and max(stops) < rt.DECODE_BATCH_ROWS + 3000
+
+
 def test_strict_mode_names_corrupt_snapshot(spark, scratch):
     import pytest
 
