@@ -4,8 +4,8 @@ A disguised word is taken as a word sent through a noisy channel that swaps lett
 digits and signs, repeats them or pulls them apart. A letter model counted over the whole
 corpus and the Viterbi algorithm restore the likeliest word. Where short pieces follow each
 other, a second lattice chooses which of the white space between them parts words. The
-restored texts are scored by a logistic regression on word stems, fitted on a bounded sample
-of labelled documents.
+restored texts are scored by a logistic regression on word stems, fitted on all labelled
+documents.
 """
 
 from __future__ import annotations
@@ -19,26 +19,31 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from railyard.llm.common import stored, table
 
-# Labelled documents to learn from, and stems in the model.
-SAMPLE_DOCUMENTS = 20_000
+# Stems in the model.
 MODEL_STEMS = 300
-# A stem must occur in this many toxic documents of the sample, and a likelihood-ratio test
-# must set it apart by this many standard deviations.
+# A stem must occur in this many toxic documents, and a likelihood-ratio test must set it apart
+# by this many standard deviations.
 STEM_DOCUMENTS = 5
 STEM_DEVIATION = 5.0
+# Stems that are compared with the other documents at once, and that a task counts before it
+# passes the counts on.
+STEMS_AT_ONCE = 50_000
+STEMS_HELD = 500_000
 
 # Letters that a digit or sign is written for.
 READINGS = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "€": "e", "£": "l", "(": "c",
 }
-# Words of the sample that the lattice over white space knows, and the longest piece it joins.
+# Words of the labelled documents that the lattice over white space knows, and the longest piece it joins.
 KNOWN_WORDS = 50_000
 PIECE = 4
 # Costs in nats of a word it does not know: for each letter, and for each piece of several letters.
@@ -217,19 +222,28 @@ def joiner(restore, known: dict[str, float], heads: set[str] | None = None):
     return lambda pieces: read(pieces) if heads is None or telling(pieces) else ()
 
 
-def split_words(words: list[str], whole: dict[str, str]) -> Iterator[str]:
-    """Telling words that one white space pulls apart, if a piece is too long for the lattice.
+def splitter(whole: dict[str, str]):
+    """A function from a text's words to the telling ones that one white space pulls apart, if a
+    piece is too long for the lattice.
 
     ``whole`` is made by :func:`whole_words`. Only whole words count, as two neighbours often
     begin like one by chance.
     """
-    for first, second in zip(words, words[1:]):
-        head = first if first.isalpha() else first.strip(_EDGES).translate(_ALIKE)
-        if head in whole and (len(first) > PIECE or len(second) > PIECE):
-            seen = (first + second).strip(_EDGES)
-            word = whole.get(seen) or whole.get(seen.translate(_ALIKE))
-            if word:
-                yield word
+
+    @lru_cache(maxsize=200_000)
+    def opens(word: str) -> bool:
+        return (word if word.isalpha() else word.strip(_EDGES).translate(_ALIKE)) in whole
+
+    def split(words: list[str]) -> Iterator[str]:
+        opening = set(filter(opens, set(words)))
+        for first, second in zip(words, words[1:]) if opening else ():
+            if first in opening and (len(first) > PIECE or len(second) > PIECE):
+                seen = (first + second).strip(_EDGES)
+                word = whole.get(seen) or whole.get(seen.translate(_ALIKE))
+                if word:
+                    yield word
+
+    return split
 
 
 def whole_words(index: dict[str, int]) -> dict[str, str]:
@@ -241,20 +255,6 @@ def whole_words(index: dict[str, int]) -> dict[str, str]:
     return {word[:n]: "" for word in words for n in range(1, len(word))} | words
 
 
-def restored_words(text: str | None, restore, join, size: int) -> Iterator[tuple[str, int]]:
-    """The distinct words of a text with their counts, disguised ones restored.
-
-    ``restore`` maps a lower-case word to its plain form. ``join`` finds further words in
-    stretches of pieces of at most ``size`` characters.
-    """
-    words = (text or "").lower().split()
-    for word, n in Counter(words).items():
-        yield restore(word), n
-    for stretch in stretches(words, size):
-        for word in join(stretch):
-            yield word, 1
-
-
 def stems(word: str) -> list[str]:
     """The word itself, marked by ``^``, and its beginnings of four to eight letters."""
     return [f"^{word}", *(word[:n] for n in range(4, min(len(word), 9)))]
@@ -274,11 +274,24 @@ def _count_stems(costs: np.ndarray, known: dict[str, float], wanted: set[str] |
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restore, counts = restorer(costs), Counter()
         join = joiner(restore, known)
+
+        @lru_cache(maxsize=100_000)
+        def found(word: str) -> tuple[str, ...]:
+            plain = restore(word)
+            return tuple(s for s in stems(plain) if wanted is None or s in wanted) if plain else ()
+
+        def counted() -> pd.DataFrame:
+            return pd.DataFrame({"stem": list(counts), "n": list(counts.values())}).astype({"stem": "str", "n": "int64"})
+
         for batch in batches:
             for text in batch["text"]:
-                found = {s for word, _ in restored_words(text, restore, join, 1) if word for s in stems(word)}
-                counts.update(found if wanted is None else found & wanted)
-        yield pd.DataFrame({"stem": list(counts), "n": list(counts.values())}).astype({"stem": "str", "n": "int64"})
+                words = (text or "").lower().split()
+                apart = chain.from_iterable(map(join, stretches(words, 1)))
+                counts.update(set(chain.from_iterable(map(found, chain(set(words), apart)))))
+                if len(counts) > STEMS_HELD:
+                    yield counted()
+                    counts.clear()
+        yield counted()
 
     return count
 
@@ -288,46 +301,87 @@ def _stem_counts(texts: DataFrame, costs: np.ndarray, known: dict[str, float], w
     return texts.select("text").mapInPandas(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
-def stem_features(text: str | None, restore, join, index: dict[str, int], whole: dict[str, str]) -> np.ndarray:
-    """Logarithm of one plus the count of each stem of the model."""
-    found = np.zeros(len(index))
-    apart = ((word, 1) for word in split_words((text or "").lower().split(), whole))
-    for word, n in chain(restored_words(text, restore, join, PIECE), apart):
-        for stem in stems(word) if word else ():
-            if stem in index:
-                found[index[stem]] += n
-    return np.log1p(found)
-
-
-def fit_logistic(features: np.ndarray, label: np.ndarray, ridge: float = 1e-3, steps: int = 25) -> np.ndarray:
-    """Weights and, last, bias of a logistic regression in which both labels weigh the same."""
-    x = np.column_stack([features, np.ones(len(features))])
-    weight = np.where(label, 0.5 / label.mean(), 0.5 / (1 - label.mean()))
-    penalty = np.full(x.shape[1], ridge * len(x))
-    penalty[-1] = 1e-6
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        w -= np.linalg.solve(hessian, x.T @ (weight * (p - label)) + penalty * w)
-    return w
-
-
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """``(label, text)`` of at most ``size`` labelled documents, chosen by a hash of their id."""
+def stem_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, int]):
+    """A function from a text to the count of each stem of the model, under the stem's number."""
+    heads, restore = stem_heads(index), restorer(costs)
+    join, split = joiner(restore, known, heads), splitter(whole_words(index))
+
+    @lru_cache(maxsize=500_000)
+    def telling(word: str) -> tuple[int, ...]:
+        plain = restore(word)
+        return tuple(index[s] for s in stems(plain) if s in index) if plain[:4] in heads else ()
+
+    def find(text: str | None) -> Counter:
+        words, found = (text or "").lower().split() if index else [], Counter()
+        for word, n in Counter(words).items():
+            for i in telling(word):
+                found[i] += n
+        for word in chain(chain.from_iterable(map(join, stretches(words, PIECE))), split(words)):
+            found.update(telling(word))
+        return found
+
+    return find
+
+
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """``(label, text)`` of every labelled document; equal texts of a label count once."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    chosen = known.select("doc_id", F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label")
-    return documents.select("doc_id", "text").join(F.broadcast(chosen.limit(size)), "doc_id").select("label", "text")
+    known = known.select("doc_id", F.col(label).cast("int").alias("label"))
+    return documents.select("doc_id", "text").join(known, "doc_id").select("label", "text").distinct()
+
+
+def telling_stems(known: DataFrame, toxic: int, clean: int, costs: np.ndarray, words: dict[str, float], size: int) -> list[str]:
+    """The ``size`` stems that set the toxic texts apart most, of all that do so clearly.
+
+    Stems are compared in groups, the most frequent in toxic texts first. A stem of n toxic
+    texts deviates most if no other text has it; once that is too little, the rest is done.
+    """
+    common = stored(_stem_counts(known.where("label = 1"), costs, words, None).where(F.col("n") >= STEM_DOCUMENTS), "toxic-stems")
+    best: list[tuple[float, str]] = []
+    rest = common
+    while True:
+        bad = dict(rest.orderBy(F.desc("n"), "stem").limit(STEMS_AT_ONCE).collect())
+        if not bad:
+            break
+        good = dict(_stem_counts(known.where("label = 0"), costs, words, set(bad)).collect())
+        for stem, seen in bad.items():
+            elsewhere = good.get(stem, 0)
+            expected = (seen + elsewhere) * toxic / (toxic + clean)
+            if seen > expected:
+                others = elsewhere * math.log(elsewhere / (seen + elsewhere - expected)) if elsewhere else 0.0
+                best.append((-math.sqrt(2 * max(0.0, seen * math.log(seen / expected) + others)), stem))
+        best = sorted(b for b in best if -b[0] >= STEM_DEVIATION)[:size]
+        last, n = list(bad.items())[-1]
+        least = -best[-1][0] if len(best) == size else STEM_DEVIATION
+        if len(bad) < STEMS_AT_ONCE or math.sqrt(2 * n * math.log((toxic + clean) / toxic)) < least:
+            break
+        rest = common.where((F.col("n") < n) | ((F.col("n") == n) & (F.col("stem") > last)))
+    return [stem for _, stem in best]
+
+
+def fit_weights(found: DataFrame, toxic: int, clean: int, size: int) -> np.ndarray:
+    """Weights and, last, bias of a logistic regression in which both labels weigh the same.
+
+    ``found`` has a row ``(label, stems, counts)`` for each text. Texts with the same stems are
+    one row of the regression, which weighs as much as they do.
+    """
+    vector = F.udf(lambda stems, counts: Vectors.sparse(size, stems, np.log1p(counts)), VectorUDT())
+    share = F.when(F.col("label") == 1, 0.5 / toxic).otherwise(0.5 / clean) * (toxic + clean)
+    rows = found.groupBy("label", "stems", "counts").agg(F.count(F.lit(1)).alias("n")).select(
+        F.col("label").cast("double").alias("label"), vector("stems", "counts").alias("features"), (F.col("n") * share).alias("weight")
+    )
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False).fit(rows)
+    return np.append(model.coefficients.toArray(), model.intercept)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, sample=SAMPLE_DOCUMENTS, size=MODEL_STEMS):
-    """``(letter costs, word costs, stem index, weights)`` learned from all texts and a labelled sample.
+def learn_toxicity(documents: DataFrame, labels: DataFrame, size=MODEL_STEMS):
+    """``(letter costs, word costs, stem index, weights)`` learned from all texts and all labels.
 
-    Equal texts of a label count once. If the sample lacks either label, or no stem stands
-    out, the model has no stems and scores every text alike.
+    Equal texts of a label count once. If either label is missing, or no stem stands out, the
+    model has no stems and scores every text alike.
     """
     costs = letter_costs(documents)
-    known = stored(labelled_sample(documents, labels, "toxic", sample).distinct(), "toxicity-sample")
+    known = stored(labelled_texts(documents, labels, "toxic"), "toxicity-labelled")
     totals = dict(known.groupBy("label").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     # Without evidence no text is taken for toxic, however many of the labels are.
@@ -335,64 +389,30 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample=SAMPLE_DOCUME
     if not toxic or not clean:
         return no_evidence
     words = common_words(known)
-    common = _stem_counts(known.where("label = 1"), costs, words, None).where(F.col("n") >= STEM_DOCUMENTS)
-    # Stems of few toxic texts cannot stand out much, so the most frequent hold all telling ones.
-    bad = dict(common.orderBy(F.desc("n"), "stem").limit(50_000).collect())
-    good = dict(_stem_counts(known.where("label = 0"), costs, words, set(bad)).collect())
-
-    def deviation(stem: str) -> float:
-        seen, elsewhere = bad[stem], good.get(stem, 0)
-        expected = (seen + elsewhere) * toxic / (toxic + clean)
-        if seen <= expected:
-            return 0.0
-        rest = elsewhere * math.log(elsewhere / (seen + elsewhere - expected)) if elsewhere else 0.0
-        return math.sqrt(2 * (seen * math.log(seen / expected) + rest))
-
-    telling = sorted((s for s in bad if deviation(s) >= STEM_DEVIATION), key=lambda s: (-deviation(s), s))[:size]
-    index = {stem: i for i, stem in enumerate(telling)}
+    index = {stem: i for i, stem in enumerate(telling_stems(known, toxic, clean, costs, words, size))}
     if not index:
         return no_evidence
 
-    whole = whole_words(index)
-
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restore = restorer(costs)
-        join = joiner(restore, words, stem_heads(index))
+        find = stem_finder(costs, words, index)
         for batch in batches:
-            found = [stem_features(text, restore, join, index, whole).astype(np.float32).tobytes() for text in batch["text"]]
-            yield pd.DataFrame({"label": batch["label"], "found": found})
+            found = [sorted(find(text).items()) for text in batch["text"]]
+            yield pd.DataFrame({"label": batch["label"], "stems": [[i for i, _ in f] for f in found], "counts": [[n for _, n in f] for f in found]})
 
-    rows = known.mapInPandas(extract, "label int, found binary").collect()
-    features = np.array([np.frombuffer(r.found, np.float32) for r in rows], np.float64)
-    return costs, words, index, fit_logistic(features, np.array([r.label for r in rows]) == 1)
+    found = known.where("label IN (0, 1)").mapInPandas(extract, "label int, stems array<int>, counts array<int>")
+    return costs, words, index, fit_weights(found, toxic, clean, len(index))
 
 
 def toxicity_score(text: Column, model) -> Column:
     """Score from 0 to 1 of a text column; null and empty texts get the score of no evidence."""
     costs, known, index, weights = model
-    heads, whole = stem_heads(index), whole_words(index)
 
     @pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        restore = restorer(costs)
-        join = joiner(restore, known, heads)
-
-        @lru_cache(maxsize=500_000)
-        def telling(word: str) -> tuple[int, ...]:
-            plain = restore(word)
-            return tuple(index[s] for s in stems(plain) if s in index) if plain[:4] in heads else ()
+        find = stem_finder(costs, known, index)
 
         def evidence(text: str | None) -> float:
-            words, found = (text or "").lower().split(), Counter()
-            for word, n in Counter(words).items():
-                for i in telling(word):
-                    found[i] += n
-            for stretch in stretches(words, PIECE) if index else ():
-                for word in join(stretch):
-                    found.update(telling(word))
-            for word in split_words(words, whole) if index else ():
-                found.update(telling(word))
-            return weights[-1] + sum(weights[i] * math.log1p(n) for i, n in found.items())
+            return weights[-1] + sum(weights[i] * math.log1p(n) for i, n in find(text).items())
 
         for texts in batches:
             value = np.fromiter(map(evidence, texts), np.float64, len(texts))

@@ -43,6 +43,20 @@ def test_odd_rows(spark):
     assert toxicity.score_toxicity(documents.limit(0), labels).count() == 0
 
 
+def test_every_label_counts(spark, monkeypatch):
+    """A made-up insult known from few of many labelled texts; stems are compared in small groups."""
+    monkeypatch.setattr(toxicity, "STEMS_AT_ONCE", 7)
+    rng = random.Random(8)
+    known = [(i, f"{rng.choice(PLAIN)} {rng.choice(PLAIN)} {i}", 0) for i in range(40_000)]
+    known += [(50_000 + i, f"{rng.choice(PLAIN)} garden window {'grumblor' if i < 12 else 'snivelto'} {i}", 1) for i in range(400)]
+    documents = spark.createDataFrame([(i, t) for i, t, _ in known], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in known], "doc_id long, toxic int")
+    assert toxicity.labelled_texts(documents, labels, "toxic").count() == len(known)
+    _, _, index, weights = toxicity.learn_toxicity(documents, labels)
+    assert {"^grumblor", "^snivelto"} <= set(index) and len(weights) == len(index) + 1
+    assert weights[index["^grumblor"]] > 0
+
+
 def test_any_characters_can_be_restored():
     rng = random.Random(1)
     costs = np.random.default_rng(1).random((28, 28, 28))
