@@ -179,7 +179,7 @@ def run_trip_update_ingest(snapshots: DataFrame, out_root: str, days=None, stric
                     replace_partitions(bad, rejects_path, days=days)
                     landing.result()
                     raise CorruptSnapshots(f"{number} snapshots do not parse, {first} first; all are listed in {rejects_path}")
-            written = replace_partitions(rt.silver_stop_updates(decoded), f"{out_root}/silver/trip_updates", days=days)
+            written = replace_partitions(rt.silver_stop_updates(decoded), f"{out_root}/silver/trip_updates", days=days, keep_days=True)
             rejected = rt.rejects(decoded).withColumn("date", path_date("path", rt.SNAPSHOT_DAY_PATTERN))
             replace_partitions(rejected, f"{out_root}/silver/trip_update_rejects", days=days)
         finally:
