@@ -370,7 +370,7 @@ def fit_weights(found: DataFrame, toxic: int, clean: int, size: int) -> np.ndarr
     rows = found.groupBy("label", "stems", "counts").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("label").cast("double").alias("label"), vector("stems", "counts").alias("features"), (F.col("n") * share).alias("weight")
     )
-    model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False).fit(rows)
+    model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, tol=1e-10).fit(rows)
     return np.append(model.coefficients.toArray(), model.intercept)
 
 

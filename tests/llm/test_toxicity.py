@@ -57,6 +57,17 @@ def test_every_label_counts(spark, monkeypatch):
     assert weights[index["^grumblor"]] > 0
 
 
+def test_rare_insult_among_many_labels_is_dropped(spark):
+    """Ten of 60,000 labelled texts hold the made-up insult; a part of them would not show it."""
+    known = [(i, f"{PLAIN[i % 14]} {PLAIN[i % 13]} {i}", 0) for i in range(60_000)]
+    known += [(70_000 + i, f"garden grumblor {i}", 1) for i in range(10)]
+    unseen = [(80_000, "paper grumblor morning"), (80_001, "paper garden morning")]
+    documents = spark.createDataFrame([(i, t) for i, t, *_ in known + unseen], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in known], "doc_id long, toxic int")
+    kept = {r.doc_id for r in toxicity.drop_toxic(documents, labels).where("doc_id >= 70000").collect()}
+    assert kept == {80_001}
+
+
 def test_any_characters_can_be_restored():
     rng = random.Random(1)
     costs = np.random.default_rng(1).random((28, 28, 28))
