@@ -69,34 +69,32 @@ def with_copies(rows: DataFrame, sizes: DataFrame, weights=WEIGHTS, total_share=
     ``sizes`` holds the same rows; their number and sizes are taken from there.
     """
     targets = source_targets(sizes, weights, total_share, cap)
-    cell = ["source", "size", "slice"]
-    slice_ = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "content"), F.lit(SLICES))
+    # Keys without nulls let the ranking and the join share one shuffle of the rows.
+    cell = ["named", "unnamed", "size", "slice"]
+    keys = {
+        "named": F.coalesce("source", F.lit("")),
+        "unnamed": F.col("source").isNull(),
+        "slice": F.pmod(F.xxhash64(F.lit(seed), "doc_id", "content"), F.lit(SLICES)),
+    }
     along = Window.partitionBy("source").orderBy("size", "slice")
     cells = (
-        sizes.withColumn("slice", slice_)
-        .groupBy(*cell)
+        sizes.withColumns(keys)
+        .groupBy("source", *cell)
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("before", F.sum("rows").over(along) - F.col("rows"))
         .alias("c")
         .join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
-        .select("c.source", "size", "slice", "before", "source_size", "target")
+        .select(*cell, "before", "source_size", "target")
     )
     order = F.xxhash64(F.lit(seed + 1), "doc_id", "content"), "doc_id", "content"
-    ranked = rows.withColumn("slice", slice_).withColumn(
+    ranked = rows.withColumns(keys).withColumn(
         "rank", F.row_number().over(Window.partitionBy(*cell).orderBy(*order))
     )
-    same = (
-        F.col("r.source").eqNullSafe(F.col("c.source"))
-        & (F.col("r.size") == F.col("c.size"))
-        & (F.col("r.slice") == F.col("c.slice"))
-    )
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     end = F.col("before") + F.col("rank")
-    offset = uniform(seed, F.col("r.source"))
+    offset = uniform(seed, "source")
     copies = F.floor(end * expected + offset) - F.floor((end - 1) * expected + offset)
-    return ranked.alias("r").join(cells.alias("c"), same).select(
-        *(F.col(f"r.{c}") for c in rows.columns), "source_size", "target", copies.cast("long").alias("copies")
-    )
+    return ranked.join(cells, cell).select(*rows.columns, "source_size", "target", copies.cast("long").alias("copies"))
 
 
 def mix_sources(documents: DataFrame, **options) -> DataFrame:

@@ -70,3 +70,16 @@ def test_rows_without_an_id_of_their_own_stay_apart(spark):
     assert set(taken) == set(rows)
     assert set(taken.values()) == {1, 2}
     assert {r.copy for r in mixed} == {1, 2}
+
+
+def test_texts_are_shuffled_once(spark):
+    """The rows that were ranked within their size are joined where they lie."""
+    documents = spark.createDataFrame([(i, "a b", "s") for i in range(9)], "doc_id long, text string, source string")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "-1")
+    try:
+        plan = mixing.mixed_documents(documents)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset(setting)
+    joined = plan[plan.index("SortMergeJoin") :]
+    assert "Exchange" not in joined[: joined.index("row_number()")]
