@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -37,6 +37,8 @@ STEM_DEVIATION = 5.0
 # passes the counts on.
 STEMS_AT_ONCE = 50_000
 STEMS_HELD = 500_000
+# Words that a task remembers its findings on.
+WORDS_HELD = 200_000
 
 # Letters that a digit or sign is written for.
 READINGS = {
@@ -63,6 +65,12 @@ _EDGES = ".,;:!?*#%&|<>()[]{}\"'«»“”„…-_~/\\="
 _ALIKE = str.maketrans({"l": "i"} | {sign: letters[0] for sign, letters in READINGS.items()} | {"£": "i"})
 _DOUBLE, _TRIPLE = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
 _DECORATION = re.compile(r"([^\w\s])\1\1+$")
+# Runs of words of one character, marked 1.
+_SINGLE = re.compile("11+")
+# Words stand for l if long, p if short, s if short and suspect; in capitals if they need a look themselves.
+_LOOK = re.compile("[LPS]")
+# Whole runs of two and more short words with a suspect one.
+_SUSPECT = re.compile("(?<![pPsS])(?=[pPsS]{2})[pP]*+[sS][pPsS]*+")
 
 
 def letter_code(letter: str) -> int:
@@ -127,19 +135,33 @@ def restore_word(seen: str, costs: np.ndarray) -> str:
     return "".join(reversed(letters))
 
 
+class Remembered(dict):
+    """What ``find`` gives for each word, kept for up to ``WORDS_HELD`` words at a time."""
+
+    def __init__(self, find):
+        self.find = find
+
+    def __missing__(self, word: str):
+        if len(self) >= WORDS_HELD:
+            self.clear()
+        found = self[word] = self.find(word)
+        return found
+
+
 def restorer(costs: np.ndarray):
-    """A function from a lower-case word to its plain form that remembers recent words."""
+    """A function from a lower-case word to its plain form that remembers recent disguised words."""
+
+    @lru_cache(maxsize=50_000)
+    def undisguise(word: str) -> str:
+        return restore_word(word, costs)
 
-    @lru_cache(maxsize=200_000)
     def restore(word: str) -> str:
+        if not word.isalpha():
+            word = word.strip(_EDGES)
         if word.isalpha():
-            if not _DISGUISED.search(word):
-                return word
-        else:
-            word = _DECORATION.sub("", word.strip(_EDGES)).strip(_EDGES)
-            if not _DISGUISED.search(word):
-                return word
-        return restore_word(word, costs)
+            return undisguise(word) if _TRIPLE.search(word) else word
+        word = _DECORATION.sub("", word).strip(_EDGES)
+        return undisguise(word) if _DISGUISED.search(word) else word
 
     return restore
 
@@ -153,23 +175,28 @@ def common_words(texts: DataFrame) -> dict[str, float]:
     return {word: math.log(total / n) for word, n in known.items()}
 
 
-def stretches(words: list[str], size: int) -> Iterator[tuple[str, ...]]:
-    """Runs of two and more words of at most ``size`` characters each.
+def piece(word: str) -> str:
+    """A word without the signs around it; a single sign that may stand for a letter stays."""
+    return word if word.isalnum() or word in READINGS else word.strip(_EDGES)
 
-    Signs around a word are left out, and of a word repeated in a row two are kept.
-    """
+
+def repeating(words: str) -> set[str]:
+    """Those of the words, one space apart, that have a character three times in a row."""
+    points = np.frombuffer(words.encode("utf-32-le", "surrogatepass"), np.uint32)
+    same = points[1:] == points[:-1]
+    places = np.flatnonzero(same[1:] & same[:-1]).tolist()
+    return {words[words.rfind(" ", 0, at) + 1 :].split(" ", 1)[0] for at in places} if len(places) < 9 else {
+        word for word in words.split(" ") if _TRIPLE.search(word)
+    }
+
+
+def stretch(words: list[str]) -> tuple[str, ...]:
+    """The pieces of a run of short words; of one repeated in a row two are kept."""
     run: list[str] = []
-    for word in words:
-        if not word.isalnum() and word not in READINGS:
-            word = word.strip(_EDGES)
-        if len(word) > size:
-            if len(run) > 1:
-                yield tuple(run)
-            run = []
-        elif word and not (len(run) > 1 and run[-1] == run[-2] == word):
+    for word in map(piece, words):
+        if word and not (len(run) > 1 and run[-1] == run[-2] == word):
             run.append(word)
-    if len(run) > 1:
-        yield tuple(run)
+    return tuple(run)
 
 
 def joiner(restore, known: dict[str, float], heads: set[str] | None = None):
@@ -195,7 +222,7 @@ def joiner(restore, known: dict[str, float], heads: set[str] | None = None):
             at += len(piece)
         return False
 
-    @lru_cache(maxsize=100_000)
+    @lru_cache(maxsize=20_000)
     def read(pieces: tuple[str, ...]) -> list[str]:
         best = [(0.0, 0, "")]
         for end in range(1, len(pieces) + 1):
@@ -219,31 +246,29 @@ def joiner(restore, known: dict[str, float], heads: set[str] | None = None):
             end = start
         return words
 
-    return lambda pieces: read(pieces) if heads is None or telling(pieces) else ()
+    return lambda pieces: read(pieces) if len(pieces) > 1 and (heads is None or telling(pieces)) else ()
 
 
 def splitter(whole: dict[str, str]):
-    """A function from a text's words to the telling ones that one white space pulls apart, if a
-    piece is too long for the lattice.
+    """What telling words pulled apart by one white space can end with, and functions that tell
+    whether a word may begin or end one and which one two neighbours make, if any.
 
     ``whole`` is made by :func:`whole_words`. Only whole words count, as two neighbours often
     begin like one by chance.
     """
+    endings = {""} | {seen.translate(_ALIKE)[n:] for seen, word in whole.items() if word for n in range(1, len(seen))}
 
-    @lru_cache(maxsize=200_000)
     def opens(word: str) -> bool:
         return (word if word.isalpha() else word.strip(_EDGES).translate(_ALIKE)) in whole
 
-    def split(words: list[str]) -> Iterator[str]:
-        opening = set(filter(opens, set(words)))
-        for first, second in zip(words, words[1:]) if opening else ():
-            if first in opening and (len(first) > PIECE or len(second) > PIECE):
-                seen = (first + second).strip(_EDGES)
-                word = whole.get(seen) or whole.get(seen.translate(_ALIKE))
-                if word:
-                    yield word
+    def closes(word: str) -> bool:
+        return word.rstrip(_EDGES).translate(_ALIKE) in endings
+
+    def joined(first: str, second: str) -> str | None:
+        seen = (first + second).strip(_EDGES)
+        return opens(first) and (whole.get(seen) or whole.get(seen.translate(_ALIKE))) or None
 
-    return split
+    return endings, opens, closes, joined
 
 
 def whole_words(index: dict[str, int]) -> dict[str, str]:
@@ -260,7 +285,7 @@ def stems(word: str) -> list[str]:
     return [f"^{word}", *(word[:n] for n in range(4, min(len(word), 9)))]
 
 
-def stem_heads(index: dict[str, int]) -> set[str]:
+def stem_heads(index: Iterable[str]) -> set[str]:
     """The first letters, four at most, of the words that have one of the stems."""
     return {stem.removeprefix("^")[:4] for stem in index}
 
@@ -275,10 +300,15 @@ def _count_stems(costs: np.ndarray, known: dict[str, float], wanted: set[str] |
         restore, counts = restorer(costs), Counter()
         join = joiner(restore, known)
 
-        @lru_cache(maxsize=100_000)
+        heads = wanted and stem_heads(wanted)
+
         def found(word: str) -> tuple[str, ...]:
             plain = restore(word)
-            return tuple(s for s in stems(plain) if wanted is None or s in wanted) if plain else ()
+            if not plain or heads and plain[:4] not in heads:
+                return ()
+            return tuple(s for s in stems(plain) if wanted is None or s in wanted)
+
+        found_in, sizes = Remembered(found), Remembered(lambda word: "-" if len(piece(word)) > 1 else "1")
 
         def counted() -> pd.DataFrame:
             return pd.DataFrame({"stem": list(counts), "n": list(counts.values())}).astype({"stem": "str", "n": "int64"})
@@ -286,8 +316,9 @@ def _count_stems(costs: np.ndarray, known: dict[str, float], wanted: set[str] |
         for batch in batches:
             for text in batch["text"]:
                 words = (text or "").lower().split()
-                apart = chain.from_iterable(map(join, stretches(words, 1)))
-                counts.update(set(chain.from_iterable(map(found, chain(set(words), apart)))))
+                runs = _SINGLE.finditer("".join(map(sizes.__getitem__, words)))
+                apart = chain.from_iterable(join(stretch(words[run.start() : run.end()])) for run in runs)
+                counts.update(set(chain.from_iterable(map(found_in.__getitem__, {*words, *apart}))))
                 if len(counts) > STEMS_HELD:
                     yield counted()
                     counts.clear()
@@ -302,22 +333,69 @@ def _stem_counts(texts: DataFrame, costs: np.ndarray, known: dict[str, float], w
 
 
 def stem_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, int]):
-    """A function from a text to the count of each stem of the model, under the stem's number."""
+    """A function from a text to the count of each stem of the model, under the stem's number.
+
+    Each word is judged once and stands for one character from then on; patterns over these
+    characters find the few places of a text that need a closer look.
+    """
     heads, restore = stem_heads(index), restorer(costs)
-    join, split = joiner(restore, known, heads), splitter(whole_words(index))
+    join, whole = joiner(restore, known, heads), whole_words(index)
+    endings, opens, closes, joined = splitter(whole)
+    alike = {head.translate(_ALIKE) for head in heads}
+    beginnings = {head[:n] for head in alike for n in range(1, len(head) + 1)}
 
-    @lru_cache(maxsize=500_000)
     def telling(word: str) -> tuple[int, ...]:
         plain = restore(word)
         return tuple(index[s] for s in stems(plain) if s in index) if plain[:4] in heads else ()
 
+    def suspect(part: str) -> bool:
+        """Whether a short piece may begin a telling word, or give one away by signs or repeats."""
+        letters = part.translate(_ALIKE)
+        return (
+            not part.isalpha() or len(part) == 1 or letters[0] == letters[1] or letters[-1] == letters[-2]
+            or letters in beginnings or any(letters[:n] in alike for n in range(1, len(letters)))
+        )
+
+    parts = endings.union(whole)
+    kinds: dict[str, str] = {}
+
+    def kind(word: str) -> str:
+        part = piece(word)
+        look = bool(telling(word)) or len(word) > PIECE and (opens(word) or closes(word))
+        if len(part) > PIECE:
+            return "Ll"[not look]
+        return ("Ss" if part and suspect(part) else "Pp")[not look]
+
+    def judge(words: set[str]) -> None:
+        """Note the kind of each word. Most are long and told from all telling ones by their letters alone."""
+        if len(kinds) > WORDS_HELD:
+            kinds.clear()
+        new = words.difference(kinds)
+        kinds.update(dict.fromkeys(new, "l"))
+        for word in new:
+            part = word if word.isalpha() else word.rstrip(_EDGES)
+            if len(part) <= PIECE or not part.isalpha() or part[:4] in heads or part.replace("l", "i") in parts:
+                kinds[word] = kind(word)
+        for word in repeating(" ".join(new)):
+            kinds[word] = kind(word)
+
     def find(text: str | None) -> Counter:
         words, found = (text or "").lower().split() if index else [], Counter()
-        for word, n in Counter(words).items():
-            for i in telling(word):
-                found[i] += n
-        for word in chain(chain.from_iterable(map(join, stretches(words, PIECE))), split(words)):
+        judge(set(words))
+        seen = "".join(map(kinds.__getitem__, words))
+        for place in _LOOK.finditer(seen):
+            at = place.start()
+            word = words[at]
             found.update(telling(word))
+            if len(word) > PIECE:
+                # Two short pieces are left to the lattice.
+                before = words[at - 1 : at] if at and len(words[at - 1]) <= PIECE else []
+                for pair in [(first, word) for first in before] + [(word, second) for second in words[at + 1 : at + 2]]:
+                    if hidden := joined(*pair):
+                        found.update(telling(hidden))
+        for run in _SUSPECT.finditer(seen):
+            for word in join(stretch(words[run.start() : run.end()])):
+                found.update(telling(word))
         return found
 
     return find
@@ -412,7 +490,7 @@ def toxicity_score(text: Column, model) -> Column:
         find = stem_finder(costs, known, index)
 
         def evidence(text: str | None) -> float:
-            return weights[-1] + sum(weights[i] * math.log1p(n) for i, n in find(text).items())
+            return weights[-1] + sum(weights[i] * math.log1p(n) for i, n in sorted(find(text).items()))
 
         for texts in batches:
             value = np.fromiter(map(evidence, texts), np.float64, len(texts))

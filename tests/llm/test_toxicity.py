@@ -110,3 +110,14 @@ def test_long_disguises_are_restored(spark):
     labels = spark.createDataFrame([(i, y) for i, _, y in known], "doc_id long, toxic int")
     kept = {r.doc_id for r in toxicity.drop_toxic(documents, labels).collect() if r.doc_id >= 10_000}
     assert kept == {20_000}
+
+
+def test_only_suspect_places_get_a_closer_look(monkeypatch):
+    """The made-up insult is found in every disguise; plain words never reach the lattice."""
+    read, stretch = [], toxicity.stretch
+    monkeypatch.setattr(toxicity, "stretch", lambda words: read.append(words) or stretch(words))
+    index = {"^grumblor": 0, "grum": 1}
+    find = toxicity.stem_finder(np.ones((28, 28, 28)), {"grumblor": 5.0}, index)
+    assert not find("they went home with them and the rest then came back " * 50) and not read
+    for hidden in ("grumblor", "(grumblor!", "grumbl0r", "g r u m b l o r", "gru mbl or", "grumblo r", "g rumblor", "grumbl or"):
+        assert find(f"garden {hidden} window")[0] == 1, hidden
