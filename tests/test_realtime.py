@@ -246,6 +246,27 @@ def test_decoded_batches_are_bounded_by_their_stops():
     assert sum(stops) == 60_000 and max(stops) < rt.DECODE_BATCH_ROWS + 3000
 
 
+def test_stops_are_decoded_by_column():
+    """No object is made per stop; unset events, times and delays stay apart from zeros."""
+    import pyarrow as pa
+
+    message = rt.feed_message_class()()
+    message.header.gtfs_realtime_version = "2.0"
+    message.entity.add(id="alert")
+    message.entity.add(id="empty").trip_update.SetInParent()
+    stops = message.entity.add(id="trip").trip_update.stop_time_update
+    stops.add(stop_id="a").arrival.delay = 0
+    stops.add(stop_id="b").departure.time = 7
+    *_, trip = rt.decode_snapshot("p", 1, message.SerializeToString())
+    assert not isinstance(trip, dict) and [stop.stop_id for stop in trip[-1]] == ["a", "b"]
+    snapshot = pa.RecordBatch.from_pydict({"path": ["p"], "length": [1], "content": [message.SerializeToString()]})
+    (batch,) = rt._decode_batches([snapshot])
+    assert batch.column("stops").to_pylist() == [None, None, [], [
+        {"stop_id": "a", "departure": None, "arrival": {"time": None, "delay": 0}},
+        {"stop_id": "b", "departure": {"time": 7, "delay": None}, "arrival": None},
+    ]]
+
+
 def test_strict_mode_names_corrupt_snapshot(spark, scratch):
     import pytest
 
