@@ -39,6 +39,8 @@ STEMS_AT_ONCE = 50_000
 STEMS_HELD = 500_000
 # Words that a task remembers its findings on.
 WORDS_HELD = 200_000
+# Labelled ids that are looked through for each text.
+LABELS_TOGETHER = 100
 
 # Letters that a digit or sign is written for.
 READINGS = {
@@ -402,10 +404,20 @@ def stem_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, int
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """``(label, text)`` of every labelled document; equal texts of a label count once."""
+    """``(label, text)`` of every labelled document; equal texts of a label count once.
+
+    The ids of each label go to the texts, packed in groups of about a hundred, which takes
+    little more than the ids themselves. So only labelled texts are moved.
+    """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
-    known = known.select("doc_id", F.col(label).cast("int").alias("label"))
-    return documents.select("doc_id", "text").join(known, "doc_id").select("label", "text").distinct()
+    groups = known.count() // LABELS_TOGETHER + 1
+    id_type = documents.schema["doc_id"].dataType
+    doc_id = F.col("doc_id").cast(id_type)
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group")
+    packed = known.select(doc_id.alias("doc_id"), F.col(label).cast("int").alias("label")).groupBy(group, "label")
+    packed = packed.agg(F.collect_set("doc_id").alias("ids"))
+    texts = documents.select("doc_id", "text", group)
+    return texts.join(F.broadcast(packed), "group").where(F.array_contains("ids", F.col("doc_id"))).select("label", "text").distinct()
 
 
 def telling_stems(known: DataFrame, toxic: int, clean: int, costs: np.ndarray, words: dict[str, float], size: int) -> list[str]:

@@ -121,3 +121,18 @@ def test_only_suspect_places_get_a_closer_look(monkeypatch):
     assert not find("they went home with them and the rest then came back " * 50) and not read
     for hidden in ("grumblor", "(grumblor!", "grumbl0r", "g r u m b l o r", "gru mbl or", "grumblo r", "g rumblor", "grumbl or"):
         assert find(f"garden {hidden} window")[0] == 1, hidden
+
+
+def test_only_labelled_texts_are_moved(spark):
+    """The labels go to the texts, however large either table is; odd labels of made-up texts included."""
+    documents = spark.createDataFrame([(i, f"text {i % 300}") for i in range(1000)] + [(None, "x"), (7, "text 7")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(0, 900, 3)] + [(None, 1), (1, None), (3, 0), (5000, 1)], "doc_id int, toxic int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        known = toxicity.labelled_texts(documents, labels, "toxic")
+        rows = sorted(map(tuple, known.collect()))
+        assert "SortMergeJoin" not in known._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert rows == sorted({(i % 2, f"text {i % 300}") for i in range(0, 900, 3)} | {(0, "text 3")})
