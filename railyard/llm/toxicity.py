@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -35,10 +37,12 @@ STEM_DOCUMENTS = 5
 STEM_DEVIATION = 5.0
 # Stems that are compared with the other documents at once, and that a task counts before it
 # passes the counts on.
-STEMS_AT_ONCE = 50_000
+STEMS_AT_ONCE = 200_000
 STEMS_HELD = 500_000
 # Words that a task remembers its findings on.
-WORDS_HELD = 200_000
+WORDS_HELD = 100_000
+# Letters of the texts that are searched for stems at once.
+LETTERS_AT_ONCE = 50_000
 # Labelled ids that are looked through for each text.
 LABELS_TOGETHER = 100
 
@@ -69,10 +73,13 @@ _DOUBLE, _TRIPLE = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
 _DECORATION = re.compile(r"([^\w\s])\1\1+$")
 # Runs of words of one character, marked 1.
 _SINGLE = re.compile("11+")
-# Words stand for l if long, p if short, s if short and suspect; in capitals if they need a look themselves.
-_LOOK = re.compile("[LPS]")
-# Whole runs of two and more short words with a suspect one.
-_SUSPECT = re.compile("(?<![pPsS])(?=[pPsS]{2})[pP]*+[sS][pPsS]*+")
+# What Spark's split takes for white space.
+_WHITE = re.compile(r"[\x20\x09-\x0D]+")
+# What a character is: white space, a letter, a sign around words, or any other.
+_SPACE, _LETTER, _EDGE, _OTHER = range(4)
+_CHARS = np.array(
+    [_SPACE if c.isspace() else _LETTER if c.isalpha() else _EDGE if c in _EDGES else _OTHER for c in map(chr, range(0x10000))] + [_OTHER], np.uint8
+)
 
 
 def letter_code(letter: str) -> int:
@@ -85,7 +92,8 @@ def _count_letters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text in batch["text"].dropna():
             points = np.frombuffer(f"  {text.lower()} ".encode("utf-32-le"), np.uint32)
             code = _CODE[np.minimum(points, _LATIN)]
-            counts += np.bincount((code[:-2] * _CODES + code[1:-1]) * _CODES + code[2:], minlength=_CODES**3)
+            triples = (code[:-2] * _CODES + code[1:-1]) * _CODES + code[2:]
+            counts += np.bincount(triples, minlength=_CODES**3)
     seen = np.flatnonzero(counts)
     yield pd.DataFrame({"letters": seen, "n": counts[seen]})
 
@@ -168,10 +176,25 @@ def restorer(costs: np.ndarray):
     return restore
 
 
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts: Counter[str] = Counter()
+
+    def counted() -> pd.DataFrame:
+        rows = [(word, n) for word, n in counts.items() if word.isalpha()]
+        return pd.DataFrame(rows, columns=["word", "n"]).astype({"word": "str", "n": "int64"})
+
+    for batch in batches:
+        for text in batch["text"].dropna():
+            counts.update(set(_WHITE.split(text.lower())))
+            if len(counts) > WORDS_HELD:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
 def common_words(texts: DataFrame) -> dict[str, float]:
     """Cost in nats of the words that the most texts hold."""
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"\s+"))).alias("word")
-    counts = texts.select(word).where(F.col("word").rlike(r"^\p{L}+$")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    counts = texts.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     known = dict(counts.where(F.col("n") >= STEM_DOCUMENTS).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect())
     total = sum(known.values())
     return {word: math.log(total / n) for word, n in known.items()}
@@ -182,16 +205,6 @@ def piece(word: str) -> str:
     return word if word.isalnum() or word in READINGS else word.strip(_EDGES)
 
 
-def repeating(words: str) -> set[str]:
-    """Those of the words, one space apart, that have a character three times in a row."""
-    points = np.frombuffer(words.encode("utf-32-le", "surrogatepass"), np.uint32)
-    same = points[1:] == points[:-1]
-    places = np.flatnonzero(same[1:] & same[:-1]).tolist()
-    return {words[words.rfind(" ", 0, at) + 1 :].split(" ", 1)[0] for at in places} if len(places) < 9 else {
-        word for word in words.split(" ") if _TRIPLE.search(word)
-    }
-
-
 def stretch(words: list[str]) -> tuple[str, ...]:
     """The pieces of a run of short words; of one repeated in a row two are kept."""
     run: list[str] = []
@@ -226,6 +239,8 @@ def joiner(restore, known: dict[str, float], heads: set[str] | None = None):
 
     @lru_cache(maxsize=20_000)
     def read(pieces: tuple[str, ...]) -> list[str]:
+        whole = "".join(pieces)
+        plain = whole.isalpha() and not _TRIPLE.search(whole)
         best = [(0.0, 0, "")]
         for end in range(1, len(pieces) + 1):
             seen, parts, cheapest = "", 0, (math.inf, 0, "")
@@ -233,7 +248,7 @@ def joiner(restore, known: dict[str, float], heads: set[str] | None = None):
                 seen, parts = pieces[start] + seen, parts + (len(pieces[start]) > 1)
                 if len(seen) > reach:
                     break
-                word = restore(seen)
+                word = seen if plain else restore(seen)
                 cost = known.get(word)
                 if cost is None:
                     cost = NEW_LETTER * len(word) + NEW_PIECE * max(parts, 1)
@@ -295,35 +310,48 @@ def stem_heads(index: Iterable[str]) -> set[str]:
 def _count_stems(costs: np.ndarray, known: dict[str, float], wanted: set[str] | None):
     """Documents per stem; only ``wanted`` stems, or all for None.
 
-    Of the words pulled apart, those in single letters count here.
+    Of the words pulled apart, those in single letters count here. A task numbers the stems it
+    meets, so that a text's stems are one array of numbers.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        restore, counts = restorer(costs), Counter()
+        restore = restorer(costs)
         join = joiner(restore, known)
-
         heads = wanted and stem_heads(wanted)
+        numbers: dict[str, int] = {}
+        counts, place = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
 
-        def found(word: str) -> tuple[str, ...]:
+        def found(word: str) -> bytes:
+            """The numbers of a word's stems, four bytes each."""
             plain = restore(word)
             if not plain or heads and plain[:4] not in heads:
-                return ()
-            return tuple(s for s in stems(plain) if wanted is None or s in wanted)
+                return b""
+            own = stems(plain) if wanted is None else [s for s in stems(plain) if s in wanted]
+            return array("i", [numbers.setdefault(s, len(numbers)) for s in own]).tobytes()
 
         found_in, sizes = Remembered(found), Remembered(lambda word: "-" if len(piece(word)) > 1 else "1")
 
         def counted() -> pd.DataFrame:
-            return pd.DataFrame({"stem": list(counts), "n": list(counts.values())}).astype({"stem": "str", "n": "int64"})
+            return pd.DataFrame({"stem": list(numbers), "n": counts[: len(numbers)]}).astype({"stem": "str"}).query("n > 0")
 
         for batch in batches:
             for text in batch["text"]:
                 words = (text or "").lower().split()
-                runs = _SINGLE.finditer("".join(map(sizes.__getitem__, words)))
+                kinds = ["-" if len(word) > 1 and word.isalnum() else sizes[word] for word in words]
+                runs = _SINGLE.finditer("".join(kinds))
                 apart = chain.from_iterable(join(stretch(words[run.start() : run.end()])) for run in runs)
-                counts.update(set(chain.from_iterable(map(found_in.__getitem__, {*words, *apart}))))
-                if len(counts) > STEMS_HELD:
+                own = np.frombuffer(b"".join(map(found_in.__getitem__, {*words, *apart})), np.int32)
+                if len(numbers) > len(counts):
+                    counts, place = (np.append(a, np.zeros(len(numbers), np.int64)) for a in (counts, place))
+                # Of equal numbers only the last stays at its place, so each counts once.
+                order = np.arange(len(own))
+                place[own] = order
+                counts[own[place[own] == order]] += 1
+                if len(numbers) > STEMS_HELD:
                     yield counted()
-                    counts.clear()
+                    numbers.clear()
+                    found_in.clear()
+                    counts[:] = 0
         yield counted()
 
     return count
@@ -334,73 +362,156 @@ def _stem_counts(texts: DataFrame, costs: np.ndarray, known: dict[str, float], w
     return texts.select("text").mapInPandas(count, "stem string, n long").groupBy("stem").agg(F.sum("n").alias("n"))
 
 
+# Stands between texts that are searched at once: a long word that no telling word has a part of.
+_BETWEEN = f" {'\0' * (PIECE + 1)} "
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+
+
+class Beginnings:
+    """Tells from four letters and a number whether they may be among the given ones.
+
+    It never misses one, and takes few others for one.
+    """
+
+    def __init__(self, words: Iterable[tuple[str, int]]):
+        self.marked = np.zeros(1 << 18, bool)
+        for word, number in words:
+            letters = code_points(word[:4].ljust(4, "\0"))
+            self.marked[self.place(letters[:, None], np.array([number]))] = True
+
+    @staticmethod
+    def place(letters, numbers: np.ndarray) -> np.ndarray:
+        key = numbers.astype(np.uint32)
+        for letter in letters:
+            key = key * np.uint32(0x01000193) + letter
+        return key * np.uint32(0x9E3779B1) >> np.uint32(14)
+
+    def among(self, letters, numbers: np.ndarray) -> np.ndarray:
+        return self.marked[self.place(letters, numbers)]
+
+
 def stem_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, int]):
-    """A function from a text to the count of each stem of the model, under the stem's number.
+    """A function from a text to the count of each stem of the model, under the stem's number."""
+    find = stems_finder(costs, known, index)
+    return lambda text: next(find([text]))
 
-    Each word is judged once and stands for one character from then on; patterns over these
-    characters find the few places of a text that need a closer look.
+
+def stems_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, int]):
+    """A function from texts to the counts of the model's stems in each, under the stems' numbers.
+
+    Most words are told from all telling ones by their letters alone. This is done on the code
+    points of several texts at once; only the few suspect places get a closer look.
     """
+    if not index:
+        return lambda texts: (Counter() for _ in texts)
     heads, restore = stem_heads(index), restorer(costs)
-    join, whole = joiner(restore, known, heads), whole_words(index)
+    join, whole = joiner(restore, known, {stem.removeprefix("^") for stem in index}), whole_words(index)
     endings, opens, closes, joined = splitter(whole)
     alike = {head.translate(_ALIKE) for head in heads}
-    beginnings = {head[:n] for head in alike for n in range(1, len(head) + 1)}
+    lengths = sorted({len(head) for head in alike})
+    telling_heads = Beginnings((head, 0) for head in alike)
+    parts = Beginnings((part, len(part)) for part in {p.translate(_ALIKE) for p in endings.union(whole)})
 
     def telling(word: str) -> tuple[int, ...]:
         plain = restore(word)
         return tuple(index[s] for s in stems(plain) if s in index) if plain[:4] in heads else ()
 
-    def suspect(part: str) -> bool:
-        """Whether a short piece may begin a telling word, or give one away by signs or repeats."""
-        letters = part.translate(_ALIKE)
-        return (
-            not part.isalpha() or len(part) == 1 or letters[0] == letters[1] or letters[-1] == letters[-2]
-            or letters in beginnings or any(letters[:n] in alike for n in range(1, len(letters)))
-        )
-
-    parts = endings.union(whole)
-    kinds: dict[str, str] = {}
-
-    def kind(word: str) -> str:
+    def judge(word: str) -> tuple[bool, bool, bool]:
+        """Whether a word needs a look itself, is a short piece, and is one with signs for letters."""
         part = piece(word)
         look = bool(telling(word)) or len(word) > PIECE and (opens(word) or closes(word))
-        if len(part) > PIECE:
-            return "Ll"[not look]
-        return ("Ss" if part and suspect(part) else "Pp")[not look]
-
-    def judge(words: set[str]) -> None:
-        """Note the kind of each word. Most are long and told from all telling ones by their letters alone."""
-        if len(kinds) > WORDS_HELD:
-            kinds.clear()
-        new = words.difference(kinds)
-        kinds.update(dict.fromkeys(new, "l"))
-        for word in new:
-            part = word if word.isalpha() else word.rstrip(_EDGES)
-            if len(part) <= PIECE or not part.isalpha() or part[:4] in heads or part.replace("l", "i") in parts:
-                kinds[word] = kind(word)
-        for word in repeating(" ".join(new)):
-            kinds[word] = kind(word)
-
-    def find(text: str | None) -> Counter:
-        words, found = (text or "").lower().split() if index else [], Counter()
-        judge(set(words))
-        seen = "".join(map(kinds.__getitem__, words))
-        for place in _LOOK.finditer(seen):
-            at = place.start()
-            word = words[at]
-            found.update(telling(word))
+        return look, len(part) <= PIECE, 0 < len(part) <= PIECE and not part.isalpha()
+
+    judged = Remembered(judge)
+
+    def suspects(text: str) -> tuple[np.ndarray, np.ndarray, list[int], list[tuple[int, int]]]:
+        """Where the words of a text begin and end, which need a look, and which runs of short ones do."""
+        points = code_points(f" {text}    ")
+        chars = _CHARS[np.minimum(points, 0x10000)]
+        filled, letter = chars != _SPACE, chars == _LETTER
+        starts, ends = np.flatnonzero(filled[1:] & ~filled[:-1]) + 1, np.flatnonzero(filled[:-1] & ~filled[1:]) + 1
+        if not len(starts):
+            return starts, ends, [], []
+        points = np.where(points == ord("l"), np.uint32(ord("i")), points)
+        before = np.cumsum(letter, dtype=np.int32)
+        size = before[ends] - before[starts - 1]
+
+        # Words that are more than letters with signs behind, and those with a letter three times in a row.
+        odd = size == 0
+        mixed = np.flatnonzero((chars[1:] == _OTHER) | letter[1:] & filled[:-1] & ~letter[:-1]) + 1
+        odd[np.searchsorted(starts, mixed, "right") - 1] = True
+        same = points[1:] == points[:-1]
+        odd[np.searchsorted(starts, np.flatnonzero(same[1:] & same[:-1] & letter[2:]), "right") - 1] = True
+
+        first = [np.where(size > i, points[starts + i], np.uint32(0)) for i in range(4)]
+        look = telling_heads.among(first, np.zeros(1)) | (ends - starts > PIECE) & parts.among(first, size)
+        short, signs = size <= PIECE, []
+        looks = []
+        for at in np.flatnonzero(look | odd).tolist():
+            needs_look, short[at], sign = judged[text[starts[at] - 1 : ends[at] - 1]]
+            if needs_look:
+                looks.append(at)
+            if sign:
+                signs.append(at)
+
+        # The letters of the short words without what is between them; a long word is a zero.
+        kept = letter[starts[0] :] & np.repeat(short, np.diff(starts, append=len(points)))
+        kept[starts[~short] - starts[0]] = True
+        points[starts[~short]] = 0
+        letters = np.append(points[starts[0] :][kept], np.zeros(4, np.uint32))
+        begins = (np.cumsum(kept) - kept)[starts - starts[0]]
+        hidden = np.zeros(len(starts), bool)
+        for length in lengths:
+            hidden |= telling_heads.among([letters[begins + i] if i < length else np.uint32(0) for i in range(4)], np.zeros(1))
+        same = letters[1:] == letters[:-1]
+        hidden[np.searchsorted(begins, np.flatnonzero(same[1:] & same[:-1] & (letters[2:] > 0)), "right") - 1] = True
+        hidden[signs] = True
+        places = np.flatnonzero(hidden & short)
+        long = np.concatenate([[-1], np.flatnonzero(~short), [len(short)]])
+        behind = np.searchsorted(long, places)
+        runs = {(a + 1, b) for a, b in zip(long[behind - 1].tolist(), long[behind].tolist()) if b - a > 2}
+        return starts - 1, ends - 1, looks, sorted(runs)
+
+    def find(texts: list[str]) -> list[Counter]:
+        text, found = _BETWEEN.join(texts), [Counter() for _ in texts]
+        begins = list(accumulate((len(t) + len(_BETWEEN) for t in texts), initial=0))
+        starts, ends, looks, runs = suspects(text)
+
+        def words(first: int, end: int) -> list[str]:
+            return [text[a:b] for a, b in zip(starts[max(first, 0) : end].tolist(), ends[max(first, 0) : end].tolist())]
+
+        def note(at: int, word: str) -> None:
+            if told := telling(word):
+                found[bisect_right(begins, starts[at]) - 1].update(told)
+
+        for at in looks:
+            (word,) = words(at, at + 1)
+            note(at, word)
             if len(word) > PIECE:
                 # Two short pieces are left to the lattice.
-                before = words[at - 1 : at] if at and len(words[at - 1]) <= PIECE else []
-                for pair in [(first, word) for first in before] + [(word, second) for second in words[at + 1 : at + 2]]:
+                pairs = [(first, word) for first in words(at - 1, at) if len(first) <= PIECE]
+                for pair in pairs + [(word, second) for second in words(at + 1, at + 2)]:
                     if hidden := joined(*pair):
-                        found.update(telling(hidden))
-        for run in _SUSPECT.finditer(seen):
-            for word in join(stretch(words[run.start() : run.end()])):
-                found.update(telling(word))
+                        note(at, hidden)
+        for first, end in runs:
+            for word in join(stretch(words(first, end))):
+                note(first, word)
         return found
 
-    return find
+    def find_all(texts: Iterable[str | None]) -> Iterator[Counter]:
+        some, size = [], 0
+        for text in texts:
+            some.append((text or "").lower())
+            size += len(some[-1])
+            if size > LETTERS_AT_ONCE:
+                yield from find(some)
+                some, size = [], 0
+        yield from find(some)
+
+    return find_all
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
@@ -453,11 +564,13 @@ def fit_weights(found: DataFrame, toxic: int, clean: int, size: int) -> np.ndarr
     """Weights and, last, bias of a logistic regression in which both labels weigh the same.
 
     ``found`` has a row ``(label, stems, counts)`` for each text. Texts with the same stems are
-    one row of the regression, which weighs as much as they do.
+    one row of the regression, which weighs as much as they do. These rows are stored, as the
+    regression reads them several times.
     """
     vector = F.udf(lambda stems, counts: Vectors.sparse(size, stems, np.log1p(counts)), VectorUDT())
     share = F.when(F.col("label") == 1, 0.5 / toxic).otherwise(0.5 / clean) * (toxic + clean)
-    rows = found.groupBy("label", "stems", "counts").agg(F.count(F.lit(1)).alias("n")).select(
+    alike = stored(found.groupBy("label", "stems", "counts").agg(F.count(F.lit(1)).alias("n")), "toxicity-evidence")
+    rows = alike.coalesce(found.sparkSession.sparkContext.defaultParallelism).select(
         F.col("label").cast("double").alias("label"), vector("stems", "counts").alias("features"), (F.col("n") * share).alias("weight")
     )
     model = LogisticRegression(weightCol="weight", regParam=1e-3, standardization=False, tol=1e-10).fit(rows)
@@ -484,9 +597,9 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, size=MODEL_STEMS):
         return no_evidence
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = stem_finder(costs, words, index)
+        find = stems_finder(costs, words, index)
         for batch in batches:
-            found = [sorted(find(text).items()) for text in batch["text"]]
+            found = [sorted(stems.items()) for stems in find(batch["text"])]
             yield pd.DataFrame({"label": batch["label"], "stems": [[i for i, _ in f] for f in found], "counts": [[n for _, n in f] for f in found]})
 
     found = known.where("label IN (0, 1)").mapInPandas(extract, "label int, stems array<int>, counts array<int>")
@@ -499,13 +612,13 @@ def toxicity_score(text: Column, model) -> Column:
 
     @pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find = stem_finder(costs, known, index)
+        find = stems_finder(costs, known, index)
 
-        def evidence(text: str | None) -> float:
-            return weights[-1] + sum(weights[i] * math.log1p(n) for i, n in sorted(find(text).items()))
+        def evidence(stems: Counter) -> float:
+            return weights[-1] + sum(weights[i] * math.log1p(n) for i, n in sorted(stems.items()))
 
         for texts in batches:
-            value = np.fromiter(map(evidence, texts), np.float64, len(texts))
+            value = np.fromiter(map(evidence, find(texts)), np.float64, len(texts))
             yield pd.Series(1 / (1 + np.exp(-np.clip(value, -500, 500))))
 
     return score(text)

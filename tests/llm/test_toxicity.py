@@ -136,3 +136,30 @@ def test_only_labelled_texts_are_moved(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert rows == sorted({(i % 2, f"text {i % 300}") for i in range(0, 900, 3)} | {(0, "text 3")})
+
+
+def test_each_text_is_searched_once_to_fit(spark):
+    """The regression reads its rows many times, but the search behind them runs once."""
+    searched = spark.sparkContext.accumulator(0)
+
+    def search(batches):
+        for batch in batches:
+            searched.add(len(batch))
+            yield batch
+
+    rows = [(i % 2, [0] if i % 2 else [1], [1 + i % 3]) for i in range(60)]
+    schema = "label int, stems array<int>, counts array<int>"
+    found = spark.createDataFrame(rows, schema).mapInPandas(search, schema)
+    weights = toxicity.fit_weights(found, 30, 30, 2)
+    assert weights[0] > 0 > weights[1]
+    assert searched.value == 60
+
+
+def test_texts_searched_together_stay_apart():
+    """Pieces of the made-up insult at the end of one text and the beginning of the next make no word."""
+    index = {"^grumblor": 0, "grum": 1}
+    texts = ["garden grumblor", None, "window gru", "mbl or", "", "g r u m", "b l o r", "grumbl", "or gru mbl or", "grumbl0r"]
+    alone = toxicity.stem_finder(np.ones((28, 28, 28)), {"grumblor": 5.0}, index)
+    together = list(toxicity.stems_finder(np.ones((28, 28, 28)), {"grumblor": 5.0}, index)(texts))
+    assert together == [alone(text) for text in texts]
+    assert [found[0] for found in together] == [1, 0, 0, 0, 0, 0, 0, 0, 1, 1]
