@@ -73,7 +73,7 @@ _DOUBLE, _TRIPLE = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
 _DECORATION = re.compile(r"([^\w\s])\1\1+$")
 # Runs of words of one character, marked 1.
 _SINGLE = re.compile("11+")
-# What Spark's split takes for white space.
+# White space between the words that are counted as known.
 _WHITE = re.compile(r"[\x20\x09-\x0D]+")
 # What a character is: white space, a letter, a sign around words, or any other.
 _SPACE, _LETTER, _EDGE, _OTHER = range(4)
