@@ -64,6 +64,7 @@ _LATIN = 0x250
 _CODE = np.array([ord(c) - 96 if "a" <= c <= "z" else 27 * c.isalpha() for c in map(chr, range(_LATIN + 1))])
 _CODE[_LATIN] = 27
 _CODES = 28
+_CODE_OF = _CODE.tolist()
 
 _DISGUISED = re.compile(r"(\w)\1\1|\w \w|[^\W\d_][^\w\s]+\w|[^\W\d_]\d|\d[^\W\d_]|[@$!|+€£(][^\W\d_]|[^\W\d_][@$](?![^\w])")
 _EDGES = ".,;:!?*#%&|<>()[]{}\"'«»“”„…-_~/\\="
@@ -83,7 +84,7 @@ _CHARS = np.array(
 
 
 def letter_code(letter: str) -> int:
-    return int(_CODE[min(ord(letter), _LATIN)])
+    return _CODE_OF[min(ord(letter), _LATIN)]
 
 
 def _count_letters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -113,7 +114,7 @@ def letter_costs(documents: DataFrame) -> np.ndarray:
     return -np.log((counts + 5 * known) / (counts.sum(axis=2, keepdims=True) + 5))
 
 
-def restore_word(seen: str, costs: np.ndarray) -> str:
+def restore_word(seen: str, costs: np.ndarray | list) -> str:
     """The likeliest word behind a disguised one: the cheapest path through its readings.
 
     Paths that end in the same two letters are compared at every character and only the
@@ -126,7 +127,7 @@ def restore_word(seen: str, costs: np.ndarray) -> str:
         following: dict[tuple[int, int], tuple[float, str, tuple | None]] = {}
         for (first, second), (cost, tail, word) in paths.items():
             steps = [
-                ((second, code := letter_code(c)), cost + swap + costs[first, second, code], tail[-1:] + c, (word, c))
+                ((second, code := letter_code(c)), cost + swap + costs[first][second][code], tail[-1:] + c, (word, c))
                 for c, swap in letters if tail != c + c  # no word has a letter three times in a row
             ]
             if not char.isalpha() or char == before:
@@ -137,7 +138,7 @@ def restore_word(seen: str, costs: np.ndarray) -> str:
                 if state not in following or longer[0] < following[state][0]:
                     following[state] = tuple(longer)
         paths, before = following, char
-    *_, word = min(((cost + costs[first, second, 0], first, second, word) for (first, second), (cost, _, word) in paths.items()), key=lambda p: p[:3])
+    *_, word = min(((cost + costs[first][second][0], first, second, word) for (first, second), (cost, _, word) in paths.items()), key=lambda p: p[:3])
     letters = []
     while word:
         word, letter = word
@@ -160,6 +161,7 @@ class Remembered(dict):
 
 def restorer(costs: np.ndarray):
     """A function from a lower-case word to its plain form that remembers recent disguised words."""
+    costs = costs.tolist()  # single numbers are read faster from lists
 
     @lru_cache(maxsize=50_000)
     def undisguise(word: str) -> str:
@@ -192,12 +194,16 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield counted()
 
 
-def common_words(texts: DataFrame) -> dict[str, float]:
-    """Cost in nats of the words that the most texts hold."""
+def common_words(texts: DataFrame) -> dict[str, int]:
+    """The words that the most texts hold, with the number of these texts."""
     counts = texts.select("text").mapInPandas(_count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    known = dict(counts.where(F.col("n") >= STEM_DOCUMENTS).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect())
-    total = sum(known.values())
-    return {word: math.log(total / n) for word, n in known.items()}
+    return dict(counts.where(F.col("n") >= STEM_DOCUMENTS).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect())
+
+
+def word_costs(texts_with: dict[str, int]) -> dict[str, float]:
+    """Cost in nats of each word."""
+    total = sum(texts_with.values())
+    return {word: math.log(total / n) for word, n in texts_with.items()}
 
 
 def piece(word: str) -> str:
@@ -317,17 +323,22 @@ def _count_stems(costs: np.ndarray, known: dict[str, float], wanted: set[str] |
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         restore = restorer(costs)
         join = joiner(restore, known)
-        heads = wanted and stem_heads(wanted)
+        begun = {stem.removeprefix("^")[:n] for stem in wanted or () for n in range(1, 9)}
         numbers: dict[str, int] = {}
         counts, place = np.zeros(1024, np.int64), np.zeros(1024, np.int64)
 
         def found(word: str) -> bytes:
             """The numbers of a word's stems, four bytes each."""
             plain = restore(word)
-            if not plain or heads and plain[:4] not in heads:
+            if not plain or wanted is not None and plain[:4] not in begun:
                 return b""
-            own = stems(plain) if wanted is None else [s for s in stems(plain) if s in wanted]
-            return array("i", [numbers.setdefault(s, len(numbers)) for s in own]).tobytes()
+            if wanted is None:
+                own = stems(plain)
+            elif plain[:6] in begun:
+                own = [s for s in stems(plain) if s in wanted]
+            else:  # only its beginnings of four and five letters can be wanted
+                own = [s for s in (plain[:4], plain[:5]) if s in wanted]
+            return array("i", [numbers.setdefault(s, len(numbers)) for s in own]).tobytes() if own else b""
 
         found_in, sizes = Remembered(found), Remembered(lambda word: "-" if len(piece(word)) > 1 else "1")
 
@@ -419,16 +430,16 @@ def stems_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, in
         plain = restore(word)
         return tuple(index[s] for s in stems(plain) if s in index) if plain[:4] in heads else ()
 
-    def judge(word: str) -> tuple[bool, bool, bool]:
-        """Whether a word needs a look itself, is a short piece, and is one with signs for letters."""
-        part = piece(word)
-        look = bool(telling(word)) or len(word) > PIECE and (opens(word) or closes(word))
-        return look, len(part) <= PIECE, 0 < len(part) <= PIECE and not part.isalpha()
+    def judge(word: str) -> tuple[tuple[int, ...], bool, bool, bool, bool]:
+        """The stems of a word, whether it may end or begin a longer one that white space pulls
+        apart, and whether it is a short piece, and one with signs for letters."""
+        part, long = piece(word), len(word) > PIECE
+        return telling(word), long and closes(word), long and opens(word), len(part) <= PIECE, 0 < len(part) <= PIECE and not part.isalpha()
 
     judged = Remembered(judge)
 
-    def suspects(text: str) -> tuple[np.ndarray, np.ndarray, list[int], list[tuple[int, int]]]:
-        """Where the words of a text begin and end, which need a look, and which runs of short ones do."""
+    def suspects(text: str) -> tuple[np.ndarray, np.ndarray, list[tuple], list[tuple[int, int]]]:
+        """Where the words of a text begin and end, what is found on those that need a look, and which runs of short ones do."""
         points = code_points(f" {text}    ")
         chars = _CHARS[np.minimum(points, 0x10000)]
         filled, letter = chars != _SPACE, chars == _LETTER
@@ -450,12 +461,16 @@ def stems_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, in
         look = telling_heads.among(first, np.zeros(1)) | (ends - starts > PIECE) & parts.among(first, size)
         short, signs = size <= PIECE, []
         looks = []
-        for at in np.flatnonzero(look | odd).tolist():
-            needs_look, short[at], sign = judged[text[starts[at] - 1 : ends[at] - 1]]
-            if needs_look:
-                looks.append(at)
+        places = np.flatnonzero(look | odd)
+        pieces = []
+        for at, start, end in zip(places.tolist(), (starts[places] - 1).tolist(), (ends[places] - 1).tolist()):
+            told, ending, beginning, is_piece, sign = judged[text[start:end]]
+            pieces.append(is_piece)
+            if told or ending or beginning:
+                looks.append((at, told, ending, beginning))
             if sign:
                 signs.append(at)
+        short[places] = pieces
 
         # The letters of the short words without what is between them; a long word is a zero.
         kept = letter[starts[0] :] & np.repeat(short, np.diff(starts, append=len(points)))
@@ -481,24 +496,24 @@ def stems_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, in
         starts, ends, looks, runs = suspects(text)
 
         def words(first: int, end: int) -> list[str]:
-            return [text[a:b] for a, b in zip(starts[max(first, 0) : end].tolist(), ends[max(first, 0) : end].tolist())]
+            return [text[a:b] for a, b in zip(starts[first:end].tolist(), ends[first:end].tolist())]
 
-        def note(at: int, word: str) -> None:
-            if told := telling(word):
+        def note(at: int, told: tuple[int, ...]) -> None:
+            if told:
                 found[bisect_right(begins, starts[at]) - 1].update(told)
 
-        for at in looks:
-            (word,) = words(at, at + 1)
-            note(at, word)
-            if len(word) > PIECE:
-                # Two short pieces are left to the lattice.
-                pairs = [(first, word) for first in words(at - 1, at) if len(first) <= PIECE]
-                for pair in pairs + [(word, second) for second in words(at + 1, at + 2)]:
-                    if hidden := joined(*pair):
-                        note(at, hidden)
+        for at, told, ending, beginning in looks:
+            note(at, told)
+            # Two short pieces are left to the lattice.
+            pairs = [words(at - 1, at + 1)] if ending and at and ends[at - 1] - starts[at - 1] <= PIECE else []
+            if beginning and at + 1 < len(starts):
+                pairs.append(words(at, at + 2))
+            for pair in pairs:
+                if hidden := joined(*pair):
+                    note(at, telling(hidden))
         for first, end in runs:
             for word in join(stretch(words(first, end))):
-                note(first, word)
+                note(first, telling(word))
         return found
 
     def find_all(texts: Iterable[str | None]) -> Iterator[Counter]:
@@ -514,9 +529,11 @@ def stems_finder(costs: np.ndarray, known: dict[str, float], index: dict[str, in
     return find_all
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, columns: Iterable[str] = ("text",)) -> DataFrame:
     """``(label, text)`` of every labelled document; equal texts of a label count once.
 
+    Other ``columns`` can stand for the text, such as its checksum and what was found in it.
+
     The ids of each label go to the texts, packed in groups of about a hundred, which takes
     little more than the ids themselves. So only labelled texts are moved.
     """
@@ -527,16 +544,42 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> DataF
     group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group")
     packed = known.select(doc_id.alias("doc_id"), F.col(label).cast("int").alias("label")).groupBy(group, "label")
     packed = packed.agg(F.collect_set("doc_id").alias("ids"))
-    texts = documents.select("doc_id", "text", group)
-    return texts.join(F.broadcast(packed), "group").where(F.array_contains("ids", F.col("doc_id"))).select("label", "text").distinct()
+    texts = documents.select("doc_id", *columns, group)
+    return texts.join(F.broadcast(packed), "group").where(F.array_contains("ids", F.col("doc_id"))).select("label", *columns).distinct()
+
+
+def deviation(seen: int, elsewhere: int, toxic: int, clean: int) -> float:
+    """Standard deviations by which a stem of ``seen`` toxic and ``elsewhere`` clean texts sets the toxic ones apart."""
+    expected = (seen + elsewhere) * toxic / (toxic + clean)
+    if seen <= expected:
+        return 0.0
+    others = elsewhere * math.log(elsewhere / (seen + elsewhere - expected)) if elsewhere else 0.0
+    return math.sqrt(2 * max(0.0, seen * math.log(seen / expected) + others))
+
+
+def promising_stems(bad: dict[str, int], texts_with: dict[str, int], toxic: int, clean: int) -> set[str]:
+    """The stems that may still set the toxic texts apart clearly, once the clean ones are counted.
+
+    ``bad`` tells how many toxic texts have a stem, and ``texts_with`` how many texts at least
+    hold a word. A stem is in all texts with one of its words, and the more clean texts have it,
+    the less it deviates.
+    """
+    least: dict[str, int] = {}
+    for word, n in texts_with.items():
+        if not _TRIPLE.search(word):
+            for stem in stems(word):
+                least[stem] = max(n, least.get(stem, 0))
+    return {stem for stem, seen in bad.items() if deviation(seen, max(0, least.get(stem, 0) - seen), toxic, clean) >= STEM_DEVIATION}
 
 
-def telling_stems(known: DataFrame, toxic: int, clean: int, costs: np.ndarray, words: dict[str, float], size: int) -> list[str]:
+def telling_stems(known: DataFrame, toxic: int, clean: int, costs: np.ndarray, texts_with: dict[str, int], size: int) -> list[str]:
     """The ``size`` stems that set the toxic texts apart most, of all that do so clearly.
 
     Stems are compared in groups, the most frequent in toxic texts first. A stem of n toxic
     texts deviates most if no other text has it; once that is too little, the rest is done.
+    Clean texts are searched only for stems that :func:`promising_stems` leaves.
     """
+    words = word_costs(texts_with)
     common = stored(_stem_counts(known.where("label = 1"), costs, words, None).where(F.col("n") >= STEM_DOCUMENTS), "toxic-stems")
     best: list[tuple[float, str]] = []
     rest = common
@@ -544,13 +587,9 @@ def telling_stems(known: DataFrame, toxic: int, clean: int, costs: np.ndarray, w
         bad = dict(rest.orderBy(F.desc("n"), "stem").limit(STEMS_AT_ONCE).collect())
         if not bad:
             break
-        good = dict(_stem_counts(known.where("label = 0"), costs, words, set(bad)).collect())
-        for stem, seen in bad.items():
-            elsewhere = good.get(stem, 0)
-            expected = (seen + elsewhere) * toxic / (toxic + clean)
-            if seen > expected:
-                others = elsewhere * math.log(elsewhere / (seen + elsewhere - expected)) if elsewhere else 0.0
-                best.append((-math.sqrt(2 * max(0.0, seen * math.log(seen / expected) + others)), stem))
+        if promising := promising_stems(bad, texts_with, toxic, clean):
+            good = dict(_stem_counts(known.where("label = 0"), costs, words, promising).collect())
+            best += [(-deviation(bad[stem], good.get(stem, 0), toxic, clean), stem) for stem in promising]
         best = sorted(b for b in best if -b[0] >= STEM_DEVIATION)[:size]
         last, n = list(bad.items())[-1]
         least = -best[-1][0] if len(best) == size else STEM_DEVIATION
@@ -577,33 +616,58 @@ def fit_weights(found: DataFrame, toxic: int, clean: int, size: int) -> np.ndarr
     return np.append(model.coefficients.toArray(), model.intercept)
 
 
-def learn_toxicity(documents: DataFrame, labels: DataFrame, size=MODEL_STEMS):
-    """``(letter costs, word costs, stem index, weights)`` learned from all texts and all labels.
+def learn_stems(documents: DataFrame, labels: DataFrame, size: int):
+    """``(letter costs, word costs, stem index)`` learned from all texts and all labels, the
+    labelled texts, and the numbers of toxic and of clean ones.
 
-    Equal texts of a label count once. If either label is missing, or no stem stands out, the
-    model has no stems and scores every text alike.
+    Equal texts of a label count once. If either label is missing, there are no stems.
     """
     costs = letter_costs(documents)
     known = stored(labelled_texts(documents, labels, "toxic"), "toxicity-labelled")
     totals = dict(known.groupBy("label").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
-    # Without evidence no text is taken for toxic, however many of the labels are.
-    no_evidence = costs, {}, {}, np.array([math.log(min((toxic + 0.5) / (clean + 0.5), 0.9))])
     if not toxic or not clean:
-        return no_evidence
-    words = common_words(known)
-    index = {stem: i for i, stem in enumerate(telling_stems(known, toxic, clean, costs, words, size))}
-    if not index:
-        return no_evidence
+        return (costs, {}, {}), known, toxic, clean
+    texts_with = common_words(known)
+    index = {stem: i for i, stem in enumerate(telling_stems(known, toxic, clean, costs, texts_with, size))}
+    return (costs, word_costs(texts_with), index), known, toxic, clean
+
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = stems_finder(costs, words, index)
+def no_evidence(toxic: int, clean: int) -> np.ndarray:
+    """The bias of a model without stems: no text is taken for toxic, however many of the labels are."""
+    return np.array([math.log(min((toxic + 0.5) / (clean + 0.5), 0.9))])
+
+
+def with_stems(texts: DataFrame, costs: np.ndarray, known: dict[str, float], index: dict[str, int]) -> DataFrame:
+    """The rows with the numbers of the model's stems in ``text``, and how often each is there."""
+
+    @pandas_udf("stems array<int>, counts array<int>")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        find = stems_finder(costs, known, index)
         for batch in batches:
-            found = [sorted(stems.items()) for stems in find(batch["text"])]
-            yield pd.DataFrame({"label": batch["label"], "stems": [[i for i, _ in f] for f in found], "counts": [[n for _, n in f] for f in found]})
+            found = [sorted(stems.items()) for stems in find(batch)]
+            yield pd.DataFrame({"stems": [[i for i, _ in f] for f in found], "counts": [[n for _, n in f] for f in found]})
 
-    found = known.where("label IN (0, 1)").mapInPandas(extract, "label int, stems array<int>, counts array<int>")
-    return costs, words, index, fit_weights(found, toxic, clean, len(index))
+    return texts.withColumn("found", search("text")).select(*texts.columns, "found.stems", "found.counts")
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame, size=MODEL_STEMS):
+    """``(letter costs, word costs, stem index, weights)`` learned from all texts and all labels.
+
+    If no stem stands out, the model has none and scores every text alike.
+    """
+    model, known, toxic, clean = learn_stems(documents, labels, size)
+    *_, index = model
+    if not index:
+        return *model, no_evidence(toxic, clean)
+    found = with_stems(known.where("label IN (0, 1)"), *model).select("label", "stems", "counts")
+    return *model, fit_weights(found, toxic, clean, len(index))
+
+
+def evidence_score(stems: Iterable[tuple[int, int]], weights: np.ndarray) -> float:
+    """Score from 0 to 1 of a text with these stems, given in order with their counts."""
+    value = weights[-1] + sum(weights[i] * math.log1p(n) for i, n in stems)
+    return 1 / (1 + math.exp(-min(max(value, -500.0), 500.0)))
 
 
 def toxicity_score(text: Column, model) -> Column:
@@ -613,25 +677,33 @@ def toxicity_score(text: Column, model) -> Column:
     @pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         find = stems_finder(costs, known, index)
-
-        def evidence(stems: Counter) -> float:
-            return weights[-1] + sum(weights[i] * math.log1p(n) for i, n in sorted(stems.items()))
-
         for texts in batches:
-            value = np.fromiter(map(evidence, find(texts)), np.float64, len(texts))
-            yield pd.Series(1 / (1 + np.exp(-np.clip(value, -500, 500))))
+            yield pd.Series([evidence_score(sorted(stems.items()), weights) for stems in find(texts)], dtype="float64")
 
     return score(text)
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, **options) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, size=MODEL_STEMS) -> DataFrame:
     """``(doc_id, score)`` of every document, one row per input row; higher is more toxic.
 
     ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1) of some documents; rows with a null in
-    either are passed over. Other columns of both tables are ignored.
+    either are passed over. Other columns of both tables are ignored. Each text is searched for
+    the model's stems once; what is found there serves both to fit the weights and to score.
     """
-    model = learn_toxicity(documents, labels, **options)
-    return documents.select("doc_id", toxicity_score(F.col("text"), model).alias("score"))
+    model, _, toxic, clean = learn_stems(documents, labels, size)
+    *_, index = model
+    if not index:
+        return documents.select("doc_id", toxicity_score(F.col("text"), (*model, no_evidence(toxic, clean))).alias("score"))
+    found = with_stems(documents.select("doc_id", "text"), *model)
+    found = stored(found.select("doc_id", F.unhex(F.sha2("text", 256)).alias("checksum"), "stems", "counts"), "toxicity-stems")
+    labelled = labelled_texts(found, labels, "toxic", ("checksum", "stems", "counts")).where("label IN (0, 1)")
+    weights = fit_weights(labelled, toxic, clean, len(index))
+
+    @pandas_udf("double")
+    def score(stems: pd.Series, counts: pd.Series) -> pd.Series:
+        return pd.Series([evidence_score(zip(*text), weights) for text in zip(stems, counts)], dtype="float64")
+
+    return found.select("doc_id", score("stems", "counts").alias("score"))
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, threshold: float = 0.5, **options) -> DataFrame:

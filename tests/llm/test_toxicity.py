@@ -163,3 +163,31 @@ def test_texts_searched_together_stay_apart():
     together = list(toxicity.stems_finder(np.ones((28, 28, 28)), {"grumblor": 5.0}, index)(texts))
     assert together == [alone(text) for text in texts]
     assert [found[0] for found in together] == [1, 0, 0, 0, 0, 0, 0, 0, 1, 1]
+
+
+def test_each_text_is_searched_once_to_fit_and_score(spark, monkeypatch):
+    """Labelled texts with made-up insults are not searched for stems a second time to be scored."""
+    searched, finder = spark.sparkContext.accumulator(0), toxicity.stems_finder
+
+    def counting(*model):
+        find = finder(*model)
+
+        def search(texts):
+            searched.add(len(texts))
+            return find(texts)
+
+        return search
+
+    monkeypatch.setattr(toxicity, "stems_finder", counting)
+    known = texts(random.Random(9), 300, BAD)
+    documents = spark.createDataFrame([(i, t) for i, t, _ in known] + [(None, None), (7, "")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in known], "doc_id long, toxic int")
+    scores = toxicity.score_toxicity(documents, labels).collect()
+    assert len(scores) == 302 and sum(r.score >= 0.5 for r in scores) == 100
+    assert searched.value == 302
+
+
+def test_only_promising_stems_are_looked_for_in_clean_texts():
+    """A stem that many texts hold can't tell toxic ones; all that can are kept. The insult is made up."""
+    bad = {"^grumblor": 40, "grum": 40, "^garden": 50, "gard": 55, "^rare": 2}
+    assert toxicity.promising_stems(bad, {"garden": 500, "grumblor": 41}, 100, 900) == {"^grumblor", "grum"}
